@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from lakewatch.plans import lake_cleaning as lc
+from lakewatch.plans import lake_geo as lg
 from lakewatch.plans import lake_reports as lr
 from tests.compare import assert_same_rows
 from tests.conftest import duckdb_over, lake
@@ -39,3 +40,19 @@ def test_matches_reference_sql(spark, table_set, name, query, sql, ordered):
     lake_dir = lake(table_set)
     expected = duckdb_over(lake_dir).execute(sql).fetchall()
     assert_same_rows(query(spark, lake_dir), expected, ordered=ordered)
+
+
+GEO_CASES = [
+    ("ip_ranges_validated", lg.ip_ranges_validated, lg.IP_RANGES_VALIDATED_SQL),
+    ("map_ips_to_countries", lg.map_ips_to_countries, lg.MAP_IPS_TO_COUNTRIES_SQL),
+    ("country_traffic_summary", lg.country_traffic_summary, lg.COUNTRY_TRAFFIC_SUMMARY_SQL),
+    ("attack_sources_by_country", lg.attack_sources_by_country, lg.ATTACK_SOURCES_BY_COUNTRY_SQL),
+]
+
+
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,query,sql", GEO_CASES, ids=[c[0] for c in GEO_CASES])
+def test_geo_matches_reference_sql(spark, table_set, name, query, sql):
+    lake_dir = lake(table_set)
+    expected = duckdb_over(lake_dir).execute(sql).fetchall()
+    assert_same_rows(query(spark, lake_dir), expected)
