@@ -6,6 +6,7 @@ import pytest
 
 from lakewatch.plans import lake_cleaning as lc
 from lakewatch.plans import lake_geo as lg
+from lakewatch.plans import lake_inventory as li
 from lakewatch.plans import lake_reports as lr
 from tests.compare import assert_same_rows
 from tests.conftest import duckdb_over, lake
@@ -47,6 +48,11 @@ GEO_CASES = [
     ("map_ips_to_countries", lg.map_ips_to_countries, lg.MAP_IPS_TO_COUNTRIES_SQL),
     ("country_traffic_summary", lg.country_traffic_summary, lg.COUNTRY_TRAFFIC_SUMMARY_SQL),
     ("attack_sources_by_country", lg.attack_sources_by_country, lg.ATTACK_SOURCES_BY_COUNTRY_SQL),
+    ("client_hostnames_current", li.client_hostnames_current, li.CLIENT_HOSTNAMES_CURRENT_SQL),
+    ("logs_with_hostnames", li.logs_with_hostnames, li.LOGS_WITH_HOSTNAMES_SQL),
+    ("merge_traffic_reports", li.merge_traffic_reports, li.MERGE_TRAFFIC_REPORTS_SQL),
+    ("traffic_hourly_rollup", li.traffic_hourly_rollup, li.TRAFFIC_HOURLY_ROLLUP_SQL),
+    ("traffic_missing_windows", li.traffic_missing_windows, li.TRAFFIC_MISSING_WINDOWS_SQL),
 ]
 
 
