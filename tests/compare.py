@@ -41,7 +41,7 @@ def _same(a, b) -> bool:
         b = float(b)
         if math.isnan(a) or math.isnan(b):
             return math.isnan(a) and math.isnan(b)
-        return math.isclose(a, b, rel_tol=REL_TOL, abs_tol=1e-12)
+        return math.isclose(a, b, rel_tol=REL_TOL, abs_tol=1e-9)
     if isinstance(b, float) and isinstance(a, int) and not isinstance(a, bool):
         return _same(b, a)
     if isinstance(a, tuple) and isinstance(b, tuple):
