@@ -28,6 +28,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakewatch.functions.files import source_file_name
+
 #: Routing rules: (zone, substrings of the file name), tried in order.
 ZONE_RULES: tuple[tuple[str, tuple[str, ...]], ...] = (
     ("logs", ("Network_logs", "Time-Series")),
@@ -102,7 +104,7 @@ def _qualified(spark: SparkSession, path: str) -> str:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return str(fs.makeQualified(hpath).toUri().toString()).rstrip("/")
+    return str(fs.makeQualified(hpath).toString()).rstrip("/")
 
 
 def land_files(spark: SparkSession, landing_dir: str, lake_dir: str) -> DataFrame:
@@ -120,8 +122,7 @@ def land_files(spark: SparkSession, landing_dir: str, lake_dir: str) -> DataFram
     """
     top_level_depth = _qualified(spark, landing_dir).count("/") + 2
     lines = (spark.read.option("pathGlobFilter", "*.csv").text(landing_dir)
-             .select("value",
-                     F.col("_metadata.file_name").alias("file_name"),
+             .select("value", source_file_name().alias("file_name"),
                      F.col("_metadata.file_path").alias("file_path")))
     top_level = F.size(F.split(F.col("file_path"), "/")) == top_level_depth
     routed = (lines.where(top_level & F.col("file_name").endswith(".csv"))
@@ -133,8 +134,11 @@ def land_files(spark: SparkSession, landing_dir: str, lake_dir: str) -> DataFram
         routed.write.mode("overwrite").partitionBy("zone", "file_name").text(lake)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    landed = (spark.read.text(lake)
-              .select("zone", "file_name", F.octet_length("value").alias("chars")))
+    landed = spark.read.text(lake)
+    if "zone" not in landed.columns:
+        return spark.createDataFrame([], "file_name string, zone string, target_path string, "
+                                         "lines bigint, size_bytes bigint")
+    landed = landed.select("zone", "file_name", F.octet_length("value").alias("chars"))
     return (landed.groupBy("file_name", "zone")
             .agg(F.count(F.lit(1)).alias("lines"),
                  (F.sum("chars") + F.count(F.lit(1))).alias("size_bytes"))
