@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewatch.operators.ranking import global_rank
+from lakewatch.operators.reports import total_order
 
 FLAT_COLUMNS = ("log_id", "timestamp", "source_ip", "destination_ip", "destination_port",
                 "protocol", "label", "probability", "prediction")
@@ -57,5 +58,5 @@ def flat_predictions(scored: DataFrame, columns: Sequence[str] = FLAT_COLUMNS) -
 
 def prediction_preview(scored: DataFrame, n: int = 10, order_by: str = "log_id") -> DataFrame:
     """Label, prediction and probability of the first ``n`` rows by ``order_by``."""
-    return (scored.orderBy(F.asc(order_by)).limit(n)
-            .select(order_by, "label", "prediction", "probability"))
+    shown = scored.select(order_by, "label", "prediction", "probability")
+    return shown.orderBy(*total_order(shown, order_by)).limit(n)

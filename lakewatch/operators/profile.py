@@ -7,7 +7,9 @@ table once per column.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,21 +120,63 @@ def label_distributions(df: DataFrame, columns: Sequence[str] | None = None) ->
             .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
 
 
-def _stats_struct(name: str, data_type: T.DataType, typed: bool):
-    c = F.col(name)
-    numeric = isinstance(data_type, NUMERIC_TYPES)
+INTEGRAL_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+STATS_SCHEMA_TEXT = ("column_name string, n bigint, mean double, stddev double, "
+                     "min_value string, max_value string")
+STATS_SCHEMA_TYPED = ("column_name string, n bigint, mean double, stddev double, "
+                      "min_value double, max_value double")
+
+
+def _stat_columns(i: int, field: T.StructField, typed: bool) -> list:
+    """Aggregates of one column, named ``_<i>_<stat>``."""
+    c = F.col(field.name)
+    numeric = isinstance(field.dataType, NUMERIC_TYPES)
+    out = [F.count(c).alias(f"_{i}_n")]
+    if numeric and typed:
+        out += [F.min(c.cast("double")).alias(f"_{i}_lo"), F.max(c.cast("double")).alias(f"_{i}_hi")]
+    else:
+        out += [F.min(c).cast("string").alias(f"_{i}_lo"), F.max(c).cast("string").alias(f"_{i}_hi")]
     if numeric:
         value = c.cast("double")
-        mean, stddev = F.avg(value), F.stddev_samp(value)
-        low, high = (F.min(value), F.max(value)) if typed else \
-            (F.min(c).cast("string"), F.max(c).cast("string"))
-    else:
-        mean = stddev = F.lit(None).cast("double")
-        low, high = F.min(c).cast("string"), F.max(c).cast("string")
-    return F.struct(F.lit(name).alias("column_name"),
-                    F.count(c).alias("n"),
-                    mean.alias("mean"), stddev.alias("stddev"),
-                    low.alias("min_value"), high.alias("max_value"))
+        out += [F.avg(value).alias(f"_{i}_mean"), F.stddev_samp(value).alias(f"_{i}_sd")]
+    if isinstance(field.dataType, INTEGRAL_TYPES):
+        # Exact sums for integers: a mean near 1e13 with a spread of 1e4
+        # loses digits in floating-point moment updates.
+        d = c.cast("decimal(38,0)")
+        square = F.try_multiply(d, d)
+        out += [F.try_sum(d).alias(f"_{i}_s1"), F.try_sum(square).alias(f"_{i}_s2"),
+                F.count(square).alias(f"_{i}_n2")]
+    return out
+
+
+def _exact_moments(n: int, s1, s2, n2: int):
+    if s1 is None or s2 is None or n2 != n or n == 0:
+        return None
+    mean = Fraction(s1) / n
+    if n < 2:
+        return float(mean), None
+    variance = (Fraction(s2) - Fraction(s1) * Fraction(s1) / n) / (n - 1)
+    return float(mean), math.sqrt(float(variance))
+
+
+def _describe(df: DataFrame, fields: list[T.StructField], typed: bool) -> DataFrame:
+    spark = df.sparkSession
+    schema = STATS_SCHEMA_TYPED if typed else STATS_SCHEMA_TEXT
+    if not fields:
+        return spark.createDataFrame([], schema)
+    aggregates = [a for i, f in enumerate(fields) for a in _stat_columns(i, f, typed)]
+    row = df.agg(*aggregates).first().asDict()
+    rows = []
+    for i, f in enumerate(fields):
+        n = row[f"_{i}_n"]
+        mean = row.get(f"_{i}_mean")
+        stddev = row.get(f"_{i}_sd")
+        if f"_{i}_s1" in row:
+            exact = _exact_moments(n, row[f"_{i}_s1"], row[f"_{i}_s2"], row[f"_{i}_n2"])
+            if exact is not None:
+                mean, stddev = exact
+        rows.append((f.name, n, mean, stddev, row[f"_{i}_lo"], row[f"_{i}_hi"]))
+    return spark.createDataFrame(rows, schema)
 
 
 def describe_all(df: DataFrame, exclude_types: Sequence[type] = (T.TimestampNTZType,
@@ -141,12 +185,13 @@ def describe_all(df: DataFrame, exclude_types: Sequence[type] = (T.TimestampNTZT
     """count, mean, sample stddev, min and max of every non-time column.
 
     Minimum and maximum are text: the decimal text of numbers, code-point
-    order for text.  Mean and stddev are NULL for text.  NaN makes mean and
-    stddev NaN and is the largest value.  One aggregation pass.
+    order for text.  Mean and stddev are NULL for text and stddev is NULL
+    below two values.  NaN makes mean and stddev NaN and is the largest
+    value.  All columns are aggregated in one pass; integer moments are
+    exact.
     """
     fields = [f for f in df.schema.fields if not isinstance(f.dataType, tuple(exclude_types))]
-    stats = F.array(*[_stats_struct(f.name, f.dataType, typed=False) for f in fields])
-    return df.agg(stats.alias("s")).select(F.inline("s"))
+    return _describe(df, fields, typed=False)
 
 
 def describe_numeric(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
@@ -156,5 +201,4 @@ def describe_numeric(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
               if isinstance(f.dataType, NUMERIC_TYPES) and f.name not in skip]
     if not fields:
         raise ValueError("no numeric columns to describe")
-    stats = F.array(*[_stats_struct(f.name, f.dataType, typed=True) for f in fields])
-    return df.agg(stats.alias("s")).select(F.inline("s"))
+    return _describe(df, fields, typed=True)

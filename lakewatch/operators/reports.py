@@ -57,9 +57,18 @@ def top_source_addresses(cleaned: DataFrame, k: int = 10,
             .limit(k))
 
 
+def total_order(df: DataFrame, first: str) -> list:
+    """Sort keys: ``first`` ascending, then every other column (NULLs last).
+
+    Ties on ``first`` are broken by the rest of the row, so the order is the
+    same on every run even when ``first`` repeats.
+    """
+    return [F.asc(first)] + [F.asc_nulls_last(c) for c in df.columns if c != first]
+
+
 def preview_rows(cleaned: DataFrame, n: int = 10, order_by: str = "log_id") -> DataFrame:
     """A repeatable preview: the ``n`` first rows by ``order_by``."""
-    return cleaned.orderBy(F.asc(order_by)).limit(n)
+    return cleaned.orderBy(*total_order(cleaned, order_by)).limit(n)
 
 
 #: The file date is the ``yyyy-mm-dd`` text just before ``.csv``.

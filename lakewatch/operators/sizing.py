@@ -10,11 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakewatch.session import checkpoint_root
+
 #: Default bound on broadcast rows; a few million narrow rows stay in the
 #: tens of megabytes on every executor.
 DEFAULT_BROADCAST_ROWS = 4_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
+
+    The side is checkpointed to the shared checkpoint folder first, so the
+    counting job and the join read the same computed rows instead of
+    computing them twice.
+    """
+    checkpoint_root(df.sparkSession)
+    fixed = df.checkpoint(eager=True)
+    return F.broadcast(fixed) if fixed.count() <= max_rows else fixed

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from lakewatch.operators import clean
 from lakewatch.plans.lake_sql import CLEANED_LOGS_CTE
-from lakewatch.schemas import LANDED_TABLES, LOG_SCHEMA, NETWORK_LOGS, SOURCE_FILE
+from lakewatch.schemas import CLEANED_LOGS, LANDED_TABLES, LOG_SCHEMA, NETWORK_LOGS, SOURCE_FILE
+from lakewatch.session import path_exists
 from lakewatch.sources.tables import parquet_scan as scan_path
 from lakewatch.sources.tables import read_table, table_path
 
@@ -18,7 +19,15 @@ def raw_logs(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def cleaned_logs(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """The cleaned table C of the lake's raw logs."""
+    """The cleaned table C of the lake.
+
+    Reads ``network_logs_cleaned.parquet`` when the lake has one (the
+    cleaning job's output), so reports do not repeat the deduplication
+    shuffle; otherwise derives C from the raw logs.
+    """
+    path = table_path(lake_dir, CLEANED_LOGS)
+    if path_exists(spark, path):
+        return spark.read.parquet(path)
     return clean.clean_records(raw_logs(spark, lake_dir))
 
 
@@ -28,7 +37,7 @@ def null_profile(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 NULL_PROFILE_SQL = "SELECT " + ", ".join(
-    f'CAST(count_if("{c}" IS NULL) AS BIGINT) AS "{c}"' for c in LOG_SCHEMA.names
+    f'CAST(count(*) FILTER (WHERE "{c}" IS NULL) AS BIGINT) AS "{c}"' for c in LOG_SCHEMA.names
 ) + " FROM network_logs"
 
 

@@ -79,7 +79,7 @@ def country_traffic_summary(spark: SparkSession, lake_dir: str) -> DataFrame:
 COUNTRY_TRAFFIC_SUMMARY_SQL = f"""
 WITH {CLEANED_LOGS_CTE}, {USABLE_RANGES_CTE}, {_ADDRESS_COUNTRY_CTE}
 SELECT d.country_code, count(*) AS rows, CAST(sum(c.bytes_sent) AS BIGINT) AS bytes_sent,
-       CAST(count_if(c.label = 'attack') AS BIGINT) AS attack_rows
+       CAST(count(*) FILTER (WHERE c.label = 'attack') AS BIGINT) AS attack_rows
 FROM cleaned c
 LEFT JOIN address_country d ON d.n = {ipv4_number_sql('c.destination_ip')}
 GROUP BY d.country_code

@@ -73,7 +73,7 @@ WITH {LATEST_REPORTS_CTE}
 SELECT sensor_id, date_trunc('hour', window_start) AS hour_start, count(*) AS windows,
        CAST(sum(flows) AS BIGINT) AS flows, CAST(sum(packets) AS BIGINT) AS packets,
        CAST(sum(bytes) AS BIGINT) AS bytes,
-       CAST(count_if(flows IS NULL OR packets IS NULL OR bytes IS NULL) AS BIGINT) AS null_reports
+       CAST(count(*) FILTER (WHERE flows IS NULL OR packets IS NULL OR bytes IS NULL) AS BIGINT) AS null_reports
 FROM latest GROUP BY sensor_id, date_trunc('hour', window_start)
 """
 

@@ -21,7 +21,7 @@ from lakewatch.operators import model as mdl
 from lakewatch.plans.lake_cleaning import cleaned_logs
 from lakewatch.plans.lake_sql import CLEANED_LOGS_CTE
 from lakewatch.schemas import FEATURE_COLUMNS, POSITIVE_LABEL
-from lakewatch.session import work_dir
+from lakewatch.session import materialize, work_dir
 
 #: DuckDB form of the training-row test.
 _IS_TRAIN_SQL = "substr(md5('42:' || CAST(log_id AS VARCHAR)), 1, 8) < 'cccccccd'"
@@ -99,9 +99,9 @@ def fit_logistic(spark: SparkSession, lake_dir: str) -> DataFrame:
     Scaling statistics come from every training row with valid features;
     the regression uses the labelled ones.
     """
-    cleaned = cleaned_logs(spark, lake_dir)
-    packed = feat.assembler().transform(cleaned)
-    train = packed.where(is_training_row("log_id"))
+    cleaned = materialize(spark, cleaned_logs(spark, lake_dir).where(is_training_row("log_id")),
+                          "training_rows")
+    train = feat.assembler().transform(cleaned)
     scaler_model = feat.scaler().fit(train)
     labelled = (scaler_model.transform(train.where(F.col("label").isNotNull()))
                 .withColumn(feat.TARGET, feat.binary_target("label")))
@@ -134,9 +134,15 @@ def run_training(spark: SparkSession, cleaned: DataFrame, model_path: str,
     The test split is scored once and written (all input and model columns,
     vectors included); the metrics are read from that Parquet table.
     """
-    train, test = labelled_split(cleaned)
-    model = mdl.train_pipeline(train)
-    mdl.save_model(model, model_path)
+    labelled = materialize(spark, cleaned.where(F.col("label").isNotNull())
+                           .withColumn(feat.TARGET, feat.binary_target("label")), "labelled_logs")
+    train, test = feat.train_test_split(labelled)
+    mdl.save_model(mdl.train_pipeline(train), model_path)
+    # Score with the pipeline as saved: it is what later scoring loads, and
+    # unlike the fitted object it carries no training summary (which holds a
+    # session reference that cannot be serialised into tasks once the
+    # session has used observations).
+    model = mdl.load_model(model_path)
     mdl.score(model, test).write.mode("overwrite").parquet(predictions_path)
     classified = spark.read.parquet(predictions_path)
     n_train = train.where(feat.valid_features()).count()

@@ -68,7 +68,7 @@ def top_source_addresses(spark: SparkSession, lake_dir: str) -> DataFrame:
 TOP_SOURCE_ADDRESSES_SQL = f"""
 WITH {CLEANED_LOGS_CTE}
 SELECT source_ip, count(*) AS rows,
-       CAST(count_if(label = 'attack') AS BIGINT) AS attack_rows,
+       CAST(count(*) FILTER (WHERE label = 'attack') AS BIGINT) AS attack_rows,
        count(DISTINCT destination_port) AS distinct_ports
 FROM cleaned GROUP BY source_ip
 ORDER BY rows DESC, source_ip ASC
@@ -83,7 +83,12 @@ def preview_rows(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 PREVIEW_ROWS_SQL = f"""
 WITH {CLEANED_LOGS_CTE}
-SELECT * FROM cleaned ORDER BY log_id LIMIT 10
+SELECT * FROM cleaned
+ORDER BY log_id, "timestamp" NULLS LAST, source_ip NULLS LAST, destination_ip NULLS LAST,
+         source_port NULLS LAST, destination_port NULLS LAST, protocol NULLS LAST,
+         bytes_sent NULLS LAST, bytes_received NULLS LAST, duration NULLS LAST,
+         user_agent NULLS LAST, label NULLS LAST, attack_type NULLS LAST
+LIMIT 10
 """
 
 
@@ -100,8 +105,8 @@ WITH dated AS (
            CAST("timestamp" AS DATE) AS event_date
     FROM network_logs)
 SELECT source_file, file_date, count(*) AS rows,
-       CAST(count_if(event_date < file_date) AS BIGINT) AS late_rows,
-       CAST(count_if(event_date IS NULL) AS BIGINT) AS no_time_rows,
+       CAST(count(*) FILTER (WHERE event_date < file_date) AS BIGINT) AS late_rows,
+       CAST(count(*) FILTER (WHERE event_date IS NULL) AS BIGINT) AS no_time_rows,
        CAST(max(CASE WHEN event_date < file_date THEN date_diff('day', event_date, file_date) END)
             AS INTEGER) AS max_lateness_days
 FROM dated GROUP BY source_file, file_date

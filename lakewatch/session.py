@@ -79,3 +79,15 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     fs, hpath = _hadoop_path(spark, path)
     if fs.exists(hpath):
         fs.delete(hpath, True)
+
+
+def materialize(spark: SparkSession, df, job: str):
+    """Write ``df`` to a new Parquet table in the work folder and read it back.
+
+    Cuts the lineage: later passes (model fitting, scoring, counting) read
+    the written columns instead of recomputing scans and shuffles, and a
+    lost executor re-reads files instead of replaying the whole plan.
+    """
+    path = f"{work_dir(spark, job)}/data.parquet"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

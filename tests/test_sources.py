@@ -137,3 +137,18 @@ def test_cleaning_is_idempotent(spark, scratch_dir):
 def test_jobs_match_reference_sql(spark, name, query, sql):
     lake_dir = lake("sf0.01")
     assert_same_rows(query(spark, lake_dir), duckdb_over(lake_dir).execute(sql).fetchall())
+
+
+def test_reports_read_the_stored_cleaned_table(spark, scratch_dir):
+    from lakewatch.plans import lake_reports
+    lake_dir = os.path.join(scratch_dir, "lake")
+    os.makedirs(lake_dir)
+    source = lake("sf0.001")
+    for name in ("network_logs", "ip_country"):
+        os.symlink(os.path.join(source, f"{name}.parquet"), os.path.join(lake_dir, f"{name}.parquet"))
+    derived = sorted(tuple(r) for r in lake_reports.count_by_label(spark, lake_dir).collect())
+    stored = os.path.join(lake_dir, "network_logs_cleaned.parquet")
+    lake_jobs.clean_lake_logs(spark, lake_dir, stored)
+    plan = cleaned_logs(spark, lake_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan
+    assert sorted(tuple(r) for r in lake_reports.count_by_label(spark, lake_dir).collect()) == derived
