@@ -15,6 +15,8 @@ from lakewatch.sources.csv import TIMESTAMP_FORMAT
 
 #: Files the log stream takes: ``Network_logs*.csv``.
 LOG_FILE_GLOB = "Network_logs*.csv"
+#: Files per micro-batch: a large backlog is taken in bounded batches.
+DEFAULT_FILES_PER_TRIGGER = 500
 #: How long a record stays in the deduplication state.  Rows arrive up to
 #: four days after their event time and re-deliveries a day after the
 #: first delivery; rows later than this bound are dropped by the watermark.
@@ -23,7 +25,7 @@ DEFAULT_LATENESS = "5 days"
 
 def log_file_stream(spark: SparkSession, landing_dir: str, schema: T.StructType = LOG_SCHEMA,
                     glob: str = LOG_FILE_GLOB, null_value: str = "",
-                    max_files_per_trigger: int | None = None) -> DataFrame:
+                    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """New log files of ``landing_dir`` as a stream of rows.
 
     Headers are checked against the declared schema; ``source_file`` is set
@@ -96,7 +98,7 @@ def cleaned_log_stream(rows: DataFrame, keys: Sequence[str] = ADDRESS_COLUMNS,
 
 def stream_clean_logs(spark: SparkSession, landing_dir: str, table_path: str, checkpoint: str,
                       lateness: str = DEFAULT_LATENESS, null_value: str = "",
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Clean arriving log files into an append-only Parquet table.
 
     The checkpoint holds both the files taken and the records seen, so a
@@ -116,7 +118,7 @@ ALERT_COLUMNS = ("log_id", "timestamp", "source_ip", "destination_ip", "probabil
 def stream_alerts(spark: SparkSession, landing_dir: str, table_path: str, checkpoint: str,
                   scorer: Callable[[DataFrame], DataFrame], threshold: float = 0.5,
                   lateness: str = DEFAULT_LATENESS, null_value: str = "",
-                  max_files_per_trigger: int | None = None) -> DataFrame:
+                  max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Append an alert for each new cleaned record scored above ``threshold``.
 
     ``scorer`` adds a scalar ``probability`` column to a DataFrame of
@@ -148,7 +150,7 @@ def model_scorer(model_path: str) -> Callable[[DataFrame], DataFrame]:
 def stream_hourly_protocol_counts(spark: SparkSession, landing_dir: str, table_path: str,
                                   checkpoint: str, lateness: str = "4 days",
                                   null_value: str = "",
-                                  max_files_per_trigger: int | None = None) -> DataFrame:
+                                  max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Keep event-time hourly connection counts per protocol up to date.
 
     Each micro-batch of new cleaned records is counted per (hour, protocol)
@@ -182,6 +184,12 @@ def _plus_one_day(lateness: str) -> str:
     return f"{int(number) + 1} days"
 
 
+def compact_hourly_counts(spark: SparkSession, table_path: str, snapshot_path: str) -> DataFrame:
+    """Write the summed hourly counts as one snapshot table."""
+    hourly_protocol_counts(spark, table_path).write.mode("overwrite").parquet(snapshot_path)
+    return spark.read.parquet(snapshot_path)
+
+
 def hourly_protocol_counts(spark: SparkSession, table_path: str) -> DataFrame:
     """Current hourly counts: the sum of every batch's partial counts."""
     schema = ("hour_start timestamp_ntz, protocol string, connections bigint, "
