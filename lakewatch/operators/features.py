@@ -36,9 +36,17 @@ def with_split(df: DataFrame, key: str = "log_id", seed: int = 42,
                          .otherwise(F.lit("test")))
 
 
-def train_test_split(df: DataFrame, key: str = "log_id", seed: int = 42,
+def train_test_split(df: DataFrame, key: str | None = "log_id", seed: int = 42,
                      fraction: float = 0.8) -> tuple[DataFrame, DataFrame]:
-    """The training and test parts; disjoint, together the whole input."""
+    """The training and test parts; disjoint, together the whole input.
+
+    With a ``key`` the split hashes it and is the same on any partitioning;
+    with ``key=None`` it is Spark's ``randomSplit``, which is only repeatable
+    for the same partitioning and row order.
+    """
+    if key is None:
+        train, test = df.randomSplit([fraction, 1.0 - fraction], seed)
+        return train, test
     flag = is_training_row(key, seed, fraction)
     return df.where(flag), df.where(~flag)
 

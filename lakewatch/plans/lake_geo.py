@@ -99,3 +99,24 @@ LEFT JOIN address_country s ON s.n = {ipv4_number_sql('c.source_ip')}
 WHERE c.label = 'attack'
 GROUP BY s.country_code
 """
+
+
+def replace_ips_with_countries(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Cleaned logs with each address replaced by its country code.
+
+    The anonymised form of the cleaned table: every row and column of C,
+    with ``source_ip`` and ``destination_ip`` holding the two-letter code
+    (NULL for invalid, IPv6 or unmatched addresses).
+    """
+    return geo.replace_ips_with_countries(cleaned_logs(spark, lake_dir), ip_ranges(spark, lake_dir))
+
+
+REPLACE_IPS_WITH_COUNTRIES_SQL = f"""
+WITH {CLEANED_LOGS_CTE}, {USABLE_RANGES_CTE}, {_ADDRESS_COUNTRY_CTE}
+SELECT c.log_id, c."timestamp", s.country_code AS source_ip, d.country_code AS destination_ip,
+       c.source_port, c.destination_port, c.protocol, c.bytes_sent, c.bytes_received, c.duration,
+       c.user_agent, c.label, c.attack_type
+FROM cleaned c
+LEFT JOIN address_country s ON s.n = {ipv4_number_sql('c.source_ip')}
+LEFT JOIN address_country d ON d.n = {ipv4_number_sql('c.destination_ip')}
+"""

@@ -49,7 +49,7 @@ WITH {CLEANED_LOGS_CTE}
 SELECT 'label' AS column_name, label AS value, count(*) AS n FROM cleaned GROUP BY label
 """
 
-#: The reference's first report, run when no SQL text is given.
+#: The label-count report, run when no SQL text is given.
 DEFAULT_REPORT_SQL = """
 SELECT label, COUNT(*) AS count
 FROM network_logs_cleaned

@@ -1,10 +1,9 @@
 """Model entry points and jobs: split, features, training, scoring.
 
-The training job follows the reference workflow with its defects fixed: an
-explicit binary target (1 for ``attack``), numeric features chosen by type
-(never the record id), a hash split that does not depend on partitioning,
-one scoring pass written to Parquet, and every metric derived from that
-written table instead of re-scoring per metric.
+The training job uses an explicit binary target (1 for ``attack``), numeric
+features chosen by type (never the record id), a hash split that does not
+depend on partitioning, one scoring pass written to Parquet, and every
+metric derived from that written table instead of re-scoring per metric.
 """
 
 from __future__ import annotations

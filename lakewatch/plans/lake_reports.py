@@ -123,14 +123,46 @@ def describe_numeric(spark: SparkSession, lake_dir: str) -> DataFrame:
     return profile.describe_numeric(cleaned_logs(spark, lake_dir))
 
 
-_NUMERIC = ("log_id", "source_port", "destination_port", "bytes_sent",
-            "bytes_received", "duration")
+#: Columns of the cleaned table by kind, for the reference SQL below.
+_INTEGER_COLUMNS = ("log_id", "source_port", "destination_port", "bytes_sent", "bytes_received")
+_DOUBLE_COLUMNS = ("duration",)
+_TEXT_COLUMNS = ("source_ip", "destination_ip", "protocol", "user_agent", "label", "attack_type")
+_DESCRIBED_ORDER = ("log_id", "source_ip", "destination_ip", "source_port", "destination_port",
+                    "protocol", "bytes_sent", "bytes_received", "duration", "user_agent", "label",
+                    "attack_type")
+
+
+def _describe_select(c: str, typed: bool) -> str:
+    """DuckDB statistics of one column; integer moments from exact HUGEINT sums."""
+    q = f'"{c}"'
+    if c in _INTEGER_COLUMNS:
+        s1, s2 = f"sum(CAST({q} AS HUGEINT))", f"sum(CAST({q} AS HUGEINT) * CAST({q} AS HUGEINT))"
+        n = f"count({q})"
+        mean = f"CASE WHEN {n} > 0 THEN CAST({s1} AS DOUBLE) / {n} END"
+        sd = (f"CASE WHEN {n} > 1 THEN sqrt(CAST({n} * {s2} - {s1} * {s1} AS DOUBLE)"
+              f" / (CAST({n} AS DOUBLE) * ({n} - 1))) END")
+    elif c in _DOUBLE_COLUMNS:
+        mean, sd = f"avg({q})", f"stddev_samp({q})"
+    else:
+        mean = sd = "CAST(NULL AS DOUBLE)"
+    if typed:
+        lo, hi = f"CAST(min({q}) AS DOUBLE)", f"CAST(max({q}) AS DOUBLE)"
+    elif c in _DOUBLE_COLUMNS:
+        # Adding 0.0 turns -0.0 into 0.0, which the cleaned table treats as equal.
+        lo = f"CASE WHEN isnan(min({q})) THEN 'NaN' ELSE CAST(min({q}) + 0.0 AS VARCHAR) END"
+        hi = f"CASE WHEN isnan(max({q})) THEN 'NaN' ELSE CAST(max({q}) + 0.0 AS VARCHAR) END"
+    else:
+        lo, hi = f"CAST(min({q}) AS VARCHAR)", f"CAST(max({q}) AS VARCHAR)"
+    return (f"SELECT '{c}' AS column_name, count({q}) AS n, {mean} AS mean, {sd} AS stddev, "
+            f"{lo} AS min_value, {hi} AS max_value FROM cleaned")
+
 
 DESCRIBE_NUMERIC_SQL = f"WITH {CLEANED_LOGS_CTE} " + " UNION ALL ".join(
-    f"""SELECT '{c}' AS column_name, count("{c}") AS n,
-       avg(CAST("{c}" AS DOUBLE)) AS mean, stddev_samp(CAST("{c}" AS DOUBLE)) AS stddev,
-       min(CAST("{c}" AS DOUBLE)) AS min_value, max(CAST("{c}" AS DOUBLE)) AS max_value
-       FROM cleaned""" for c in _NUMERIC)
+    _describe_select(c, typed=True) for c in _DESCRIBED_ORDER
+    if c in _INTEGER_COLUMNS + _DOUBLE_COLUMNS)
+
+DESCRIBE_ALL_SQL = f"WITH {CLEANED_LOGS_CTE} " + " UNION ALL ".join(
+    _describe_select(c, typed=False) for c in _DESCRIBED_ORDER)
 
 
 def label_distributions(spark: SparkSession, lake_dir: str) -> DataFrame:

@@ -16,9 +16,10 @@ Two entry points:
 * :func:`route_listing` plans a landing run from a file listing (a table of
   path, name, size and modification time).
 * :func:`land_files` performs one: it reads the eligible files with Spark
-  and writes their lines to ``<lake>/<zone>/file_name=<name>/``, replacing
-  the partitions of files landed again under the same name (dynamic
-  partition overwrite), so the copy runs on the executors in parallel.
+  and writes their lines to ``<lake>/zone=<zone>/file_name=<name>/``,
+  replacing the partitions of files landed again under the same name
+  (dynamic partition overwrite), so the copy runs on the executors in
+  parallel.
 """
 
 from __future__ import annotations

@@ -72,17 +72,32 @@ def _normalized(column: Column, data_type: T.DataType) -> Column:
     return column
 
 
+def record_digest(columns: Sequence[str]) -> Column:
+    """SHA-256 of a record's JSON form: a 32-byte key for deduplication.
+
+    Every record has the same schema, so a NULL field (left out of the
+    JSON) cannot be confused with any value.  Timestamps are written with
+    all six fraction digits and doubles in their shortest exact form.
+    """
+    options = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+               "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    text = F.to_json(F.struct(*[F.col(c) for c in columns]), options)
+    return F.unhex(F.sha2(text, 256))
+
+
 def cleaned_log_stream(rows: DataFrame, keys: Sequence[str] = ADDRESS_COLUMNS,
                        lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Distinct records with both addresses, across files and batches.
 
     Records compare over every column but ``source_file``.  Doubles are
-    normalised first (-0.0 to 0.0, one NaN) so equal records have equal
-    bytes in the state store.  A record stays in the state until the
+    normalised first (-0.0 to 0.0, one NaN) so equal records are equal
+    byte for byte.  The state keeps a 32-byte digest of each record (not the
+    record, whose user agent alone can run to kilobytes) until the
     watermark passes its event time (or, without one, its file's date) by
-    ``lateness``, so the state holds about ``lateness`` of records.
+    ``lateness``, so it holds about ``lateness`` of digests.
     """
     records = [f for f in rows.schema.fields if f.name != SOURCE_FILE]
+    names = [f.name for f in records]
     present = F.lit(True)
     for k in keys:
         present = present & F.col(k).isNotNull()
@@ -91,9 +106,10 @@ def cleaned_log_stream(rows: DataFrame, keys: Sequence[str] = ADDRESS_COLUMNS,
     shaped = rows.where(present).select(
         *[_normalized(F.col(f.name), f.dataType).alias(f.name) for f in records],
         event_time.alias("_event_time"))
-    deduped = (shaped.withWatermark("_event_time", lateness)
-               .dropDuplicatesWithinWatermark([f.name for f in records]))
-    return deduped.drop("_event_time")
+    keyed = shaped.withColumn("_digest", record_digest(names))
+    deduped = (keyed.withWatermark("_event_time", lateness)
+               .dropDuplicatesWithinWatermark(["_digest"]))
+    return deduped.drop("_event_time", "_digest")
 
 
 def stream_clean_logs(spark: SparkSession, landing_dir: str, table_path: str, checkpoint: str,

@@ -26,6 +26,7 @@ CASES = [
     ("preview_rows", lr.preview_rows, lr.PREVIEW_ROWS_SQL, True),
     ("late_arrivals_by_file", lr.late_arrivals_by_file, lr.LATE_ARRIVALS_BY_FILE_SQL, False),
     ("describe_numeric", lr.describe_numeric, lr.DESCRIBE_NUMERIC_SQL, False),
+    ("describe_all", lr.describe_all, lr.DESCRIBE_ALL_SQL, False),
     ("label_distributions", lr.label_distributions, lr.LABEL_DISTRIBUTIONS_SQL, False),
     ("select_columns_by_type", lr.select_columns_by_type, lr.SELECT_COLUMNS_BY_TYPE_SQL, False),
     ("resolve_label_column", lr.resolve_label_column, lr.RESOLVE_LABEL_COLUMN_SQL, False),
@@ -48,6 +49,7 @@ GEO_CASES = [
     ("map_ips_to_countries", lg.map_ips_to_countries, lg.MAP_IPS_TO_COUNTRIES_SQL),
     ("country_traffic_summary", lg.country_traffic_summary, lg.COUNTRY_TRAFFIC_SUMMARY_SQL),
     ("attack_sources_by_country", lg.attack_sources_by_country, lg.ATTACK_SOURCES_BY_COUNTRY_SQL),
+    ("replace_ips_with_countries", lg.replace_ips_with_countries, lg.REPLACE_IPS_WITH_COUNTRIES_SQL),
     ("client_hostnames_current", li.client_hostnames_current, li.CLIENT_HOSTNAMES_CURRENT_SQL),
     ("logs_with_hostnames", li.logs_with_hostnames, li.LOGS_WITH_HOSTNAMES_SQL),
     ("merge_traffic_reports", li.merge_traffic_reports, li.MERGE_TRAFFIC_REPORTS_SQL),

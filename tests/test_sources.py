@@ -146,9 +146,13 @@ def test_reports_read_the_stored_cleaned_table(spark, scratch_dir):
     source = lake("sf0.001")
     for name in ("network_logs", "ip_country"):
         os.symlink(os.path.join(source, f"{name}.parquet"), os.path.join(lake_dir, f"{name}.parquet"))
-    derived = sorted(tuple(r) for r in lake_reports.count_by_label(spark, lake_dir).collect())
+    def counts():
+        return sorted((str(r["label"]), r["count"]) for r in
+                      lake_reports.count_by_label(spark, lake_dir).collect())
+
+    derived = counts()
     stored = os.path.join(lake_dir, "network_logs_cleaned.parquet")
     lake_jobs.clean_lake_logs(spark, lake_dir, stored)
     plan = cleaned_logs(spark, lake_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate" not in plan
-    assert sorted(tuple(r) for r in lake_reports.count_by_label(spark, lake_dir).collect()) == derived
+    assert counts() == derived
