@@ -97,3 +97,22 @@ def late_arrivals_by_file(raw: DataFrame) -> DataFrame:
                             F.lit(0)).cast("bigint").alias("no_time_rows"),
                  F.max(F.when(late, F.datediff("file_date", "event_date")))
                  .cast("int").alias("max_lateness_days")))
+
+
+def port_scan_suspects(cleaned: DataFrame, min_ports: int = 10,
+                       positive: str = POSITIVE_LABEL) -> DataFrame:
+    """Source addresses that touched many destination ports within one hour.
+
+    Per (source_ip, event-time hour): rows, distinct non-NULL destination
+    ports, labelled attack rows and their share; only groups with at least
+    ``min_ports`` ports are kept.  Rows without an event time are left out.
+    Grouping by hour splits even the busiest scanner into many groups, and
+    the distinct count is combined per task before the shuffle.
+    """
+    timed = cleaned.where(F.col("timestamp").isNotNull())
+    grouped = (timed.groupBy("source_ip", F.date_trunc("hour", "timestamp").alias("hour_start"))
+               .agg(F.count(F.lit(1)).alias("rows"),
+                    F.count_distinct("destination_port").alias("distinct_ports"),
+                    F.count_if(F.col("label") == positive).alias("attack_rows")))
+    return (grouped.where(F.col("distinct_ports") >= min_ports)
+            .withColumn("attack_share", F.col("attack_rows") / F.col("rows")))

@@ -92,6 +92,23 @@ LIMIT 10
 """
 
 
+def port_scan_suspects(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Source addresses with at least ten destination ports in an hour."""
+    return reports.port_scan_suspects(cleaned_logs(spark, lake_dir), min_ports=10)
+
+
+PORT_SCAN_SUSPECTS_SQL = f"""
+WITH {CLEANED_LOGS_CTE},
+grouped AS (
+    SELECT source_ip, date_trunc('hour', "timestamp") AS hour_start, count(*) AS rows,
+           count(DISTINCT destination_port) AS distinct_ports,
+           count(*) FILTER (WHERE label = 'attack') AS attack_rows
+    FROM cleaned WHERE "timestamp" IS NOT NULL
+    GROUP BY source_ip, date_trunc('hour', "timestamp"))
+SELECT *, attack_rows / rows AS attack_share FROM grouped WHERE distinct_ports >= 10
+"""
+
+
 def late_arrivals_by_file(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Rows and late rows per landed log file."""
     return reports.late_arrivals_by_file(raw_logs(spark, lake_dir))

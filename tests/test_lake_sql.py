@@ -25,6 +25,7 @@ CASES = [
     ("top_source_addresses", lr.top_source_addresses, lr.TOP_SOURCE_ADDRESSES_SQL, True),
     ("preview_rows", lr.preview_rows, lr.PREVIEW_ROWS_SQL, True),
     ("late_arrivals_by_file", lr.late_arrivals_by_file, lr.LATE_ARRIVALS_BY_FILE_SQL, False),
+    ("port_scan_suspects", lr.port_scan_suspects, lr.PORT_SCAN_SUSPECTS_SQL, False),
     ("describe_numeric", lr.describe_numeric, lr.DESCRIBE_NUMERIC_SQL, False),
     ("describe_all", lr.describe_all, lr.DESCRIBE_ALL_SQL, False),
     ("label_distributions", lr.label_distributions, lr.LABEL_DISTRIBUTIONS_SQL, False),
