@@ -82,3 +82,12 @@ def test_saved_model_reproduces_training_predictions(spark, scratch_dir):
     joined = classified.join(rescored.withColumnRenamed("prediction", "p2"), "log_id")
     assert joined.count() == classified.count()
     assert joined.where(F.abs(F.col("p_saved") - F.col("probability")) > 1e-12).count() == 0
+
+
+def test_scoring_works_after_the_session_used_observations(spark, scratch_dir):
+    from lakewatch.sources.sinks import parquet_sink_verified
+    parquet_sink_verified(spark, spark.range(3), f"{scratch_dir}/observed")
+    cleaned = cleaned_logs(spark, lake("sf0.001"))
+    train, test = lm.labelled_split(cleaned)
+    model = mdl.train_pipeline(train)
+    assert mdl.score(model, test).count() > 0
