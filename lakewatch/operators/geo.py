@@ -72,7 +72,9 @@ def validate_ranges(ranges: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def disjoint_ranges(usable: DataFrame) -> DataFrame:
-    """Disjoint pieces ``(bucket, lo, hi, country_code)`` of the usable ranges.
+    """Disjoint pieces of the usable ranges.
+
+    Columns: range_bucket, range_lo, range_hi and range_country.
 
     Every piece lies in one /16 bucket and carries the winning country of
     the ranges that cover it; uncovered pieces are dropped.  All work here
@@ -105,7 +107,7 @@ def disjoint_ranges(usable: DataFrame) -> DataFrame:
     return (covering.groupBy("bucket", "lo", "hi")
             .agg(best.alias("w"))
             .select(F.col("bucket").alias("range_bucket"), F.col("lo").alias("range_lo"),
-                    F.col("hi").alias("range_hi"), F.col("w.code").alias("country_code")))
+                    F.col("hi").alias("range_hi"), F.col("w.code").alias("range_country")))
 
 
 def with_country(df: DataFrame, address: str, output: str, pieces: DataFrame) -> DataFrame:
@@ -120,7 +122,7 @@ def with_country(df: DataFrame, address: str, output: str, pieces: DataFrame) ->
     on = ((F.col(tmp_bucket) == F.col("range_bucket"))
           & (F.col(tmp_num) >= F.col("range_lo")) & (F.col(tmp_num) <= F.col("range_hi")))
     joined = keyed.join(pieces, on, "left")
-    return (joined.withColumnRenamed("country_code", output)
+    return (joined.withColumnRenamed("range_country", output)
             .drop(tmp_num, tmp_bucket, "range_bucket", "range_lo", "range_hi"))
 
 
