@@ -79,3 +79,31 @@ def test_hourly_counts_include_late_rows_once(spark, scratch_dir):
     out = streams.stream_hourly_protocol_counts(spark, landing, table, ckpt, null_value="\\N")
     rows = [tuple(r) for r in out.collect()]
     assert len(rows) == 1 and rows[0][1:] == ("TCP", 3, 200)
+
+
+def test_stream_alerts_with_a_saved_model_match_batch_scores(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from lakewatch.operators import model as mdl
+    from lakewatch.plans import lake_model
+    from lakewatch.plans.lake_cleaning import cleaned_logs
+    from tests.conftest import lake
+
+    cleaned = cleaned_logs(spark, lake("sf0.001"))
+    run = lake_model.run_training(spark, cleaned, f"{scratch_dir}/model",
+                                  f"{scratch_dir}/classified", verbose=False)
+    landing = os.path.join(scratch_dir, "landing")
+    name = "Network_logs_c1_2026-01-01.csv"
+    rows = [_line(1, name, "2026-01-01 10:00:00", bytes_sent="900000000", dur="3000.5"),
+            _line(2, name, "2026-01-01 10:01:00", bytes_sent="10"),
+            _line(3, name, "2026-01-01 10:02:00", dur="NaN")]
+    _write(landing, name, rows)
+    alerts = streams.stream_alerts(spark, landing, f"{scratch_dir}/alerts", f"{scratch_dir}/ckpt",
+                                   streams.model_scorer(run.model_path), threshold=0.0,
+                                   null_value="\\N")
+    streamed = {r["log_id"]: r["probability"] for r in alerts.collect()}
+    records = spark.read.option("header", True).option("nullValue", "\\N") \
+        .schema(LOG_SCHEMA).csv(landing).drop("source_file")
+    batch = mdl.flat_scores(mdl.score(mdl.load_model(run.model_path), records), ["log_id"])
+    expected = {r["log_id"]: r["probability"] for r in batch.where(F.col("probability") > 0.0).collect()}
+    assert streamed == expected and set(streamed) == {1, 2}
