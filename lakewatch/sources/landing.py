@@ -25,6 +25,7 @@ Two entry points:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,6 +109,19 @@ def _qualified(spark: SparkSession, path: str) -> str:
     return str(fs.makeQualified(hpath).toString()).rstrip("/")
 
 
+def _top_level_names(spark: SparkSession, folder: str, paths: list[str]) -> list[str]:
+    """Decoded names of the ``*.csv`` paths that sit directly in ``folder``."""
+    jvm = spark.sparkContext._jvm
+    top = jvm.org.apache.hadoop.fs.Path(folder)
+    top = top.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(top)
+    names = set()
+    for path in paths:
+        jpath = jvm.org.apache.hadoop.fs.Path(path)
+        if jpath.getParent().equals(top) and path.endswith(".csv"):
+            names.add(unquote(path.rsplit("/", 1)[-1]))
+    return sorted(names)
+
+
 def land_files(spark: SparkSession, landing_dir: str, lake_dir: str) -> DataFrame:
     """Copy every eligible landing file into its zone of the lake.
 
@@ -117,14 +131,16 @@ def land_files(spark: SparkSession, landing_dir: str, lake_dir: str) -> DataFram
     makes a file landed again under the same name replace its earlier copy
     while every other landed file stays.  Files in sub-folders are skipped.
 
-    Returns the manifest of the landed files (file_name, zone, target_path,
-    lines, size_bytes), read back from the lake.  An empty landing folder
-    lands nothing and gives an empty manifest.
+    Returns the manifest of this run's files (file_name, zone, target_path,
+    lines, size_bytes), read back from their partitions of the lake only.
+    An empty landing folder lands nothing and gives an empty manifest.
     """
     top_level_depth = _qualified(spark, landing_dir).count("/") + 2
-    lines = (spark.read.option("pathGlobFilter", "*.csv").text(landing_dir)
-             .select("value", source_file_name().alias("file_name"),
-                     F.col("_metadata.file_path").alias("file_path")))
+    scan = spark.read.option("pathGlobFilter", "*.csv").text(landing_dir)
+    # This run's files come from the scan's file listing; no data is read.
+    names = _top_level_names(spark, landing_dir, scan.inputFiles())
+    lines = scan.select("value", source_file_name().alias("file_name"),
+                        F.col("_metadata.file_path").alias("file_path"))
     top_level = F.size(F.split(F.col("file_path"), "/")) == top_level_depth
     routed = (lines.where(top_level & F.col("file_name").endswith(".csv"))
               .select("value", zone_of("file_name").alias("zone"), "file_name"))
@@ -135,11 +151,16 @@ def land_files(spark: SparkSession, landing_dir: str, lake_dir: str) -> DataFram
         routed.write.mode("overwrite").partitionBy("zone", "file_name").text(lake)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    empty = spark.createDataFrame([], "file_name string, zone string, target_path string, "
+                                      "lines bigint, size_bytes bigint")
+    if not names:
+        return empty
     landed = spark.read.text(lake)
     if "zone" not in landed.columns:
-        return spark.createDataFrame([], "file_name string, zone string, target_path string, "
-                                         "lines bigint, size_bytes bigint")
-    landed = landed.select("zone", "file_name", F.octet_length("value").alias("chars"))
+        return empty
+    # Partition pruning: only the folders of this run's files are read back.
+    landed = (landed.where(F.col("file_name").isin(names))
+              .select("zone", "file_name", F.octet_length("value").alias("chars")))
     return (landed.groupBy("file_name", "zone")
             .agg(F.count(F.lit(1)).alias("lines"),
                  (F.sum("chars") + F.count(F.lit(1))).alias("size_bytes"))

@@ -37,10 +37,15 @@ def test_landing_routes_by_name(spark, scratch_dir):
                      "client_hostname.csv": "reference-data", "other.csv": "raw",
                      "network_logs.csv": "raw", "client_hostname_Network_logs.csv": "logs"}
     # Landing a changed file again replaces its earlier copy only.
-    _write(land, "other.csv", "a,b\n1,2\n5,6\n")
+    land2 = os.path.join(scratch_dir, "landing2")
+    _write(land2, "other.csv", "a,b\n1,2\n5,6\n")
+    _write(land2, "a b+c é.csv", "a,b\n7,8\n")
     again = {r["file_name"]: r["lines"] for r in
-             landing.land_files(spark, land, os.path.join(scratch_dir, "lake")).collect()}
-    assert again["other.csv"] == 3 and again["Network_logs.csv"] == 2 and len(again) == 7
+             landing.land_files(spark, land2, os.path.join(scratch_dir, "lake")).collect()}
+    assert again == {"other.csv": 3, "a b+c é.csv": 2}
+    lake_files = spark.read.text(os.path.join(scratch_dir, "lake"))
+    per_file = {r["file_name"]: r["count"] for r in lake_files.groupBy("file_name").count().collect()}
+    assert per_file["other.csv"] == 3 and per_file["Network_logs.csv"] == 2 and len(per_file) == 8
 
 
 def test_empty_landing_folder(spark, scratch_dir):
