@@ -46,13 +46,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     directory).  When neither is set the catalog's warehouse folder is used,
     which is shared storage by definition of the catalog.
     """
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    if not root and context is not None:
+        root = context.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if context is not None and context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return str(root).rstrip("/")
 
 
