@@ -77,8 +77,14 @@ def disjoint_ranges(usable: DataFrame) -> DataFrame:
     Columns: range_bucket, range_lo, range_hi and range_country.
 
     Every piece lies in one /16 bucket and carries the winning country of
-    the ranges that cover it; uncovered pieces are dropped.  All work here
-    is on the reference table, whose size does not grow with the logs.
+    the ranges that cover it; uncovered pieces are dropped.  The address
+    space is cut at every range start, every range end + 1 and every bucket
+    start, and the pieces of each bucket are numbered.  A range's part in a
+    bucket starts and ends exactly on piece boundaries, so two equi-joins
+    give the numbers of its first and last piece and ``sequence`` lists the
+    pieces it covers: the work follows the actual coverage, with no
+    candidate pairs.  Everything here runs on the reference table, whose
+    size does not grow with the logs.
     """
     spark = usable.sparkSession
     ranges = usable.select(F.col("start_num").alias("s"), F.col("end_num").alias("e"),
@@ -92,20 +98,28 @@ def disjoint_ranges(usable: DataFrame) -> DataFrame:
             .distinct()
             .withColumn("bucket", _bucket(F.col("p"))))
     in_bucket = Window.partitionBy("bucket").orderBy("p")
-    bucket_end = F.shiftleft(F.col("bucket") + 1, BUCKET_BITS)
+    bucket_end = F.shiftleft(F.col("bucket") + 1, BUCKET_BITS) - 1
     pieces = cuts.select(
         "bucket", F.col("p").alias("lo"),
-        (F.coalesce(F.lead("p").over(in_bucket), bucket_end) - 1).alias("hi"))
-    # Each range, listed once per /16 bucket it touches.
+        F.coalesce(F.lead("p").over(in_bucket) - 1, bucket_end).alias("hi"),
+        (F.row_number().over(in_bucket) - 1).alias("idx"))
+    # Each range's part in every /16 bucket it touches, clipped to the bucket.
     spans = ranges.select(
         "s", "e", "code",
-        F.explode(F.sequence(_bucket(F.col("s")), _bucket(F.col("e")))).alias("span_bucket"))
-    covering = pieces.join(spans, (F.col("bucket") == F.col("span_bucket"))
-                           & (F.col("s") <= F.col("lo")) & (F.col("e") >= F.col("lo")))
+        F.explode(F.sequence(_bucket(F.col("s")), _bucket(F.col("e")))).alias("bucket"))
+    spans = spans.select(
+        "bucket", "s", "e", "code",
+        F.greatest("s", F.shiftleft(F.col("bucket"), BUCKET_BITS)).alias("first_lo"),
+        F.least("e", bucket_end).alias("last_hi"))
+    first = pieces.select("bucket", F.col("lo").alias("first_lo"), F.col("idx").alias("first"))
+    last = pieces.select("bucket", F.col("hi").alias("last_hi"), F.col("idx").alias("last"))
+    located = spans.join(first, ["bucket", "first_lo"]).join(last, ["bucket", "last_hi"])
+    covered = located.select("bucket", "s", "e", "code",
+                             F.explode(F.sequence("first", "last")).alias("idx"))
     best = F.min(F.struct((-F.col("s")).alias("neg_start"), F.col("e").alias("end"),
                           F.col("code").alias("code")))
-    return (covering.groupBy("bucket", "lo", "hi")
-            .agg(best.alias("w"))
+    winners = covered.groupBy("bucket", "idx").agg(best.alias("w"))
+    return (winners.join(pieces, ["bucket", "idx"])
             .select(F.col("bucket").alias("range_bucket"), F.col("lo").alias("range_lo"),
                     F.col("hi").alias("range_hi"), F.col("w.code").alias("range_country")))
 

@@ -46,8 +46,11 @@ def class_counts(scored: DataFrame, truth: str = "y", prediction: str = "predict
         F.count_if((y == 0) & (p == 0)).alias("tp0"))
 
 
-def weighted_metrics(counts: DataFrame) -> DataFrame:
-    """Accuracy and weighted precision, recall and F1 from :func:`class_counts`."""
+def weighted_metrics(counts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Accuracy and weighted precision, recall and F1 from :func:`class_counts`.
+
+    ``keep`` names count columns (such as ``N``) to carry along.
+    """
     N = F.col("N")
 
     def weighted(per_class) -> Column:
@@ -57,6 +60,7 @@ def weighted_metrics(counts: DataFrame) -> DataFrame:
         return F.when(N > 0, total)
 
     return counts.select(
+        *keep,
         F.when(N > 0, (F.col("tp0") + F.col("tp1")) / N).alias("accuracy"),
         weighted(lambda c: _ratio(F.col(f"tp{c}"), F.col(f"p{c}"))).alias("weighted_precision"),
         weighted(lambda c: _ratio(F.col(f"tp{c}"), F.col(f"n{c}"))).alias("weighted_recall"),

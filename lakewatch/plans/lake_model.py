@@ -66,9 +66,11 @@ stats AS (
     SELECT {", ".join(f"avg(CAST({c} AS DOUBLE)) AS m_{c}, stddev_samp(CAST({c} AS DOUBLE)) AS s_{c}"
                       for c in FEATURE_COLUMNS)}
     FROM assembled WHERE {_IS_TRAIN_SQL})
-SELECT log_id, [{", ".join(f"CASE WHEN s_{c} = 0 THEN 0.0 ELSE (CAST({c} AS DOUBLE) - m_{c}) / s_{c} END"
-                           for c in FEATURE_COLUMNS)}] AS features
-FROM assembled CROSS JOIN stats
+SELECT log_id, [{", ".join(
+    f"CASE WHEN (SELECT s_{c} FROM stats) = 0 THEN 0.0 "
+    f"ELSE (CAST({c} AS DOUBLE) - (SELECT m_{c} FROM stats)) / (SELECT s_{c} FROM stats) END"
+    for c in FEATURE_COLUMNS)}] AS features
+FROM assembled
 """
 
 
@@ -86,9 +88,9 @@ freq AS (SELECT protocol, count(*) AS n FROM cleaned
          WHERE {_IS_TRAIN_SQL} AND protocol IS NOT NULL GROUP BY protocol),
 idx AS (SELECT protocol, row_number() OVER (ORDER BY n DESC, protocol ASC) - 1 AS i FROM freq),
 k AS (SELECT count(*) AS k FROM freq)
-SELECT c.log_id, CAST(coalesce(idx.i, k.k) AS INTEGER) AS protocol_index,
-       CAST(k.k + 1 AS INTEGER) AS categories
-FROM cleaned c CROSS JOIN k LEFT JOIN idx ON idx.protocol = c.protocol
+SELECT c.log_id, CAST(coalesce(idx.i, (SELECT k FROM k)) AS INTEGER) AS protocol_index,
+       CAST((SELECT k FROM k) + 1 AS INTEGER) AS categories
+FROM cleaned c LEFT JOIN idx ON idx.protocol = c.protocol
 """
 
 
@@ -144,8 +146,9 @@ def run_training(spark: SparkSession, cleaned: DataFrame, model_path: str,
     scores = classified.select(mdl.attack_margin().alias("margin"), feat.TARGET, "prediction")
     auc = met.roc_auc(scores, "margin", feat.TARGET)
     counts = met.class_counts(scores, feat.TARGET, "prediction")
-    metrics = (met.weighted_metrics(counts).crossJoin(counts.select(F.col("N").alias("n_test")))
-               .select(F.lit(n_train).cast("bigint").alias("n_train"), "n_test",
+    metrics = (met.weighted_metrics(counts, keep=("N",))
+               .select(F.lit(n_train).cast("bigint").alias("n_train"),
+                       F.col("N").alias("n_test"),
                        *met.METRIC_COLUMNS, F.lit(auc).cast("double").alias("auc")))
     if verbose:
         row = metrics.first()
