@@ -2,25 +2,33 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.storagelevel import StorageLevel
 
 from lakewatch.functions.files import source_file_name
 from lakewatch.operators.reports import FILE_DATE_PATTERN
 from lakewatch.schemas import ADDRESS_COLUMNS, LOG_SCHEMA, SOURCE_FILE
+from lakewatch.session import path_exists
 from lakewatch.sources.csv import TIMESTAMP_FORMAT
 
 #: Files the log stream takes: ``Network_logs*.csv``.
 LOG_FILE_GLOB = "Network_logs*.csv"
 #: Files per micro-batch: a large backlog is taken in bounded batches.
 DEFAULT_FILES_PER_TRIGGER = 500
-#: How long a record stays in the deduplication state.  Rows arrive up to
-#: four days after their event time and re-deliveries a day after the
-#: first delivery; rows later than this bound are dropped by the watermark.
+#: How long a record stays in the watermarked deduplication state of
+#: :func:`cleaned_log_stream`.  Rows arrive up to four days after their event
+#: time and re-deliveries a day after the first delivery.
 DEFAULT_LATENESS = "5 days"
+#: Days of event dates the record index of :func:`new_records` keeps.
+DEFAULT_RETENTION_DAYS = 7
+#: Days before a batch's earliest event date that a lookup also reads, for
+#: records without an event time (filed under their file's date).
+UNDATED_LOOKBACK_DAYS = 2
 
 
 def log_file_stream(spark: SparkSession, landing_dir: str, schema: T.StructType = LOG_SCHEMA,
@@ -87,9 +95,12 @@ def record_digest(columns: Sequence[str]) -> Column:
 
 def cleaned_log_stream(rows: DataFrame, keys: Sequence[str] = ADDRESS_COLUMNS,
                        lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Distinct records with both addresses, across files and batches.
+    """Distinct records with both addresses, deduplicated in the state store.
 
-    Records compare over every column but ``source_file``.  Doubles are
+    The low-latency alternative to :func:`new_records` for continuous
+    triggers: no index is read per batch, but all copies of one record meet
+    in one task, so a record repeated very many times concentrates work
+    there.  Records compare over every column but ``source_file``.  Doubles are
     normalised first (-0.0 to 0.0, one NaN) so equal records are equal
     byte for byte.  The state keeps a 32-byte digest of each record (not the
     record, whose user agent alone can run to kilobytes) until the
@@ -112,20 +123,129 @@ def cleaned_log_stream(rows: DataFrame, keys: Sequence[str] = ADDRESS_COLUMNS,
     return deduped.drop("_event_time", "_digest")
 
 
+def keyed_records(rows: DataFrame, keys: Sequence[str] = ADDRESS_COLUMNS) -> DataFrame:
+    """Records with both addresses, normalised, with digest and event date.
+
+    Doubles are normalised (-0.0 to 0.0, one NaN) so equal records have
+    equal digests.  The event date is the date of the event time, or of the
+    file's name for records without one.
+    """
+    records = [f for f in rows.schema.fields if f.name != SOURCE_FILE]
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    file_date = F.to_date(F.regexp_extract(SOURCE_FILE, FILE_DATE_PATTERN, 1), "yyyy-MM-dd")
+    shaped = rows.where(present).select(
+        *[_normalized(F.col(f.name), f.dataType).alias(f.name) for f in records],
+        F.coalesce(F.to_date("timestamp"), file_date).alias("event_date"))
+    return shaped.withColumn("record_digest", record_digest([f.name for f in records]))
+
+
+def new_records(batch: DataFrame, batch_id: int, index_path: str,
+                retention_days: int = DEFAULT_RETENTION_DAYS) -> DataFrame:
+    """The records of one micro-batch that no earlier batch delivered.
+
+    The batch is deduplicated by record digest with an ordinary aggregation,
+    so copies of a record collapse inside each task before any shuffle,
+    however many there are.  The remaining digests are anti-joined with the
+    record index of earlier batches, reading only the event-date partitions
+    the batch can repeat, and this batch's digests are added to the index
+    under ``batch_id``.  Reads skip ``batch_id`` and later, writes replace
+    only this batch's partitions, and old partitions are removed before the
+    lookup, so recomputing or replaying a batch gives the same records.
+    Index partitions more than ``retention_days`` before the batch's latest
+    event date (and outside its lookup window) are removed.  The result is
+    persisted for speed only; unpersist it when done.
+    """
+    spark = batch.sparkSession
+    fresh = keyed_records(batch).dropDuplicates(["record_digest"])
+    fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
+    bounds = fresh.agg(F.min("event_date").alias("lo"), F.max("event_date").alias("hi"),
+                       F.count_if(F.col("event_date").isNull()).alias("undated")).first()
+    start = None if bounds["lo"] is None else bounds["lo"] - dt.timedelta(days=UNDATED_LOOKBACK_DAYS)
+    exists = path_exists(spark, index_path)
+    if exists and bounds["hi"] is not None:
+        # Purge before the lookup and never inside its window: the index a
+        # batch reads stays the same however often the batch is recomputed.
+        _purge_index(spark, index_path,
+                     min(bounds["hi"] - dt.timedelta(days=retention_days), start))
+    fresh_new = fresh
+    if exists and (start is not None or bounds["undated"]):
+        window = F.col("event_date").isNull()
+        if start is not None:
+            window = window | F.col("event_date").between(F.lit(start), F.lit(bounds["hi"]))
+        # The listing of the index changes between batches (writes, purges).
+        spark.catalog.refreshByPath(index_path)
+        seen = (spark.read.schema(INDEX_SCHEMA).parquet(index_path)
+                .where((F.col("batch_id") < batch_id) & window).select("record_digest"))
+        fresh_new = fresh.join(seen, "record_digest", "left_anti")
+    result = fresh_new.persist(StorageLevel.MEMORY_AND_DISK)
+    (result.select("record_digest", "event_date", F.lit(batch_id).alias("batch_id"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("event_date", "batch_id").parquet(index_path))
+    fresh.unpersist()
+    return result
+
+
+INDEX_SCHEMA = "record_digest binary, event_date date, batch_id bigint"
+
+
+def _purge_index(spark: SparkSession, index_path: str, before: dt.date) -> None:
+    """Remove the index's own event-date partitions older than ``before``."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(index_path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if not name.startswith("event_date="):
+            continue
+        try:
+            day = dt.date.fromisoformat(name[len("event_date="):])
+        except ValueError:
+            continue
+        if day < before:
+            fs.delete(status.getPath(), True)
+    spark.catalog.refreshByPath(index_path)
+
+
+def _write_batch_partition(df: DataFrame, batch_id: int, path: str) -> None:
+    (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+
+
+def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(f"{schema}, batch_id bigint").parquet(path).drop("batch_id")
+
+
+def _record_schema(rows: DataFrame) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
+                     for f in rows.schema.fields if f.name != SOURCE_FILE)
+
+
 def stream_clean_logs(spark: SparkSession, landing_dir: str, table_path: str, checkpoint: str,
-                      lateness: str = DEFAULT_LATENESS, null_value: str = "",
+                      retention_days: int = DEFAULT_RETENTION_DAYS, null_value: str = "",
                       max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Clean arriving log files into an append-only Parquet table.
 
-    The checkpoint holds both the files taken and the records seen, so a
-    record re-delivered in a later file or run is not written again.
+    The checkpoint records the files taken; the record index next to it
+    records the records written, so a record re-delivered in a later file
+    or run is not written again.  Each batch appends its own ``batch_id``
+    partition.
     """
     rows = log_file_stream(spark, landing_dir, null_value=null_value,
                            max_files_per_trigger=max_files_per_trigger)
-    cleaned = cleaned_log_stream(rows, lateness=lateness)
-    _run(cleaned.writeStream.format("parquet").option("path", table_path).outputMode("append"),
-         checkpoint)
-    return spark.read.parquet(table_path)
+    columns = [f.name for f in rows.schema.fields if f.name != SOURCE_FILE]
+    index = f"{checkpoint.rstrip('/')}-records"
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        fresh = new_records(batch, batch_id, index, retention_days)
+        _write_batch_partition(fresh.select(*columns), batch_id, table_path)
+        fresh.unpersist()
+
+    _run(rows.writeStream.foreachBatch(write_batch), checkpoint)
+    return _read_batches(spark, table_path, _record_schema(rows))
 
 
 ALERT_COLUMNS = ("log_id", "timestamp", "source_ip", "destination_ip", "probability")
@@ -133,21 +253,31 @@ ALERT_COLUMNS = ("log_id", "timestamp", "source_ip", "destination_ip", "probabil
 
 def stream_alerts(spark: SparkSession, landing_dir: str, table_path: str, checkpoint: str,
                   scorer: Callable[[DataFrame], DataFrame], threshold: float = 0.5,
-                  lateness: str = DEFAULT_LATENESS, null_value: str = "",
+                  retention_days: int = DEFAULT_RETENTION_DAYS, null_value: str = "",
                   max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Append an alert for each new cleaned record scored above ``threshold``.
 
     ``scorer`` adds a scalar ``probability`` column to a DataFrame of
-    cleaned records (for example :func:`model_scorer`).  Deduplication runs
-    before scoring, so a re-delivered record raises no second alert.
+    cleaned records (for example :func:`model_scorer`).  Records are
+    deduplicated before scoring, so a re-delivered record raises no second
+    alert.
     """
     rows = log_file_stream(spark, landing_dir, null_value=null_value,
                            max_files_per_trigger=max_files_per_trigger)
-    scored = scorer(cleaned_log_stream(rows, lateness=lateness))
-    alerts = scored.where(F.col("probability") > threshold).select(*ALERT_COLUMNS)
-    _run(alerts.writeStream.format("parquet").option("path", table_path).outputMode("append"),
-         checkpoint)
-    return spark.read.parquet(table_path)
+    columns = [f.name for f in rows.schema.fields if f.name != SOURCE_FILE]
+    index = f"{checkpoint.rstrip('/')}-records"
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        fresh = new_records(batch, batch_id, index, retention_days)
+        scored = scorer(fresh.select(*columns))
+        alerts = scored.where(F.col("probability") > threshold).select(*ALERT_COLUMNS)
+        _write_batch_partition(alerts, batch_id, table_path)
+        fresh.unpersist()
+
+    _run(rows.writeStream.foreachBatch(write_batch), checkpoint)
+    return _read_batches(spark, table_path, "log_id bigint, timestamp timestamp_ntz, "
+                                            "source_ip string, destination_ip string, "
+                                            "probability double")
 
 
 def model_scorer(model_path: str) -> Callable[[DataFrame], DataFrame]:
@@ -164,42 +294,36 @@ def model_scorer(model_path: str) -> Callable[[DataFrame], DataFrame]:
 
 
 def stream_hourly_protocol_counts(spark: SparkSession, landing_dir: str, table_path: str,
-                                  checkpoint: str, lateness: str = "4 days",
+                                  checkpoint: str, retention_days: int = DEFAULT_RETENTION_DAYS,
                                   null_value: str = "",
-                                  max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
+                                  max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER
+                                  ) -> DataFrame:
     """Keep event-time hourly connection counts per protocol up to date.
 
-    Each micro-batch of new cleaned records is counted per (hour, protocol)
+    Each micro-batch's new cleaned records are counted per (hour, protocol)
     and written as that batch's partial counts into the ``batch_id=N``
     partition of ``table_path``; replaying a batch after a failure replaces
-    its own partition, so no count is doubled.  :func:`hourly_protocol_counts`
-    sums the partials.  The only streaming state is the record
-    deduplication, bounded by ``lateness`` plus one day of re-delivery.
+    its own partition, so no count is doubled, and late rows count in their
+    own hour whenever they arrive.  :func:`hourly_protocol_counts` sums the
+    partials.  The record index keeps ``retention_days`` of event dates.
     """
     rows = log_file_stream(spark, landing_dir, null_value=null_value,
                            max_files_per_trigger=max_files_per_trigger)
-    cleaned = cleaned_log_stream(rows, lateness=_plus_one_day(lateness))
+    index = f"{checkpoint.rstrip('/')}-records"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        partial = (batch.where(F.col("timestamp").isNotNull())
+        fresh = new_records(batch, batch_id, index, retention_days)
+        partial = (fresh.where(F.col("timestamp").isNotNull())
                    .groupBy(F.date_trunc("hour", "timestamp").alias("hour_start"), "protocol")
                    .agg(F.count(F.lit(1)).alias("connections"),
-                        F.sum("bytes_sent").alias("bytes_sent"))
-                   .withColumn("batch_id", F.lit(batch_id)))
-        (partial.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(table_path))
+                        F.sum("bytes_sent").alias("bytes_sent")))
+        _write_batch_partition(partial, batch_id, table_path)
+        fresh.unpersist()
 
-    _run(cleaned.writeStream.foreachBatch(write_batch), checkpoint)
+    _run(rows.writeStream.foreachBatch(write_batch), checkpoint)
     return hourly_protocol_counts(spark, table_path)
 
 
-def _plus_one_day(lateness: str) -> str:
-    number, unit = lateness.split()
-    if not unit.startswith("day"):
-        raise ValueError("lateness must be given in days")
-    return f"{int(number) + 1} days"
-
-
 def compact_hourly_counts(spark: SparkSession, table_path: str, snapshot_path: str) -> DataFrame:
     """Write the summed hourly counts as one snapshot table."""
     hourly_protocol_counts(spark, table_path).write.mode("overwrite").parquet(snapshot_path)
@@ -208,9 +332,8 @@ def compact_hourly_counts(spark: SparkSession, table_path: str, snapshot_path: s
 
 def hourly_protocol_counts(spark: SparkSession, table_path: str) -> DataFrame:
     """Current hourly counts: the sum of every batch's partial counts."""
-    schema = ("hour_start timestamp_ntz, protocol string, connections bigint, "
-              "bytes_sent bigint, batch_id bigint")
-    partials = spark.read.schema(schema).parquet(table_path)
+    partials = _read_batches(spark, table_path, "hour_start timestamp_ntz, protocol string, "
+                                                "connections bigint, bytes_sent bigint")
     return (partials.groupBy("hour_start", "protocol")
             .agg(F.sum("connections").cast("bigint").alias("connections"),
                  F.sum("bytes_sent").cast("bigint").alias("bytes_sent")))

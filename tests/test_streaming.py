@@ -107,3 +107,33 @@ def test_stream_alerts_with_a_saved_model_match_batch_scores(spark, scratch_dir)
     batch = mdl.flat_scores(mdl.score(mdl.load_model(run.model_path), records), ["log_id"])
     expected = {r["log_id"]: r["probability"] for r in batch.where(F.col("probability") > 0.0).collect()}
     assert streamed == expected and set(streamed) == {1, 2}
+
+
+def test_new_records_survive_hot_copies_and_recomputation(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from lakewatch.schemas import LOG_SCHEMA as SCHEMA
+
+    def batch(rows):
+        return spark.createDataFrame(rows, SCHEMA).repartition(4)
+
+    import datetime as dt
+    day1, day2 = "Network_logs_c1_2026-01-01.csv", "Network_logs_c1_2026-01-02.csv"
+    ts = dt.datetime(2026, 1, 1, 10, 0)
+
+    def rec(i, file):
+        return (i, file, ts, "10.0.0.1", "172.16.0.5", 5000, 443, "TCP", 100, 20, 1.5, None,
+                "normal", None)
+
+    hot = [rec(1, day1)] * 300                       # one record is a third of the batch
+    first = batch(hot + [rec(i, day1) for i in range(2, 602)])
+    index = f"{scratch_dir}/index"
+    got = streams.new_records(first, 0, index)
+    assert got.count() == 601 and got.where(F.col("log_id") == 1).count() == 1
+    got.unpersist()
+    second = batch([rec(1, day2), rec(2, day2), rec(999, day2)])
+    fresh = streams.new_records(second, 1, index)
+    ids = sorted(r["log_id"] for r in fresh.collect())
+    fresh.unpersist()
+    assert ids == [999]
+    assert sorted(r["log_id"] for r in fresh.collect()) == [999]   # recomputed, same answer
