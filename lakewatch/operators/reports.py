@@ -86,7 +86,7 @@ def late_arrivals_by_file(raw: DataFrame) -> DataFrame:
                            F.to_date("timestamp").alias("event_date"))
                .agg(F.count(F.lit(1)).alias("n")))
     date_text = F.regexp_extract("source_file", FILE_DATE_PATTERN, 1)
-    file_date = F.when(date_text != "", F.to_date(date_text))
+    file_date = F.try_to_date(date_text, "yyyy-MM-dd")
     with_file_date = per_day.withColumn("file_date", file_date)
     late = F.col("event_date") < F.col("file_date")
     return (with_file_date.groupBy("source_file", "file_date")

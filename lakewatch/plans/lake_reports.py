@@ -117,7 +117,7 @@ def late_arrivals_by_file(spark: SparkSession, lake_dir: str) -> DataFrame:
 LATE_ARRIVALS_BY_FILE_SQL = r"""
 WITH dated AS (
     SELECT source_file,
-           CAST(regexp_extract(source_file, '([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv$', 1) AS DATE)
+           TRY_CAST(regexp_extract(source_file, '([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv$', 1) AS DATE)
                AS file_date,
            CAST("timestamp" AS DATE) AS event_date
     FROM network_logs)

@@ -112,7 +112,8 @@ def cleaned_log_stream(rows: DataFrame, keys: Sequence[str] = ADDRESS_COLUMNS,
     present = F.lit(True)
     for k in keys:
         present = present & F.col(k).isNotNull()
-    file_date = F.to_timestamp(F.regexp_extract(SOURCE_FILE, FILE_DATE_PATTERN, 1), "yyyy-MM-dd")
+    file_date = F.try_to_timestamp(F.regexp_extract(SOURCE_FILE, FILE_DATE_PATTERN, 1),
+                                   F.lit("yyyy-MM-dd"))
     event_time = F.coalesce(F.col("timestamp").cast("timestamp"), file_date)
     shaped = rows.where(present).select(
         *[_normalized(F.col(f.name), f.dataType).alias(f.name) for f in records],
@@ -134,7 +135,7 @@ def keyed_records(rows: DataFrame, keys: Sequence[str] = ADDRESS_COLUMNS) -> Dat
     present = F.lit(True)
     for k in keys:
         present = present & F.col(k).isNotNull()
-    file_date = F.to_date(F.regexp_extract(SOURCE_FILE, FILE_DATE_PATTERN, 1), "yyyy-MM-dd")
+    file_date = F.try_to_date(F.regexp_extract(SOURCE_FILE, FILE_DATE_PATTERN, 1), "yyyy-MM-dd")
     shaped = rows.where(present).select(
         *[_normalized(F.col(f.name), f.dataType).alias(f.name) for f in records],
         F.coalesce(F.to_date("timestamp"), file_date).alias("event_date"))

@@ -62,3 +62,17 @@ def test_split_threshold_and_fallback(spark):
     assert 1400 < train.count() < 1800
     r_train, r_test = features.train_test_split(df, key=None)
     assert r_train.count() + r_test.count() == 2000
+
+
+def test_late_arrivals_tolerate_file_names_without_a_valid_date(spark):
+    import datetime as dt
+    rows = [("Network_logs_c1_2026-01-05.csv", dt.datetime(2026, 1, 3, 1)),
+            ("Network_logs_c1_2026-01-05.csv", None),
+            ("Network_logs_extra.csv", dt.datetime(2026, 1, 3, 1)),
+            ("Network_logs_c1_2026-13-45.csv", dt.datetime(2026, 1, 3, 1))]
+    df = spark.createDataFrame(rows, "source_file string, timestamp timestamp_ntz")
+    got = {r["source_file"]: (r["file_date"], r["rows"], r["late_rows"], r["no_time_rows"],
+                              r["max_lateness_days"]) for r in reports.late_arrivals_by_file(df).collect()}
+    assert got["Network_logs_c1_2026-01-05.csv"] == (dt.date(2026, 1, 5), 2, 1, 1, 2)
+    assert got["Network_logs_extra.csv"] == (None, 1, 0, 0, None)
+    assert got["Network_logs_c1_2026-13-45.csv"] == (None, 1, 0, 0, None)
