@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lakewatch.functions.net import ipv4_to_number
-from lakewatch.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from lakewatch.operators.sizing import DEFAULT_BROADCAST_BYTES, broadcast_if_small
 
 #: Bits of an IPv4 number below the bucket key (a /16 bucket).
 BUCKET_BITS = 16
@@ -140,14 +140,14 @@ def with_country(df: DataFrame, address: str, output: str, pieces: DataFrame) ->
             .drop(tmp_num, tmp_bucket, "range_bucket", "range_lo", "range_hi"))
 
 
-def country_pieces(ranges: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def country_pieces(ranges: DataFrame, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Validated, overlap-free pieces of the reference table, ready to join.
 
     The pieces are broadcast when their counted size is within the bound;
     otherwise the join falls back to a shuffle on the bucket key.
     """
     usable, _ = validate_ranges(ranges)
-    return broadcast_if_small(disjoint_ranges(usable), max_broadcast_rows)
+    return broadcast_if_small(disjoint_ranges(usable), max_broadcast_bytes)
 
 
 def map_ips_to_countries(df: DataFrame, ranges: DataFrame,

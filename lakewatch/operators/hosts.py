@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lakewatch.functions.text import normalize_hostname
-from lakewatch.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from lakewatch.operators.sizing import DEFAULT_BROADCAST_BYTES, broadcast_if_small
 
 
 def current_hostnames(inventory: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def hostname_validity(inventory: DataFrame) -> DataFrame:
 
 def hostname_at_time(logs: DataFrame, inventory: DataFrame, address: str = "source_ip",
                      at: str = "timestamp", output: str = "source_hostname",
-                     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                     max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Every log row with the hostname its address had at time ``at``.
 
     The valid record is the one of the same address (exact text) with the
@@ -61,7 +61,7 @@ def hostname_at_time(logs: DataFrame, inventory: DataFrame, address: str = "sour
     is broadcast when its counted size is within the bound; otherwise the
     join shuffles and adaptive execution splits a hot address.
     """
-    intervals = broadcast_if_small(hostname_validity(inventory), max_broadcast_rows)
+    intervals = broadcast_if_small(hostname_validity(inventory), max_broadcast_bytes)
     on = ((F.col(address) == F.col("client_ip"))
           & (F.col(at) >= F.col("valid_from"))
           & (F.col("valid_to").isNull() | (F.col(at) < F.col("valid_to"))))

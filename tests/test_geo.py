@@ -85,3 +85,21 @@ def test_join_keeps_log_rows_without_shuffling_them(spark):
     plan = mapped._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "NestedLoop" not in plan
     assert mapped.where("country = 'AT'").count() == 1000 and mapped.count() == 1000
+
+
+def test_country_join_without_broadcast_gives_the_same_rows(spark):
+    ranges = spark.createDataFrame(RANGES, "ip_start string, ip_end string, "
+                                           "country_code string, country_name string")
+    logs = spark.createDataFrame([(i, a) for i, a in enumerate(ADDRESSES)], "id long, ip string")
+    usable, _ = geo.validate_ranges(ranges)
+    pieces = geo.country_pieces(ranges, max_broadcast_bytes=0)
+    shuffled = geo.with_country(logs, "ip", "country", pieces)
+    got = {r["id"]: r["country"] for r in shuffled.collect()}
+    assert got == {i: _brute_force(RANGES, a) for i, a in enumerate(ADDRESSES)}
+    assert usable.count() == 6
+
+
+def test_size_estimate_counts_text_bytes(spark):
+    from lakewatch.operators.sizing import ROW_OVERHEAD_BYTES, estimated_bytes
+    df = spark.createDataFrame([(1, "abc"), (2, None), (3, "é")], "n long, s string")
+    assert estimated_bytes(df) == 3 * (ROW_OVERHEAD_BYTES + 8) + 3 + 2

@@ -102,3 +102,14 @@ def test_missing_windows_by_brute_force(spark):
     got = {r["sensor_id"]: (r["expected"], r["present"], r["missing"]) for r in
            traffic.missing_windows(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert got == {"s1": (6, 4, 2), "s2": (1, 1, 0)}
+
+
+def test_hostname_lookup_without_broadcast_gives_the_same_rows(spark):
+    inventory = spark.createDataFrame(INVENTORY, "client_ip string, hostname string, site string, "
+                                                 "updated_at timestamp_ntz")
+    cases = [("10.0.0.1", _at(h)) for h in (-1, 0, 5, 10, 15, 20, 30)] + [("10.0.0.2", _at(6))]
+    logs = spark.createDataFrame([(i, ip, ts) for i, (ip, ts) in enumerate(cases)],
+                                 "log_id long, source_ip string, timestamp timestamp_ntz")
+    got = {r["log_id"]: r["source_hostname"] for r in
+           hosts.hostname_at_time(logs, inventory, max_broadcast_bytes=0).collect()}
+    assert got == {i: _brute_force(INVENTORY, ip, ts) for i, (ip, ts) in enumerate(cases)}
