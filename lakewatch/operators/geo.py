@@ -143,7 +143,7 @@ def with_country(df: DataFrame, address: str, output: str, pieces: DataFrame) ->
 def country_pieces(ranges: DataFrame, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Validated, overlap-free pieces of the reference table, ready to join.
 
-    The pieces are broadcast when their counted size is within the bound;
+    The pieces are broadcast when their measured size is within the bound;
     otherwise the join falls back to a shuffle on the bucket key.
     """
     usable, _ = validate_ranges(ranges)

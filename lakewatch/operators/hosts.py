@@ -58,7 +58,7 @@ def hostname_at_time(logs: DataFrame, inventory: DataFrame, address: str = "sour
     The valid record is the one of the same address (exact text) with the
     greatest ``updated_at`` not after ``at``.  NULL when there is none, when
     ``at`` is NULL or when the record has no hostname.  The interval table
-    is broadcast when its counted size is within the bound; otherwise the
+    is broadcast when its measured size is within the bound; otherwise the
     join shuffles and adaptive execution splits a hot address.
     """
     intervals = broadcast_if_small(hostname_validity(inventory), max_broadcast_bytes)
