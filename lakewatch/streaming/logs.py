@@ -24,8 +24,10 @@ DEFAULT_FILES_PER_TRIGGER = 500
 #: :func:`cleaned_log_stream`.  Rows arrive up to four days after their event
 #: time and re-deliveries a day after the first delivery.
 DEFAULT_LATENESS = "5 days"
-#: Days of event dates the record index of :func:`new_records` keeps.
-DEFAULT_RETENTION_DAYS = 7
+#: Days of event dates the record index of :func:`new_records` keeps: rows
+#: arrive up to four days after their event time, and a re-delivery comes a
+#: day after the first delivery.
+DEFAULT_RETENTION_DAYS = 5
 #: Days before a batch's earliest event date that a lookup also reads, for
 #: records without an event time (filed under their file's date).
 UNDATED_LOOKBACK_DAYS = 2
