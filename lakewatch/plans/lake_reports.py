@@ -228,8 +228,17 @@ SELECT log_id, CAST(((log_id % 2) + 2) % 2 AS DOUBLE) AS label_value FROM cleane
 
 
 def land_landing_files(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Landing plan of the listed landing folder: zone and target per file."""
-    return landing.route_listing(read_table(spark, lake_dir, LANDED_FILES))
+    """Landing plan of the listed landing folder: zone and target per file.
+
+    Prints the number of files per zone and in total, as a landing run
+    reports them.
+    """
+    routed = landing.route_listing(read_table(spark, lake_dir, LANDED_FILES))
+    totals = routed.groupBy("zone").count().collect()
+    for row in sorted(totals, key=lambda r: r["zone"]):
+        print(f"{row['zone']}: {row['count']} files")
+    print(f"total: {sum(r['count'] for r in totals)} files")
+    return routed
 
 
 _ZONE_SQL = """CASE WHEN contains(file_name, 'Network_logs') OR contains(file_name, 'Time-Series')
