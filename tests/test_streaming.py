@@ -137,3 +137,31 @@ def test_new_records_survive_hot_copies_and_recomputation(spark, scratch_dir):
     fresh.unpersist()
     assert ids == [999]
     assert sorted(r["log_id"] for r in fresh.collect()) == [999]   # recomputed, same answer
+
+
+def test_compaction_keeps_the_merged_views(spark, scratch_dir):
+    from lakewatch.streaming import traffic as report_stream
+
+    landing = os.path.join(scratch_dir, "landing")
+    d1 = "Network_logs_c1_2026-01-01.csv"
+    _write(landing, d1, [_line(1, d1, "2026-01-01 10:05:00"), _line(2, d1, "2026-01-01 11:55:00")])
+    table, ckpt = os.path.join(scratch_dir, "hourly"), os.path.join(scratch_dir, "ckpt")
+    live = streams.stream_hourly_protocol_counts(spark, landing, table, ckpt, null_value="\\N")
+    snapshot = streams.compact_hourly_counts(spark, table, os.path.join(scratch_dir, "snap"))
+    assert sorted(map(tuple, snapshot.collect())) == sorted(map(tuple, live.collect()))
+
+    reports = os.path.join(scratch_dir, "reports_landing")
+    os.makedirs(reports)
+    header = "sensor_id,window_start,window_seconds,flows,packets,bytes,dropped_packets,received_at"
+    with open(os.path.join(reports, "reports_2026-01-01.csv"), "w", encoding="utf-8") as f:
+        f.write("\n".join([header,
+                           "s1,2026-01-01 00:00:00,300,5,1,1,,2026-01-01 00:05:00",
+                           "s1,2026-01-01 00:00:00,300,9,1,1,,2026-01-01 03:00:00",
+                           "s2,2026-01-01 00:05:00,300,,1,1,,2026-01-01 00:10:00"]) + "\n")
+    merged = report_stream.merge_report_files(spark, reports, os.path.join(scratch_dir, "t"),
+                                              os.path.join(scratch_dir, "c"))
+    compacted = report_stream.compact_reports(spark, os.path.join(scratch_dir, "t"),
+                                              os.path.join(scratch_dir, "t_snap"))
+    rows = sorted((r["sensor_id"], r["flows"]) for r in compacted.collect())
+    assert rows == [("s1", 9), ("s2", None)]
+    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, compacted.collect()))
