@@ -88,7 +88,6 @@ def topic_of(text: Column, topics: int = TOPICS) -> Column:
         out = []
         for value in texts:
             words = set((value.as_py() or "").encode("utf-8", "surrogatepass").lower().split())
-            words = [w for w in words if len(w) > 3]
             if not words:
                 out.append("none")
                 continue

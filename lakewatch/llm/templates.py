@@ -33,37 +33,41 @@ MIN_TOKENS = 5
 COPIED_SHARE = 0.5
 
 
-_BLANK = r"[\x20\x09-\x0D]+"
+#: White space within a line, where it is more than single blanks.
+_BLANK = r"[\x20\x09\x0B-\x0D]+"
 #: A token with a digit, found in one pass over it.
 _VARIABLE = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
 
 
-def _path(words: Column, at: Column) -> Column:
-    """Where a line stands in the tree: ``leaf`` and the hashed ``parts`` of its rest."""
-    size = F.size(words)
-    border = lambda i: F.floor(i * F.greatest(size - DEPTH, F.lit(0)) / SEGMENTS).cast("int")
-    parts = F.array(*(F.xxhash64(F.lit(i), F.slice(words, border(i) + (DEPTH + 1), border(i + 1) - border(i)))
-                      for i in range(SEGMENTS)))
-    return F.struct(at.alias("line"), size.alias("tokens"),
-                    F.xxhash64(size, F.slice(words, 1, DEPTH)).alias("leaf"), parts.alias("parts"))
+def _token_range(line: Column, start: Column, stop: Column) -> Column:
+    """Tokens ``start`` to ``stop`` (exclusive, from 0) of a line with single blanks."""
+    return F.call_function("substring_index", F.call_function("substring_index", line, F.lit(" "), stop),
+                           F.lit(" "), start - stop)
 
 
 def line_paths(docs: DataFrame) -> DataFrame:
     """One row per line of ``MIN_TOKENS`` tokens or more.
 
-    ``doc_id``, ``total`` (tokens of the document's such lines), ``line`` (from
-    0), ``tokens``, ``leaf`` and ``parts``.
+    ``doc_id``, ``line`` (from 0), ``tokens``, ``leaf`` and ``parts``, the hashed
+    segments of what follows the leading tokens.
     """
     text = F.col("text").cast("string")
-    masked = F.when(text.rlike("[0-9]"), F.regexp_replace(text, _VARIABLE, "<*>")).otherwise(text)
-    lines = F.transform(F.split(masked, "\n"), lambda line, at: F.struct(
-        at.alias("at"), F.filter(F.split(line, _BLANK), lambda w: w != "").alias("words")))
-    paths = F.transform(F.filter(lines, lambda x: F.size(x["words"]) >= MIN_TOKENS),
-                        lambda x: _path(x["words"], x["at"]))
-    listed = docs.where("doc_id is not null and text is not null").select("doc_id", paths.alias("paths"))
-    total = F.aggregate("paths", F.lit(0).cast("long"), lambda n, p: n + p["tokens"])
-    return (listed.select("doc_id", total.alias("total"), F.explode("paths").alias("path"))
-            .select("doc_id", "total", "path.*"))
+    uneven = text.contains("  ")
+    for code in (9, 11, 12, 13):
+        uneven = uneven | text.contains(chr(code))
+    even = F.when(uneven, F.regexp_replace(text, _BLANK, " ")).otherwise(text)
+    # Each expression stands once on its branch, so no text is searched twice.
+    masked = F.when(text.rlike("[0-9]"), F.regexp_replace(even, _VARIABLE, "<*>")).otherwise(even)
+    lines = (docs.where("doc_id is not null and text is not null")
+             .select("doc_id", F.posexplode(F.split(masked, "\n")).alias("line", "content"))
+             .select("doc_id", "line", F.trim("content").alias("content")).where("content != ''")
+             .withColumn("tokens", F.octet_length("content") + 1 - F.octet_length(F.replace("content", F.lit(" "), F.lit(""))))
+             .where(F.col("tokens") >= MIN_TOKENS))
+    content, rest = F.col("content"), F.col("tokens") - DEPTH
+    border = lambda i: (F.floor(rest * i / SEGMENTS) + DEPTH).cast("int")
+    leaf = F.xxhash64("tokens", F.substring_index(content, " ", DEPTH))
+    parts = F.array(*(F.xxhash64(F.lit(i), _token_range(content, border(i), border(i + 1))) for i in range(SEGMENTS)))
+    return lines.select("doc_id", "line", "tokens", leaf.alias("leaf"), parts.alias("parts"))
 
 
 def _recurring(rows: DataFrame, min_documents: int, *keys: str) -> DataFrame:
@@ -81,7 +85,8 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Data
     """
     lines = fixed(line_paths(docs))
     shared = fixed(lines.join(broadcast_if_small(_recurring(lines, min_documents, "leaf")), "leaf", "left_semi"))
-    copies = (shared.groupBy("doc_id").agg(F.sum("tokens").alias("shared"), F.max("total").alias("total"))
+    total = lines.groupBy("doc_id").agg(F.sum("tokens").alias("total"))
+    copies = (shared.groupBy("doc_id").agg(F.sum("tokens").alias("shared")).join(total, "doc_id")
               .where(F.col("shared") > COPIED_SHARE * F.col("total")).select("doc_id"))
     parts = shared.select("doc_id", "line", "leaf", "tokens", F.explode("parts").alias("part"))
     own = parts.join(broadcast_if_small(copies), "doc_id", "left_anti")
