@@ -2,35 +2,29 @@
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.storagelevel import StorageLevel
 
 from lakewatch.functions.files import source_file_name
-from lakewatch.operators.reports import FILE_DATE_PATTERN
 from lakewatch.schemas import ADDRESS_COLUMNS, LOG_SCHEMA, SOURCE_FILE
-from lakewatch.session import path_exists
+from lakewatch.session import path_exists, remove_own_folder
 from lakewatch.sources.csv import TIMESTAMP_FORMAT
 
 #: Files the log stream takes: ``Network_logs*.csv``.
 LOG_FILE_GLOB = "Network_logs*.csv"
 #: Files per micro-batch: a large backlog is taken in bounded batches.
 DEFAULT_FILES_PER_TRIGGER = 500
-#: How long a record stays in the watermarked deduplication state of
-#: :func:`cleaned_log_stream`.  Rows arrive up to four days after their event
-#: time and re-deliveries a day after the first delivery.
-DEFAULT_LATENESS = "5 days"
-#: Days of event dates the record index of :func:`new_records` keeps: rows
-#: arrive up to four days after their event time, and a re-delivery comes a
-#: day after the first delivery.
-DEFAULT_RETENTION_DAYS = 5
-#: Days before a batch's earliest event date that a lookup also reads, for
-#: records without an event time (filed under their file's date).
-UNDATED_LOOKBACK_DAYS = 2
+#: Spark's file source leaves out files this much older than the newest one it
+#: has seen.  No log file is too old to load, so the limit is a century; Spark
+#: then remembers the name of every loaded file.
+MAX_FILE_AGE = "36500d"
+#: Files that the records of one event date are spread over in the index.
+INDEX_FILES_PER_DATE = 8
 
 
 def log_file_stream(spark: SparkSession, landing_dir: str, schema: T.StructType = LOG_SCHEMA,
@@ -40,11 +34,12 @@ def log_file_stream(spark: SparkSession, landing_dir: str, schema: T.StructType
 
     Headers are checked against the declared schema; ``source_file`` is set
     to the name of the file the row came from.  A file rewritten in place
-    under a name already taken is not read again.
+    under a name already taken is not read again, and a new file is read
+    however old its modification time is.
     """
     reader = (spark.readStream.schema(schema).option("header", True)
               .option("enforceSchema", False).option("pathGlobFilter", glob)
-              .option("nullValue", null_value)
+              .option("nullValue", null_value).option("maxFileAge", MAX_FILE_AGE)
               .option("timestampFormat", TIMESTAMP_FORMAT)
               .option("timestampNTZFormat", TIMESTAMP_FORMAT))
     if max_files_per_trigger:
@@ -95,122 +90,68 @@ def record_digest(columns: Sequence[str]) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
-def cleaned_log_stream(rows: DataFrame, keys: Sequence[str] = ADDRESS_COLUMNS,
-                       lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Distinct records with both addresses, deduplicated in the state store.
-
-    The low-latency alternative to :func:`new_records` for continuous
-    triggers: no index is read per batch, but all copies of one record meet
-    in one task, so a record repeated very many times concentrates work
-    there.  Records compare over every column but ``source_file``.  Doubles are
-    normalised first (-0.0 to 0.0, one NaN) so equal records are equal
-    byte for byte.  The state keeps a 32-byte digest of each record (not the
-    record, whose user agent alone can run to kilobytes) until the
-    watermark passes its event time (or, without one, its file's date) by
-    ``lateness``, so it holds about ``lateness`` of digests.
-    """
-    records = [f for f in rows.schema.fields if f.name != SOURCE_FILE]
-    names = [f.name for f in records]
-    present = F.lit(True)
-    for k in keys:
-        present = present & F.col(k).isNotNull()
-    file_date = F.try_to_timestamp(F.regexp_extract(SOURCE_FILE, FILE_DATE_PATTERN, 1),
-                                   F.lit("yyyy-MM-dd"))
-    event_time = F.coalesce(F.col("timestamp").cast("timestamp"), file_date)
-    shaped = rows.where(present).select(
-        *[_normalized(F.col(f.name), f.dataType).alias(f.name) for f in records],
-        event_time.alias("_event_time"))
-    keyed = shaped.withColumn("_digest", record_digest(names))
-    deduped = (keyed.withWatermark("_event_time", lateness)
-               .dropDuplicatesWithinWatermark(["_digest"]))
-    return deduped.drop("_event_time", "_digest")
-
-
 def keyed_records(rows: DataFrame, keys: Sequence[str] = ADDRESS_COLUMNS) -> DataFrame:
     """Records with both addresses, normalised, with digest and event date.
 
     Doubles are normalised (-0.0 to 0.0, one NaN) so equal records have
-    equal digests.  The event date is the date of the event time, or of the
-    file's name for records without one.
+    equal digests.  The event date is that of the event time and NULL without
+    one; copies of a record share it, whatever file brings them.
     """
     records = [f for f in rows.schema.fields if f.name != SOURCE_FILE]
     present = F.lit(True)
     for k in keys:
         present = present & F.col(k).isNotNull()
-    file_date = F.try_to_date(F.regexp_extract(SOURCE_FILE, FILE_DATE_PATTERN, 1), "yyyy-MM-dd")
     shaped = rows.where(present).select(
         *[_normalized(F.col(f.name), f.dataType).alias(f.name) for f in records],
-        F.coalesce(F.to_date("timestamp"), file_date).alias("event_date"))
+        F.to_date("timestamp").alias("event_date"))
     return shaped.withColumn("record_digest", record_digest([f.name for f in records]))
 
 
-def new_records(batch: DataFrame, batch_id: int, index_path: str,
-                retention_days: int = DEFAULT_RETENTION_DAYS) -> DataFrame:
+@contextmanager
+def new_records(batch: DataFrame, batch_id: int, index_path: str) -> Iterator[DataFrame]:
     """The records of one micro-batch that no earlier batch delivered.
 
     The batch is deduplicated by record digest with an ordinary aggregation,
     so copies of a record collapse inside each task before any shuffle,
     however many there are.  The remaining digests are anti-joined with the
-    record index of earlier batches, reading only the event-date partitions
-    the batch can repeat, and this batch's digests are added to the index
-    under ``batch_id``.  Reads skip ``batch_id`` and later, writes replace
-    only this batch's partitions, and old partitions are removed before the
-    lookup, so recomputing or replaying a batch gives the same records.
-    Index partitions more than ``retention_days`` before the batch's latest
-    event date (and outside its lookup window) are removed.  The result is
-    persisted for speed only; unpersist it when done.
+    record index of earlier batches.  Copies of a record share their event
+    date, so only the dates of the batch are read, however late a copy comes;
+    records without an event time have a part of their own.  Nothing is ever
+    removed from the index: it takes about 32 bytes a record.
+
+    The new records are written once to a folder beside the index; the index
+    and the caller's output both come from there, and the folder is removed at
+    the end.  A batch reads only batches before it and replaces only its own
+    partitions, so replaying it gives the same records.
     """
     spark = batch.sparkSession
+    staged = f"{index_path.rstrip('/')}-staged/{uuid.uuid4().hex}"
     fresh = keyed_records(batch).dropDuplicates(["record_digest"])
-    fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
-    bounds = fresh.agg(F.min("event_date").alias("lo"), F.max("event_date").alias("hi"),
-                       F.count_if(F.col("event_date").isNull()).alias("undated")).first()
-    start = None if bounds["lo"] is None else bounds["lo"] - dt.timedelta(days=UNDATED_LOOKBACK_DAYS)
-    exists = path_exists(spark, index_path)
-    if exists and bounds["hi"] is not None:
-        # Purge before the lookup and never inside its window: the index a
-        # batch reads stays the same however often the batch is recomputed.
-        _purge_index(spark, index_path,
-                     min(bounds["hi"] - dt.timedelta(days=retention_days), start))
-    fresh_new = fresh
-    if exists and (start is not None or bounds["undated"]):
-        window = F.col("event_date").isNull()
-        if start is not None:
-            window = window | F.col("event_date").between(F.lit(start), F.lit(bounds["hi"]))
-        # The listing of the index changes between batches (writes, purges).
+    if path_exists(spark, index_path):
+        dates = [row[0] for row in batch.select(F.to_date("timestamp")).distinct().collect()]
+        known = F.col("event_date").isin([day for day in dates if day is not None])
+        if None in dates:
+            known = known | F.col("event_date").isNull()
+        # The listing of the index changes between batches.
         spark.catalog.refreshByPath(index_path)
         seen = (spark.read.schema(INDEX_SCHEMA).parquet(index_path)
-                .where((F.col("batch_id") < batch_id) & window).select("record_digest"))
-        fresh_new = fresh.join(seen, "record_digest", "left_anti")
-    result = fresh_new.persist(StorageLevel.MEMORY_AND_DISK)
-    (result.select("record_digest", "event_date", F.lit(batch_id).alias("batch_id"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("event_date", "batch_id").parquet(index_path))
-    fresh.unpersist()
-    return result
+                .where((F.col("batch_id") < batch_id) & known).select("record_digest"))
+        fresh = fresh.join(seen, "record_digest", "left_anti")
+    try:
+        fresh.write.parquet(staged)
+        records = spark.read.schema(fresh.schema).parquet(staged)
+        (records.select("record_digest", "event_date", F.lit(batch_id).alias("batch_id"))
+         .repartition("event_date", F.pmod(F.xxhash64("record_digest"), F.lit(INDEX_FILES_PER_DATE)))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("event_date", "batch_id").parquet(index_path))
+        yield records
+    finally:
+        remove_own_folder(spark, staged)
 
 
 INDEX_SCHEMA = "record_digest binary, event_date date, batch_id bigint"
 
 
-def _purge_index(spark: SparkSession, index_path: str, before: dt.date) -> None:
-    """Remove the index's own event-date partitions older than ``before``."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(index_path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if not name.startswith("event_date="):
-            continue
-        try:
-            day = dt.date.fromisoformat(name[len("event_date="):])
-        except ValueError:
-            continue
-        if day < before:
-            fs.delete(status.getPath(), True)
-    spark.catalog.refreshByPath(index_path)
-
-
 def _write_batch_partition(df: DataFrame, batch_id: int, path: str) -> None:
     (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
@@ -228,7 +169,7 @@ def _record_schema(rows: DataFrame) -> str:
 
 
 def stream_clean_logs(spark: SparkSession, landing_dir: str, table_path: str, checkpoint: str,
-                      retention_days: int = DEFAULT_RETENTION_DAYS, null_value: str = "",
+                      null_value: str = "",
                       max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Clean arriving log files into an append-only Parquet table.
 
@@ -243,9 +184,8 @@ def stream_clean_logs(spark: SparkSession, landing_dir: str, table_path: str, ch
     index = f"{checkpoint.rstrip('/')}-records"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_records(batch, batch_id, index, retention_days)
-        _write_batch_partition(fresh.select(*columns), batch_id, table_path)
-        fresh.unpersist()
+        with new_records(batch, batch_id, index) as fresh:
+            _write_batch_partition(fresh.select(*columns), batch_id, table_path)
 
     _run(rows.writeStream.foreachBatch(write_batch), checkpoint)
     return _read_batches(spark, table_path, _record_schema(rows))
@@ -256,7 +196,7 @@ ALERT_COLUMNS = ("log_id", "timestamp", "source_ip", "destination_ip", "probabil
 
 def stream_alerts(spark: SparkSession, landing_dir: str, table_path: str, checkpoint: str,
                   scorer: Callable[[DataFrame], DataFrame], threshold: float = 0.5,
-                  retention_days: int = DEFAULT_RETENTION_DAYS, null_value: str = "",
+                      null_value: str = "",
                   max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Append an alert for each new cleaned record scored above ``threshold``.
 
@@ -271,11 +211,10 @@ def stream_alerts(spark: SparkSession, landing_dir: str, table_path: str, checkp
     index = f"{checkpoint.rstrip('/')}-records"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_records(batch, batch_id, index, retention_days)
-        scored = scorer(fresh.select(*columns))
-        alerts = scored.where(F.col("probability") > threshold).select(*ALERT_COLUMNS)
-        _write_batch_partition(alerts, batch_id, table_path)
-        fresh.unpersist()
+        with new_records(batch, batch_id, index) as fresh:
+            scored = scorer(fresh.select(*columns))
+            alerts = scored.where(F.col("probability") > threshold).select(*ALERT_COLUMNS)
+            _write_batch_partition(alerts, batch_id, table_path)
 
     _run(rows.writeStream.foreachBatch(write_batch), checkpoint)
     return _read_batches(spark, table_path, "log_id bigint, timestamp timestamp_ntz, "
@@ -297,7 +236,7 @@ def model_scorer(model_path: str) -> Callable[[DataFrame], DataFrame]:
 
 
 def stream_hourly_protocol_counts(spark: SparkSession, landing_dir: str, table_path: str,
-                                  checkpoint: str, retention_days: int = DEFAULT_RETENTION_DAYS,
+                                  checkpoint: str,
                                   null_value: str = "",
                                   max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER
                                   ) -> DataFrame:
@@ -308,20 +247,19 @@ def stream_hourly_protocol_counts(spark: SparkSession, landing_dir: str, table_p
     partition of ``table_path``; replaying a batch after a failure replaces
     its own partition, so no count is doubled, and late rows count in their
     own hour whenever they arrive.  :func:`hourly_protocol_counts` sums the
-    partials.  The record index keeps ``retention_days`` of event dates.
+    partials.
     """
     rows = log_file_stream(spark, landing_dir, null_value=null_value,
                            max_files_per_trigger=max_files_per_trigger)
     index = f"{checkpoint.rstrip('/')}-records"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_records(batch, batch_id, index, retention_days)
-        partial = (fresh.where(F.col("timestamp").isNotNull())
-                   .groupBy(F.date_trunc("hour", "timestamp").alias("hour_start"), "protocol")
-                   .agg(F.count(F.lit(1)).alias("connections"),
-                        F.sum("bytes_sent").alias("bytes_sent")))
-        _write_batch_partition(partial, batch_id, table_path)
-        fresh.unpersist()
+        with new_records(batch, batch_id, index) as fresh:
+            partial = (fresh.where(F.col("timestamp").isNotNull())
+                       .groupBy(F.date_trunc("hour", "timestamp").alias("hour_start"), "protocol")
+                       .agg(F.count(F.lit(1)).alias("connections"),
+                            F.sum("bytes_sent").alias("bytes_sent")))
+            _write_batch_partition(partial, batch_id, table_path)
 
     _run(rows.writeStream.foreachBatch(write_batch), checkpoint)
     return hourly_protocol_counts(spark, table_path)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from lakewatch.operators.traffic import REPORT_COLUMNS, latest_reports
 from lakewatch.schemas import TRAFFIC_SCHEMA
 from lakewatch.sources.csv import TIMESTAMP_FORMAT
+from lakewatch.streaming.logs import MAX_FILE_AGE
 
 REPORT_FILE_GLOB = "*.csv"
 
@@ -28,7 +29,7 @@ def report_file_stream(spark: SparkSession, landing_dir: str, null_value: str =
     """New sensor report files as a stream of rows with the declared schema."""
     return (spark.readStream.schema(TRAFFIC_SCHEMA).option("header", True)
             .option("enforceSchema", False).option("pathGlobFilter", glob)
-            .option("nullValue", null_value)
+            .option("nullValue", null_value).option("maxFileAge", MAX_FILE_AGE)
             .option("timestampNTZFormat", TIMESTAMP_FORMAT)
             .csv(landing_dir))
 

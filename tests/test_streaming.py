@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 import shutil
+import time
+
+import pytest
 
 from lakewatch.schemas import LOG_SCHEMA
 from lakewatch.streaming import logs as streams
@@ -128,15 +131,39 @@ def test_new_records_survive_hot_copies_and_recomputation(spark, scratch_dir):
     hot = [rec(1, day1)] * 300                       # one record is a third of the batch
     first = batch(hot + [rec(i, day1) for i in range(2, 602)])
     index = f"{scratch_dir}/index"
-    got = streams.new_records(first, 0, index)
-    assert got.count() == 601 and got.where(F.col("log_id") == 1).count() == 1
-    got.unpersist()
+    with streams.new_records(first, 0, index) as got:
+        assert got.count() == 601 and got.where(F.col("log_id") == 1).count() == 1
     second = batch([rec(1, day2), rec(2, day2), rec(999, day2)])
-    fresh = streams.new_records(second, 1, index)
-    ids = sorted(r["log_id"] for r in fresh.collect())
-    fresh.unpersist()
-    assert ids == [999]
-    assert sorted(r["log_id"] for r in fresh.collect()) == [999]   # recomputed, same answer
+    for _ in range(2):                               # a replayed batch gives the same answer
+        with streams.new_records(second, 1, index) as fresh:
+            assert sorted(r["log_id"] for r in fresh.collect()) == [999]
+
+
+@pytest.mark.parametrize("deliveries", [
+    [(4, {"A": "2026-01-01", "B": "2026-01-04"}), (8, {"C": "2026-01-08"}), (9, {"A": "2026-01-01"})],
+    [(1, {"A": None}), (5, {"A": None, "B": "2026-01-05"})],
+    [(3, {"A": "2026-01-01", "B": "2026-01-03"}), (4, {"C": "2026-01-04", "D": "2030-01-01"}), (5, {"A": "2026-01-01"})],
+    [(1, {"A": "2026-01-01"}), (8, {"B": "2026-01-08"})],
+], ids=["late copy", "no event time", "one wrong clock", "quiet week"])
+def test_a_record_is_written_once_however_late_it_returns(spark, scratch_dir, deliveries):
+    landing, table, ckpt = (os.path.join(scratch_dir, n) for n in ("landing", "clean", "ckpt"))
+    for day, records in deliveries:
+        name = f"Network_logs_c1_2026-01-{day:02d}.csv"
+        _write(landing, name, [_line(ord(k), name, f"{date} 10:00:00" if date else "\\N") for k, date in records.items()])
+        out = streams.stream_clean_logs(spark, landing, table, ckpt, null_value="\\N")
+    expected = sorted({ord(k) for _, records in deliveries for k in records})
+    assert sorted(r["log_id"] for r in out.collect()) == expected
+
+
+def test_a_new_file_with_an_old_modification_time_is_loaded(spark, scratch_dir):
+    landing, table, ckpt = (os.path.join(scratch_dir, n) for n in ("landing", "raw", "ckpt"))
+    for i, age in enumerate((0, 10)):
+        name = f"Network_logs_c{i}_2026-01-01.csv"
+        _write(landing, name, [_line(i, name, "2026-01-01 10:00:00")])
+        then = time.time() - age * 86_400
+        os.utime(os.path.join(landing, name), (then, then))
+        out = streams.ingest_new_log_files(spark, landing, table, ckpt, null_value="\\N")
+    assert sorted(r["log_id"] for r in out.collect()) == [0, 1]
 
 
 def test_compaction_keeps_the_merged_views(spark, scratch_dir):
