@@ -15,22 +15,24 @@ Two entry points:
 
 * :func:`route_listing` plans a landing run from a file listing (a table of
   path, name, size and modification time).
-* :func:`land_files` performs one: it reads the eligible files with Spark
-  and writes their lines to ``<lake>/zone=<zone>/file_name=<name>/``,
-  replacing the partitions of files landed again under the same name
-  (dynamic partition overwrite), so the copy runs on the executors in
-  parallel.
+* :func:`land_files` performs one: each eligible file is copied byte for byte
+  by a task to ``<lake>/<zone>/<file name>``, so the copies run on the executors
+  in parallel.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from urllib.parse import unquote
+import re
+import uuid
+from collections.abc import Iterator, Sequence
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewatch.functions.files import source_file_name
+from lakewatch.session import checkpoint_root
 
 #: Routing rules: (zone, substrings of the file name), tried in order.
 ZONE_RULES: tuple[tuple[str, tuple[str, ...]], ...] = (
@@ -102,68 +104,78 @@ def ingest_manifest(listing: DataFrame, logs: DataFrame,
         .cast("bigint").alias("log_rows"))
 
 
-def _qualified(spark: SparkSession, path: str) -> str:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return str(fs.makeQualified(hpath).toString()).rstrip("/")
+#: Bytes that a landing task holds at a time.
+COPY_CHUNK = 8 << 20
 
 
-def _top_level_names(spark: SparkSession, folder: str, paths: list[str]) -> list[str]:
-    """Decoded names of the ``*.csv`` paths that sit directly in ``folder``."""
-    jvm = spark.sparkContext._jvm
-    top = jvm.org.apache.hadoop.fs.Path(folder)
-    top = top.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(top)
-    names = set()
-    for path in paths:
-        jpath = jvm.org.apache.hadoop.fs.Path(path)
-        if jpath.getParent().equals(top) and path.endswith(".csv"):
-            names.add(unquote(path.rsplit("/", 1)[-1]))
-    return sorted(names)
+def _file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path or URI, and the path on it."""
+    if path.startswith("file:"):
+        path = re.sub("^file:/+", "/", path)
+    if "://" not in path:
+        return fs.LocalFileSystem(), path
+    scheme, rest = path.split("://", 1)
+    return fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}://{quote(rest, safe='/:@')}")
+
+
+def _copy(source: str, target: str) -> int:
+    """Copy one file byte for byte; the target appears only when it is whole."""
+    source_fs, source_path = _file_system(source)
+    target_fs, target_path = _file_system(target)
+    folder, name = target_path.rsplit("/", 1)
+    target_fs.create_dir(folder, recursive=True)
+    partial = f"{folder}/_{name}.{uuid.uuid4().hex}.copying"
+    size = 0
+    with source_fs.open_input_stream(source_path, compression=None) as read, \
+            target_fs.open_output_stream(partial, compression=None) as write:
+        while chunk := read.read(COPY_CHUNK):
+            write.write(chunk)
+            size += len(chunk)
+    target_fs.move(partial, target_path)
+    return size
+
+
+def _copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sizes = [_copy(a, b) for a, b in zip(batch.column("source").to_pylist(),
+                                             batch.column("target").to_pylist(), strict=True)]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("file_name"), batch.column("zone"), batch.column("target_path"), pa.array(sizes, pa.int64())],
+            names=["file_name", "zone", "target_path", "size_bytes"])
 
 
 def land_files(spark: SparkSession, landing_dir: str, lake_dir: str) -> DataFrame:
-    """Copy every eligible landing file into its zone of the lake.
+    """Copy every eligible landing file unchanged into its zone of the lake.
 
-    The files are read as text lines by Spark (one distributed scan), routed
-    by name and written once, partitioned by zone and file name, to
-    ``<lake>/zone=<zone>/file_name=<name>/``.  Dynamic partition overwrite
-    makes a file landed again under the same name replace its earlier copy
-    while every other landed file stays.  Files in sub-folders are skipped.
+    The folder is listed once and every file goes to a task, which copies it in
+    chunks to ``<lake>/<zone>/<file name>``.  A file of the same name is replaced
+    once the new copy is complete; a repeated task copies again.  Files in
+    sub-folders are skipped.  Both folders must be reachable from the executors.
 
     Returns the manifest of this run's files (file_name, zone, target_path,
-    lines, size_bytes), read back from their partitions of the lake only.
-    An empty landing folder lands nothing and gives an empty manifest.
+    size_bytes).  An empty landing folder lands nothing and gives an empty
+    manifest.
     """
-    top_level_depth = _qualified(spark, landing_dir).count("/") + 2
-    scan = spark.read.option("pathGlobFilter", "*.csv").text(landing_dir)
-    # This run's files come from the scan's file listing; no data is read.
-    names = _top_level_names(spark, landing_dir, scan.inputFiles())
-    lines = scan.select("value", source_file_name().alias("file_name"),
-                        F.col("_metadata.file_path").alias("file_path"))
-    top_level = F.size(F.split(F.col("file_path"), "/")) == top_level_depth
-    routed = (lines.where(top_level & F.col("file_name").endswith(".csv"))
-              .select("value", zone_of("file_name").alias("zone"), "file_name"))
-    lake = lake_dir.rstrip("/")
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        routed.write.mode("overwrite").partitionBy("zone", "file_name").text(lake)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    empty = spark.createDataFrame([], "file_name string, zone string, target_path string, "
-                                      "lines bigint, size_bytes bigint")
-    if not names:
-        return empty
-    landed = spark.read.text(lake)
-    if "zone" not in landed.columns:
-        return empty
-    # Partition pruning: only the folders of this run's files are read back.
-    landed = (landed.where(F.col("file_name").isin(names))
-              .select("zone", "file_name", F.octet_length("value").alias("chars")))
-    return (landed.groupBy("file_name", "zone")
-            .agg(F.count(F.lit(1)).alias("lines"),
-                 (F.sum("chars") + F.count(F.lit(1))).alias("size_bytes"))
-            .select("file_name", "zone",
-                    F.concat(F.col("zone"), F.lit("/"), F.col("file_name")).alias("target_path"),
-                    "lines", F.col("size_bytes").cast("bigint")))
+    checkpoint_root(spark)
+    # Spark's readers leave out empty files, so the folder is listed directly.
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(landing_dir)
+    entries = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    listed = spark.createDataFrame([(str(e.getPath().toString()),) for e in entries if e.isFile()], "source string")
+    name = F.substring_index("source", "/", -1)
+    zone = zone_of(name)
+    lake = _qualified(spark, lake_dir)
+    plan = (listed.where(name.endswith(".csv"))
+            .select("source", name.alias("file_name"), zone.alias("zone"),
+                    F.concat(zone, F.lit("/"), name).alias("target_path"))
+            .withColumn("target", F.concat(F.lit(f"{lake}/"), "target_path")))
+    # The manifest is written down, so reading it again copies nothing again.
+    return (plan.repartition("file_name")
+            .mapInArrow(_copies, "file_name string, zone string, target_path string, size_bytes bigint")
+            .checkpoint(eager=True))
+
+
+def _qualified(spark: SparkSession, path: str) -> str:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    file_system = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return str(file_system.makeQualified(hpath).toString()).rstrip("/")

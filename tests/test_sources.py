@@ -36,16 +36,18 @@ def test_landing_routes_by_name(spark, scratch_dir):
                      "dbip-country-x.csv": "reference-data",
                      "client_hostname.csv": "reference-data", "other.csv": "raw",
                      "network_logs.csv": "raw", "client_hostname_Network_logs.csv": "logs"}
-    # Landing a changed file again replaces its earlier copy only.
-    land2 = os.path.join(scratch_dir, "landing2")
-    _write(land2, "other.csv", "a,b\n1,2\n5,6\n")
-    _write(land2, "a b+c é.csv", "a,b\n7,8\n")
-    again = {r["file_name"]: r["lines"] for r in
-             landing.land_files(spark, land2, os.path.join(scratch_dir, "lake")).collect()}
-    assert again == {"other.csv": 3, "a b+c é.csv": 2}
-    lake_files = spark.read.text(os.path.join(scratch_dir, "lake"))
-    per_file = {r["file_name"]: r["count"] for r in lake_files.groupBy("file_name").count().collect()}
-    assert per_file["other.csv"] == 3 and per_file["Network_logs.csv"] == 2 and len(per_file) == 8
+    # Landing again replaces files of the same name only, also by an empty one.
+    land2, lake_dir = os.path.join(scratch_dir, "landing2"), os.path.join(scratch_dir, "lake")
+    large = "a,b\r\n" + "1,2\n" * 3_000_000 + "no line end"
+    _write(land2, "other.csv", large)
+    _write(land2, "network_logs.csv", "")
+    _write(land2, "a b+c é%20.csv", "a,b\n7,8\n")
+    again = {r["file_name"]: r["size_bytes"] for r in landing.land_files(spark, land2, lake_dir).collect()}
+    assert again == {"other.csv": len(large), "network_logs.csv": 0, "a b+c é%20.csv": 8}
+    for name in again:
+        with open(os.path.join(land2, name), "rb") as a, open(os.path.join(lake_dir, "raw", name), "rb") as b:
+            assert a.read() == b.read()
+    assert sorted(n for _, _, names in os.walk(lake_dir) for n in names) == sorted({*zones, *again})
 
 
 def test_empty_landing_folder(spark, scratch_dir):
