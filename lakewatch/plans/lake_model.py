@@ -19,8 +19,8 @@ from lakewatch.operators import metrics as met
 from lakewatch.operators import model as mdl
 from lakewatch.plans.lake_cleaning import cleaned_logs
 from lakewatch.plans.lake_sql import CLEANED_LOGS_CTE
-from lakewatch.schemas import FEATURE_COLUMNS, POSITIVE_LABEL
-from lakewatch.session import materialize, work_dir
+from lakewatch.schemas import FEATURE_COLUMNS
+from lakewatch.session import materialize, remove_own_folder, work_dir
 
 #: DuckDB form of the training-row test.
 _IS_TRAIN_SQL = "substr(md5('42:' || CAST(log_id AS VARCHAR)), 1, 8) < 'cccccccd'"
@@ -121,29 +121,26 @@ class TrainingRun:
     metrics: DataFrame
 
 
-def labelled_split(cleaned: DataFrame, positive: str = POSITIVE_LABEL) -> tuple[DataFrame, DataFrame]:
-    """Labelled rows with a 0/1 target, split into training and test parts."""
-    labelled = (cleaned.where(F.col("label").isNotNull())
-                .withColumn(feat.TARGET, feat.binary_target("label", positive)))
-    return feat.train_test_split(labelled)
-
-
 def run_training(spark: SparkSession, cleaned: DataFrame, model_path: str,
                  predictions_path: str, verbose: bool = True) -> TrainingRun:
     """Train, save the model, write the classified test rows, evaluate.
 
-    The test split is scored once and written (all input and model columns,
-    vectors included); the metrics are read from that Parquet table.
+    The whole test split is scored once and written (all input and model
+    columns, vectors included), unlabelled rows with a NULL target; the metrics
+    are read from the labelled rows of that Parquet table.
     """
-    labelled = materialize(spark, cleaned.where(F.col("label").isNotNull())
-                           .withColumn(feat.TARGET, feat.binary_target("label")), "labelled_logs")
-    train, test = feat.train_test_split(labelled)
+    targeted = cleaned.withColumn(feat.TARGET, feat.binary_target("label"))
+    train, test = feat.train_test_split(targeted)
+    scratch = work_dir(spark, "training_logs")
+    train.where(F.col("label").isNotNull()).select(*FEATURE_COLUMNS, feat.TARGET).write.parquet(scratch)
+    train = spark.read.parquet(scratch)
     model = mdl.train_pipeline(train)
     mdl.save_model(model, model_path)
     mdl.score(model, test).write.mode("overwrite").parquet(predictions_path)
     classified = spark.read.parquet(predictions_path)
     n_train = train.where(feat.valid_features()).count()
-    scores = classified.select(mdl.attack_margin().alias("margin"), feat.TARGET, "prediction")
+    remove_own_folder(spark, scratch)
+    scores = classified.where(F.col(feat.TARGET).isNotNull()).select(mdl.attack_margin().alias("margin"), feat.TARGET, "prediction")
     auc = met.roc_auc(scores, "margin", feat.TARGET)
     counts = met.class_counts(scores, feat.TARGET, "prediction")
     metrics = (met.weighted_metrics(counts, keep=("N",))

@@ -76,7 +76,10 @@ def test_saved_model_reproduces_training_predictions(spark, scratch_dir):
                           verbose=False)
     classified = spark.read.parquet(run.predictions_path).select(
         "log_id", mdl.positive_probability().alias("p_saved"), "prediction")
-    _, test = lm.labelled_split(cleaned)
+    _, test = feat.train_test_split(cleaned)
+    written = sorted(r["log_id"] for r in classified.select("log_id").collect())
+    assert written == sorted(r["log_id"] for r in test.where(feat.valid_features()).select("log_id").collect())
+    assert test.where(F.col("label").isNull()).count() > 0
     rescored = mdl.flat_scores(mdl.score(mdl.load_model(run.model_path), test.drop("label")),
                                ["log_id"])
     joined = classified.join(rescored.withColumnRenamed("prediction", "p2"), "log_id")
@@ -88,6 +91,7 @@ def test_scoring_works_after_the_session_used_observations(spark, scratch_dir):
     from lakewatch.sources.sinks import parquet_sink_verified
     parquet_sink_verified(spark, spark.range(3), f"{scratch_dir}/observed")
     cleaned = cleaned_logs(spark, lake("sf0.001"))
-    train, test = lm.labelled_split(cleaned)
+    labelled = cleaned.where(F.col("label").isNotNull()).withColumn(feat.TARGET, feat.binary_target("label"))
+    train, test = feat.train_test_split(labelled)
     model = mdl.train_pipeline(train)
     assert mdl.score(model, test).count() > 0
