@@ -86,7 +86,7 @@ def token_ids(text: Column, path: str) -> Column:
         codec = encoding(path)
         ids = [encode_text(codec, value.as_py() or "") for value in texts]
         ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-        flat = np.concatenate([*ids, np.empty(0, np.uint32)]).astype(np.int32)
+        flat = np.concatenate([*ids, np.empty(0, np.uint32)]).view(np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
 
     return encode(text)
