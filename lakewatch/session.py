@@ -8,6 +8,7 @@ temporary folder.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,8 +44,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
     Read from ``spark.checkpoint.dir`` (or the SparkContext's checkpoint
-    directory).  When neither is set the catalog's warehouse folder is used,
-    which is shared storage by definition of the catalog.
+    directory).  When neither is set, a local session uses the catalog's
+    warehouse folder; on a cluster that folder may lie on one machine, so a
+    ``ValueError`` asks for the setting.
     """
     try:
         context = spark.sparkContext
@@ -54,6 +56,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root and context is not None:
         root = context.getCheckpointDir()
     if not root:
+        if not re.match(r"local(\[|$)", spark.conf.get("spark.master", "")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     if context is not None and context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
