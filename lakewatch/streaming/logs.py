@@ -13,7 +13,8 @@ from pyspark.sql import types as T
 from lakewatch.functions.files import source_file_name
 from lakewatch.schemas import ADDRESS_COLUMNS, LOG_SCHEMA, SOURCE_FILE
 from lakewatch.session import path_exists, remove_own_folder
-from lakewatch.sources.csv import TIMESTAMP_FORMAT
+from lakewatch.sources.csv import CORRUPT, TIMESTAMP_FORMAT
+from lakewatch.streaming.stored import merge_days, on_days, stored_rows
 
 #: Files the log stream takes: ``Network_logs*.csv``.
 LOG_FILE_GLOB = "Network_logs*.csv"
@@ -35,9 +36,12 @@ def log_file_stream(spark: SparkSession, landing_dir: str, schema: T.StructType
     Headers are checked against the declared schema; ``source_file`` is set
     to the name of the file the row came from.  A file rewritten in place
     under a name already taken is not read again, and a new file is read
-    however old its modification time is.
+    however old its modification time is.  A row with a field that does not
+    parse carries its text in the column ``CORRUPT``.
     """
-    reader = (spark.readStream.schema(schema).option("header", True)
+    columns = T.StructType([*schema.fields, T.StructField(CORRUPT, T.StringType())])
+    reader = (spark.readStream.schema(columns).option("header", True)
+              .option("columnNameOfCorruptRecord", CORRUPT)
               .option("enforceSchema", False).option("pathGlobFilter", glob)
               .option("nullValue", null_value).option("maxFileAge", MAX_FILE_AGE)
               .option("timestampFormat", TIMESTAMP_FORMAT)
@@ -62,12 +66,22 @@ def ingest_new_log_files(spark: SparkSession, landing_dir: str, table_path: str,
     """Append the rows of log files not seen before to a Parquet table.
 
     Repeated rows inside a file stay; loading does not deduplicate.  Returns
-    the table as committed so far.
+    the table as committed so far.  Rows with a field that does not parse are
+    left out there; :func:`rejected_log_rows` lists them.
     """
     rows = log_file_stream(spark, landing_dir, null_value=null_value)
     _run(rows.writeStream.format("parquet").option("path", table_path).outputMode("append"),
          checkpoint)
-    return spark.read.schema(LOG_SCHEMA).parquet(table_path)
+    return _ingested(spark, table_path).where(F.col(CORRUPT).isNull()).drop(CORRUPT)
+
+
+def _ingested(spark: SparkSession, table_path: str) -> DataFrame:
+    return spark.read.schema(T.StructType([*LOG_SCHEMA.fields, T.StructField(CORRUPT, T.StringType())])).parquet(table_path)
+
+
+def rejected_log_rows(spark: SparkSession, table_path: str) -> DataFrame:
+    """``(source_file, record)`` of ingested rows with a field that does not parse."""
+    return _ingested(spark, table_path).where(F.col(CORRUPT).isNotNull()).select(SOURCE_FILE, F.col(CORRUPT).alias("record"))
 
 
 def _normalized(column: Column, data_type: T.DataType) -> Column:
@@ -97,7 +111,7 @@ def keyed_records(rows: DataFrame, keys: Sequence[str] = ADDRESS_COLUMNS) -> Dat
     equal digests.  The event date is that of the event time and NULL without
     one; copies of a record share it, whatever file brings them.
     """
-    records = [f for f in rows.schema.fields if f.name != SOURCE_FILE]
+    records = [f for f in rows.schema.fields if f.name not in (SOURCE_FILE, CORRUPT)]
     present = F.lit(True)
     for k in keys:
         present = present & F.col(k).isNotNull()
@@ -119,27 +133,31 @@ def new_records(batch: DataFrame, batch_id: int, index_path: str) -> Iterator[Da
     records without an event time have a part of their own.  Nothing is ever
     removed from the index: it takes about 32 bytes a record.
 
-    The new records are written once to a folder beside the index; the index
-    and the caller's output both come from there, and the folder is removed at
-    the end.  A batch reads only batches before it and replaces only its own
+    The batch's files are parsed once, into a folder beside the index.  Rows with
+    a field that does not parse go to the table ``<index>-rejects``.  The new
+    records are written once as well; the index and the caller's output both come
+    from there, and the folder is removed at the end.  A batch reads only batches before it and replaces only its own
     partitions, so replaying it gives the same records.
     """
     spark = batch.sparkSession
     staged = f"{index_path.rstrip('/')}-staged/{uuid.uuid4().hex}"
-    fresh = keyed_records(batch).dropDuplicates(["record_digest"])
-    if path_exists(spark, index_path):
-        dates = [row[0] for row in batch.select(F.to_date("timestamp")).distinct().collect()]
-        known = F.col("event_date").isin([day for day in dates if day is not None])
-        if None in dates:
-            known = known | F.col("event_date").isNull()
-        # The listing of the index changes between batches.
-        spark.catalog.refreshByPath(index_path)
-        seen = (spark.read.schema(INDEX_SCHEMA).parquet(index_path)
-                .where((F.col("batch_id") < batch_id) & known).select("record_digest"))
-        fresh = fresh.join(seen, "record_digest", "left_anti")
     try:
-        fresh.write.parquet(staged)
-        records = spark.read.schema(fresh.schema).parquet(staged)
+        batch.write.parquet(f"{staged}/landed")
+        landed = spark.read.schema(batch.schema).parquet(f"{staged}/landed")
+        if CORRUPT in batch.columns:
+            rejects = landed.where(F.col(CORRUPT).isNotNull()).select(SOURCE_FILE, F.col(CORRUPT).alias("record"))
+            _write_batch_partition(rejects, batch_id, f"{index_path.rstrip('/')}-rejects")
+            landed = landed.where(F.col(CORRUPT).isNull())
+        fresh = keyed_records(landed).dropDuplicates(["record_digest"])
+        if path_exists(spark, index_path):
+            dates = {row[0] for row in landed.select(F.to_date("timestamp")).distinct().collect()}
+            # The listing of the index changes between batches.
+            spark.catalog.refreshByPath(index_path)
+            seen = (spark.read.schema(INDEX_SCHEMA).parquet(index_path)
+                    .where((F.col("batch_id") < batch_id) & on_days("event_date", dates)).select("record_digest"))
+            fresh = fresh.join(seen, "record_digest", "left_anti")
+        fresh.write.parquet(f"{staged}/new")
+        records = spark.read.schema(fresh.schema).parquet(f"{staged}/new")
         (records.select("record_digest", "event_date", F.lit(batch_id).alias("batch_id"))
          .repartition("event_date", F.pmod(F.xxhash64("record_digest"), F.lit(INDEX_FILES_PER_DATE)))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -165,7 +183,7 @@ def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def _record_schema(rows: DataFrame) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
-                     for f in rows.schema.fields if f.name != SOURCE_FILE)
+                     for f in rows.schema.fields if f.name not in (SOURCE_FILE, CORRUPT))
 
 
 def stream_clean_logs(spark: SparkSession, landing_dir: str, table_path: str, checkpoint: str,
@@ -180,7 +198,7 @@ def stream_clean_logs(spark: SparkSession, landing_dir: str, table_path: str, ch
     """
     rows = log_file_stream(spark, landing_dir, null_value=null_value,
                            max_files_per_trigger=max_files_per_trigger)
-    columns = [f.name for f in rows.schema.fields if f.name != SOURCE_FILE]
+    columns = [f.name for f in rows.schema.fields if f.name not in (SOURCE_FILE, CORRUPT)]
     index = f"{checkpoint.rstrip('/')}-records"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -207,7 +225,7 @@ def stream_alerts(spark: SparkSession, landing_dir: str, table_path: str, checkp
     """
     rows = log_file_stream(spark, landing_dir, null_value=null_value,
                            max_files_per_trigger=max_files_per_trigger)
-    columns = [f.name for f in rows.schema.fields if f.name != SOURCE_FILE]
+    columns = [f.name for f in rows.schema.fields if f.name not in (SOURCE_FILE, CORRUPT)]
     index = f"{checkpoint.rstrip('/')}-records"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -243,11 +261,9 @@ def stream_hourly_protocol_counts(spark: SparkSession, landing_dir: str, table_p
     """Keep event-time hourly connection counts per protocol up to date.
 
     Each micro-batch's new cleaned records are counted per (hour, protocol)
-    and written as that batch's partial counts into the ``batch_id=N``
-    partition of ``table_path``; replaying a batch after a failure replaces
-    its own partition, so no count is doubled, and late rows count in their
-    own hour whenever they arrive.  :func:`hourly_protocol_counts` sums the
-    partials.
+    and added to the stored counts of their days.  A batch replayed after a
+    failure adds nothing twice, and late rows count in their own hour whenever
+    they arrive.
     """
     rows = log_file_stream(spark, landing_dir, null_value=null_value,
                            max_files_per_trigger=max_files_per_trigger)
@@ -259,22 +275,19 @@ def stream_hourly_protocol_counts(spark: SparkSession, landing_dir: str, table_p
                        .groupBy(F.date_trunc("hour", "timestamp").alias("hour_start"), "protocol")
                        .agg(F.count(F.lit(1)).alias("connections"),
                             F.sum("bytes_sent").alias("bytes_sent")))
-            _write_batch_partition(partial, batch_id, table_path)
+            merge_days(partial, batch_id, table_path, F.to_date("hour_start"), _summed_counts)
 
     _run(rows.writeStream.foreachBatch(write_batch), checkpoint)
     return hourly_protocol_counts(spark, table_path)
 
 
-def compact_hourly_counts(spark: SparkSession, table_path: str, snapshot_path: str) -> DataFrame:
-    """Write the summed hourly counts as one snapshot table."""
-    hourly_protocol_counts(spark, table_path).write.mode("overwrite").parquet(snapshot_path)
-    return spark.read.parquet(snapshot_path)
+def _summed_counts(counts: DataFrame) -> DataFrame:
+    return (counts.groupBy("hour_start", "protocol")
+            .agg(F.sum("connections").cast("bigint").alias("connections"),
+                 F.sum("bytes_sent").cast("bigint").alias("bytes_sent")))
 
 
 def hourly_protocol_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    """Current hourly counts: the sum of every batch's partial counts."""
-    partials = _read_batches(spark, table_path, "hour_start timestamp_ntz, protocol string, "
-                                                "connections bigint, bytes_sent bigint")
-    return (partials.groupBy("hour_start", "protocol")
-            .agg(F.sum("connections").cast("bigint").alias("connections"),
-                 F.sum("bytes_sent").cast("bigint").alias("bytes_sent")))
+    """The stored hourly counts, one row per hour and protocol."""
+    return stored_rows(spark, table_path, "hour_start timestamp_ntz, protocol string, "
+                                          "connections bigint, bytes_sent bigint")

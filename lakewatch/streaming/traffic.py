@@ -1,14 +1,9 @@
 """Streaming upsert of five-minute sensor reports.
 
-Report files arrive in a landing folder.  Each micro-batch keeps the latest
-report per (sensor, window) and writes it into its own ``batch_id=N``
-partition of the stored table; a batch replayed after a failure overwrites
-its own partition, so nothing is lost or counted twice.  Reading the table
-merges by key: the latest report per key over all partitions.  Because
-"latest wins" is associative, commutative and idempotent, the result does
-not depend on batch boundaries, arrival order or replays.
-:func:`compact_reports` rewrites the merged state into a single snapshot
-when the number of partitions grows.
+Report files arrive in a landing folder.  Each micro-batch is merged into the
+stored table by key: of the reports for one (sensor, window) the latest wins.
+Because "latest wins" is associative, commutative and idempotent, the result
+does not depend on batch boundaries, arrival order or replays.
 """
 
 from __future__ import annotations
@@ -16,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewatch.operators.traffic import REPORT_COLUMNS, latest_reports
+from lakewatch.operators.traffic import latest_reports
 from lakewatch.schemas import TRAFFIC_SCHEMA
 from lakewatch.sources.csv import TIMESTAMP_FORMAT
 from lakewatch.streaming.logs import MAX_FILE_AGE
+from lakewatch.streaming.stored import merge_days, stored_rows
 
 REPORT_FILE_GLOB = "*.csv"
 
@@ -35,10 +31,9 @@ def report_file_stream(spark: SparkSession, landing_dir: str, null_value: str =
 
 
 def stored_reports(spark: SparkSession, table_path: str) -> DataFrame:
-    """The stored table: latest report per (sensor, window) over all batches."""
+    """The stored table: one row, the latest report, per (sensor, window)."""
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in TRAFFIC_SCHEMA.fields)
-    logged = spark.read.schema(f"{schema}, batch_id bigint").parquet(table_path)
-    return latest_reports(logged.select(*REPORT_COLUMNS))
+    return stored_rows(spark, table_path, schema)
 
 
 def merge_report_files(spark: SparkSession, landing_dir: str, table_path: str,
@@ -46,9 +41,7 @@ def merge_report_files(spark: SparkSession, landing_dir: str, table_path: str,
     """Merge newly arrived report files into the stored table; return it."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (latest_reports(batch).withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(table_path))
+        merge_days(latest_reports(batch), batch_id, table_path, F.to_date("window_start"), latest_reports)
 
     query = (report_file_stream(spark, landing_dir, null_value).writeStream
              .foreachBatch(write_batch).option("checkpointLocation", checkpoint)
@@ -57,9 +50,3 @@ def merge_report_files(spark: SparkSession, landing_dir: str, table_path: str,
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
     return stored_reports(spark, table_path)
-
-
-def compact_reports(spark: SparkSession, table_path: str, snapshot_path: str) -> DataFrame:
-    """Write the merged state of ``table_path`` as one snapshot table."""
-    stored_reports(spark, table_path).write.mode("overwrite").parquet(snapshot_path)
-    return spark.read.parquet(snapshot_path)

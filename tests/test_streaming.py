@@ -166,29 +166,61 @@ def test_a_new_file_with_an_old_modification_time_is_loaded(spark, scratch_dir):
     assert sorted(r["log_id"] for r in out.collect()) == [0, 1]
 
 
-def test_compaction_keeps_the_merged_views(spark, scratch_dir):
+def test_sensor_reports_are_merged_by_key(spark, scratch_dir):
     from lakewatch.streaming import traffic as report_stream
 
-    landing = os.path.join(scratch_dir, "landing")
-    d1 = "Network_logs_c1_2026-01-01.csv"
-    _write(landing, d1, [_line(1, d1, "2026-01-01 10:05:00"), _line(2, d1, "2026-01-01 11:55:00")])
-    table, ckpt = os.path.join(scratch_dir, "hourly"), os.path.join(scratch_dir, "ckpt")
-    live = streams.stream_hourly_protocol_counts(spark, landing, table, ckpt, null_value="\\N")
-    snapshot = streams.compact_hourly_counts(spark, table, os.path.join(scratch_dir, "snap"))
-    assert sorted(map(tuple, snapshot.collect())) == sorted(map(tuple, live.collect()))
-
-    reports = os.path.join(scratch_dir, "reports_landing")
-    os.makedirs(reports)
+    landing, table, ckpt = (os.path.join(scratch_dir, n) for n in ("landing", "t", "c"))
+    os.makedirs(landing)
     header = "sensor_id,window_start,window_seconds,flows,packets,bytes,dropped_packets,received_at"
-    with open(os.path.join(reports, "reports_2026-01-01.csv"), "w", encoding="utf-8") as f:
-        f.write("\n".join([header,
-                           "s1,2026-01-01 00:00:00,300,5,1,1,,2026-01-01 00:05:00",
-                           "s1,2026-01-01 00:00:00,300,9,1,1,,2026-01-01 03:00:00",
-                           "s2,2026-01-01 00:05:00,300,,1,1,,2026-01-01 00:10:00"]) + "\n")
-    merged = report_stream.merge_report_files(spark, reports, os.path.join(scratch_dir, "t"),
-                                              os.path.join(scratch_dir, "c"))
-    compacted = report_stream.compact_reports(spark, os.path.join(scratch_dir, "t"),
-                                              os.path.join(scratch_dir, "t_snap"))
-    rows = sorted((r["sensor_id"], r["flows"]) for r in compacted.collect())
-    assert rows == [("s1", 9), ("s2", None)]
-    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, compacted.collect()))
+    arrivals = [["s1,2026-01-01 00:00:00,300,5,1,1,,2026-01-01 00:05:00", "s2,2026-01-01 00:05:00,300,,1,1,,2026-01-01 00:10:00"],
+                ["s1,2026-01-01 00:00:00,300,9,1,1,,2026-01-01 03:00:00"],
+                ["s1,2026-01-01 00:00:00,300,7,1,1,,2026-01-01 02:00:00", "s1,2026-01-02 00:00:00,300,1,1,1,,2026-01-02 00:05:00"]]
+    for i, lines in enumerate(arrivals):
+        with open(os.path.join(landing, f"reports_{i}.csv"), "w", encoding="utf-8") as f:
+            f.write("\n".join([header, *lines]) + "\n")
+        merged = report_stream.merge_report_files(spark, landing, table, ckpt)
+    expected = [("s1", 1), ("s1", 9), ("s2", None)]
+    assert sorted((r["sensor_id"], r["flows"]) for r in merged.collect()) == expected
+    assert spark.read.parquet(table).count() == 3
+    assert len([n for n in os.listdir(table) if "=" in n]) == 2     # a partition per day
+
+
+def test_a_replayed_batch_is_not_added_twice(spark, scratch_dir):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from lakewatch.streaming.stored import merge_days, stored_rows
+
+    table = os.path.join(scratch_dir, "sums")
+    first, second = dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 2)
+
+    def add(batch_id, rows):
+        merge_days(spark.createDataFrame(rows, "at timestamp_ntz, n long"), batch_id, table, F.to_date("at"),
+                   lambda df: df.groupBy("at").agg(F.sum("n").alias("n")))
+        return sorted(tuple(r) for r in stored_rows(spark, table, "at timestamp_ntz, n long").collect())
+
+    assert add(0, [(first, 1)]) == [(first, 1)]
+    for _ in range(2):
+        assert add(1, [(first, 2), (second, 5)]) == [(first, 3), (second, 5)]
+    # A run that ended after one of two days: the merged rows it wrote are still there.
+    merged = spark.createDataFrame([(first, 4, 2, first.date()), (second, 6, 2, second.date())],
+                                   "at timestamp_ntz, n long, merged_batch long, merge_day date")
+    merged.write.parquet(f"{table}-merging/batch-2")
+    assert add(2, [(first, 1), (second, 1)]) == [(first, 4), (second, 6)]
+    assert add(2, [(first, 1), (second, 1)]) == [(first, 4), (second, 6)]
+
+
+def test_streamed_rows_that_do_not_parse_are_rejected_and_kept(spark, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    name = "Network_logs_c1_2026-01-01.csv"
+    _write(landing, name, [_line(1, name, "2026-01-01 10:00:00"), _line(2, name, "2026-01-01 11:00:00", bytes_sent="zz")])
+    raw, clean = os.path.join(scratch_dir, "raw"), os.path.join(scratch_dir, "clean")
+    rows = streams.ingest_new_log_files(spark, landing, raw, f"{scratch_dir}/c1", null_value="\\N")
+    assert [r["log_id"] for r in rows.collect()] == [1] and rows.columns == LOG_SCHEMA.names
+    rejected = [tuple(r) for r in streams.rejected_log_rows(spark, raw).collect()]
+    assert len(rejected) == 1 and rejected[0][0] == name and ",zz," in rejected[0][1]
+    rows = streams.stream_clean_logs(spark, landing, clean, f"{scratch_dir}/c2", null_value="\\N")
+    assert [r["log_id"] for r in rows.collect()] == [1]
+    kept = spark.read.parquet(f"{scratch_dir}/c2-records-rejects").collect()
+    assert len(kept) == 1 and ",zz," in kept[0]["record"]
