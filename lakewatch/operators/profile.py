@@ -130,28 +130,31 @@ STATS_SCHEMA_TYPED = ("column_name string, n bigint, mean double, stddev double,
 def _stat_columns(i: int, field: T.StructField, typed: bool) -> list:
     """Aggregates of one column, named ``_<i>_<stat>``."""
     c = F.col(field.name)
-    numeric = isinstance(field.dataType, NUMERIC_TYPES)
+    numeric, integral = isinstance(field.dataType, NUMERIC_TYPES), isinstance(field.dataType, INTEGRAL_TYPES)
     out = [F.count(c).alias(f"_{i}_n")]
     if numeric and typed:
         out += [F.min(c.cast("double")).alias(f"_{i}_lo"), F.max(c.cast("double")).alias(f"_{i}_hi")]
     else:
         out += [F.min(c).cast("string").alias(f"_{i}_lo"), F.max(c).cast("string").alias(f"_{i}_hi")]
-    if numeric:
+    if numeric and not integral:
         value = c.cast("double")
         out += [F.avg(value).alias(f"_{i}_mean"), F.stddev_samp(value).alias(f"_{i}_sd")]
-    if isinstance(field.dataType, INTEGRAL_TYPES):
+    if integral:
         # Exact sums for integers: a mean near 1e13 with a spread of 1e4
-        # loses digits in floating-point moment updates.
-        d = c.cast("decimal(38,0)")
-        square = F.try_multiply(d, d)
-        out += [F.try_sum(d).alias(f"_{i}_s1"), F.try_sum(square).alias(f"_{i}_s2"),
-                F.count(square).alias(f"_{i}_n2")]
+        # loses digits in floating-point moment updates.  With
+        # x = high * 2**32 + low, all products fit a long, and their decimal
+        # sums hold for 10**19 rows.
+        x = c.cast("long")
+        low = F.shiftright(F.shiftleft(x, 32), 32)
+        high = F.shiftright(x, 32) + (low < 0).cast("long")
+        for name, part in (("x", x), ("hh", high * high), ("hl", high * low), ("ll", low * low)):
+            out.append(F.sum(part.cast("decimal(28,0)")).alias(f"_{i}_{name}"))
     return out
 
 
-def _exact_moments(n: int, s1, s2, n2: int):
-    if s1 is None or s2 is None or n2 != n or n == 0:
-        return None
+def _exact_moments(n: int, s1: int, s2: int) -> tuple[float | None, float | None]:
+    if n == 0:
+        return None, None
     mean = Fraction(s1) / n
     if n < 2:
         return float(mean), None
@@ -171,10 +174,12 @@ def _describe(df: DataFrame, fields: list[T.StructField], typed: bool) -> DataFr
         n = row[f"_{i}_n"]
         mean = row.get(f"_{i}_mean")
         stddev = row.get(f"_{i}_sd")
-        if f"_{i}_s1" in row:
-            exact = _exact_moments(n, row[f"_{i}_s1"], row[f"_{i}_s2"], row[f"_{i}_n2"])
-            if exact is not None:
-                mean, stddev = exact
+        if f"_{i}_x" in row:
+            sums = [row[f"_{i}_{name}"] for name in ("x", "hh", "hl", "ll")]
+            if n and None in sums:
+                raise OverflowError(f"the sums of column {f.name} exceed 38 digits")
+            s1, hh, hl, ll = (int(s or 0) for s in sums)
+            mean, stddev = _exact_moments(n, s1, (hh << 64) + (hl << 33) + ll)
         rows.append((f.name, n, mean, stddev, row[f"_{i}_lo"], row[f"_{i}_hi"]))
     return spark.createDataFrame(rows, schema)
 

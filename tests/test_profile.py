@@ -50,3 +50,11 @@ def test_dedup_treats_nan_and_signed_zero_as_equal(spark):
     rows = [(float("nan"),), (float("nan"),), (0.0,), (-0.0,), (None,), (None,)]
     df = spark.createDataFrame(rows, "d double")
     assert clean.dedup_rows(df).count() == 3
+
+
+def test_integer_moments_are_exact_up_to_the_largest_values(spark):
+    values = [2**63 - 1, 2**63 - 3, -2**63, 2**62 + 5, -1, 0] + [2**63 - 1 - k for k in range(50)]
+    row = profile.describe_numeric(spark.createDataFrame([(v,) for v in values], "n long")).first()
+    mean = Fraction(sum(values), len(values))
+    assert row["mean"] == float(mean)
+    assert row["stddev"] == math.sqrt(float(sum((x - mean) ** 2 for x in values) / (len(values) - 1)))
