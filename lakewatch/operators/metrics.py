@@ -22,6 +22,8 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakewatch.session import written
+
 METRIC_COLUMNS = ("accuracy", "weighted_precision", "weighted_recall", "weighted_f1")
 
 
@@ -74,8 +76,15 @@ def roc_auc(scored: DataFrame, score: str, truth: str = "y", bins: int = 0) -> f
     ``bins=0`` is exact with ties counting one half; otherwise at most about
     ``bins`` thresholds.  None when either class is empty.
     """
-    rows = scored.select(F.col(score).cast("double").alias("s"),
-                         F.col(truth).cast("double").alias("y"))
+    with written(_scores(scored, score, truth), "scores") as rows:
+        return _area(rows, bins)
+
+
+def _scores(scored: DataFrame, score: str, truth: str, *more: Column) -> DataFrame:
+    return scored.select(F.col(score).cast("double").alias("s"), F.col(truth).cast("double").alias("y"), *more)
+
+
+def _area(rows: DataFrame, bins: int) -> float | None:
     counts = rows.agg(F.count_if(F.col("y") == 1).alias("pos"),
                       F.count_if(F.col("y") == 0).alias("neg")).first()
     if not counts["pos"] or not counts["neg"]:
@@ -92,8 +101,12 @@ def auc_frame(spark: SparkSession, value: float | None) -> DataFrame:
 
 def metrics_report(scored: DataFrame, score: str, truth: str = "y",
                    prediction: str = "prediction", digits: int = 4) -> DataFrame:
-    """The five report metrics in one row, rounded half up to ``digits``."""
-    auc = roc_auc(scored, score, truth)
-    metrics = weighted_metrics(class_counts(scored, truth, prediction))
-    return metrics.select(*[F.round(c, digits).alias(c) for c in METRIC_COLUMNS],
-                          F.round(F.lit(auc).cast("double"), digits).alias("auc"))
+    """The five report metrics in one row, rounded half up to ``digits``.
+
+    ``scored`` is computed once; all metrics come from its written scores.
+    """
+    with written(_scores(scored, score, truth, F.col(prediction).alias("p")), "scores") as rows:
+        values = (*weighted_metrics(class_counts(rows, "y", "p")).first(), _area(rows, 0))
+    names = (*METRIC_COLUMNS, "auc")
+    return (scored.sparkSession.createDataFrame([values], ", ".join(f"{c} double" for c in names))
+            .select(*[F.round(c, digits).alias(c) for c in names]))

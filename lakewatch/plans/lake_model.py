@@ -8,19 +8,21 @@ metric derived from that written table instead of re-scoring per metric.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakewatch.functions.split import is_training_row
 from lakewatch.operators import features as feat
 from lakewatch.operators import metrics as met
 from lakewatch.operators import model as mdl
+from lakewatch.operators.profile import columns_of_kind, resolve_label
 from lakewatch.plans.lake_cleaning import cleaned_logs
 from lakewatch.plans.lake_sql import CLEANED_LOGS_CTE
-from lakewatch.schemas import FEATURE_COLUMNS
-from lakewatch.session import materialize, remove_own_folder, work_dir
+from lakewatch.schemas import FEATURE_COLUMNS, POSITIVE_LABEL
+from lakewatch.session import work_dir, written
 
 #: DuckDB form of the training-row test.
 _IS_TRAIN_SQL = "substr(md5('42:' || CAST(log_id AS VARCHAR)), 1, 8) < 'cccccccd'"
@@ -100,13 +102,12 @@ def fit_logistic(spark: SparkSession, lake_dir: str) -> DataFrame:
     Scaling statistics come from every training row with valid features;
     the regression uses the labelled ones.
     """
-    cleaned = materialize(spark, cleaned_logs(spark, lake_dir).where(is_training_row("log_id")),
-                          "training_rows")
-    train = feat.assembler().transform(cleaned)
-    scaler_model = feat.scaler().fit(train)
-    labelled = (scaler_model.transform(train.where(F.col("label").isNotNull()))
-                .withColumn(feat.TARGET, feat.binary_target("label")))
-    lr_model = mdl.logistic().fit(labelled)
+    rows = (cleaned_logs(spark, lake_dir).where(is_training_row("log_id"))
+            .select(*FEATURE_COLUMNS, feat.binary_target("label").alias(feat.TARGET)))
+    with written(rows, "training_rows") as stored:
+        train = feat.assembler().transform(stored)
+        scaled = feat.scaler().fit(train).transform(train.where(F.col(feat.TARGET).isNotNull()))
+        lr_model = mdl.logistic().fit(scaled)
     rows = [("intercept", float(lr_model.intercept))]
     rows += [(c, float(w)) for c, w in zip(FEATURE_COLUMNS, lr_model.coefficients.toArray())]
     return spark.createDataFrame(rows, "term string, value double")
@@ -122,24 +123,32 @@ class TrainingRun:
 
 
 def run_training(spark: SparkSession, cleaned: DataFrame, model_path: str,
-                 predictions_path: str, verbose: bool = True) -> TrainingRun:
+                 predictions_path: str, verbose: bool = True, *, label: str | None = None,
+                 features: Sequence[str] | None = None, categorical: Sequence[str] = (),
+                 key: str = "log_id", positive: str = POSITIVE_LABEL) -> TrainingRun:
     """Train, save the model, write the classified test rows, evaluate.
 
     The whole test split is scored once and written (all input and model
     columns, vectors included), unlabelled rows with a NULL target; the metrics
     are read from the labelled rows of that Parquet table.
+
+    ``cleaned`` may have any schema.  ``label`` defaults to the first known name of a
+    label column, where ``positive`` marks an intrusion, and ``features`` to all
+    numeric columns but the label and ``key``, the record id that decides the
+    split.  Text columns take part when named in ``categorical``.
     """
-    targeted = cleaned.withColumn(feat.TARGET, feat.binary_target("label"))
-    train, test = feat.train_test_split(targeted)
-    scratch = work_dir(spark, "training_logs")
-    train.where(F.col("label").isNotNull()).select(*FEATURE_COLUMNS, feat.TARGET).write.parquet(scratch)
-    train = spark.read.parquet(scratch)
-    model = mdl.train_pipeline(train)
+    label = resolve_label(cleaned.columns, label)
+    if features is None:
+        features = columns_of_kind(cleaned, "numeric", exclude=(label, key))
+    targeted = cleaned.withColumn(feat.TARGET, feat.binary_target(label, positive))
+    train, test = feat.train_test_split(targeted, key)
+    known = train.where(F.col(label).isNotNull()).select(*features, *categorical, feat.TARGET)
+    with written(known, "training_logs") as stored:
+        model = mdl.train_pipeline(stored, features, categorical=categorical)
+        n_train = stored.where(feat.valid_features(features)).count()
     mdl.save_model(model, model_path)
     mdl.score(model, test).write.mode("overwrite").parquet(predictions_path)
     classified = spark.read.parquet(predictions_path)
-    n_train = train.where(feat.valid_features()).count()
-    remove_own_folder(spark, scratch)
     scores = classified.where(F.col(feat.TARGET).isNotNull()).select(mdl.attack_margin().alias("margin"), feat.TARGET, "prediction")
     auc = met.roc_auc(scores, "margin", feat.TARGET)
     counts = met.class_counts(scores, feat.TARGET, "prediction")
@@ -152,7 +161,7 @@ def run_training(spark: SparkSession, cleaned: DataFrame, model_path: str,
         for name in (*met.METRIC_COLUMNS, "auc"):
             value = row[name]
             print(f"{name}: {value:.4f}" if value is not None else f"{name}: n/a")
-        (classified.orderBy("log_id").select("label", "prediction", "probability")
+        (classified.orderBy(key).select(label, "prediction", "probability")
          .show(10, truncate=False))
     return TrainingRun(model_path, predictions_path, metrics)
 
@@ -188,10 +197,12 @@ def score_logs(spark: SparkSession, model_path: str, logs: DataFrame, output_pat
     Rows with a NULL or NaN feature cannot be scored; their number is
     reported.  Needs no label column.
     """
-    print(f"score_logs: {feat.skipped_feature_rows(logs)} rows skipped for a NULL or NaN feature")
     model = mdl.load_model(model_path)
-    flat = mdl.flat_scores(mdl.score(model, logs), keep)
+    skipped = Observation("skipped_rows")
+    invalid = F.count_if(~feat.valid_features(mdl.numeric_inputs(model, logs)))
+    flat = mdl.flat_scores(mdl.score(model, logs.observe(skipped, invalid.alias("n"))), keep)
     flat.write.mode("overwrite").parquet(output_path)
+    print(f"score_logs: {skipped.get['n']} rows skipped for a NULL or NaN feature")
     return spark.read.parquet(output_path)
 
 

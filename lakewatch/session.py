@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job relies on: adaptive execution with skew-join splitting
 #: and partition coalescing, and a fixed session time zone so event times
@@ -89,13 +91,19 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
-def materialize(spark: SparkSession, df, job: str):
-    """Write ``df`` to a new Parquet table in the work folder and read it back.
+@contextmanager
+def written(df: DataFrame, job: str) -> Iterator[DataFrame]:
+    """``df`` written to a new scratch folder and read back, for several passes.
 
-    Cuts the lineage: later passes (model fitting, scoring, counting) read
-    the written columns instead of recomputing scans and shuffles, and a
-    lost executor re-reads files instead of replaying the whole plan.
+    Later passes (model fitting, sorting, counting) read the written columns
+    instead of recomputing scans and shuffles, and a lost executor re-reads files
+    instead of replaying the whole plan.  The folder is removed at the end, so
+    results must be complete by then.
     """
-    path = f"{work_dir(spark, job)}/data.parquet"
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    spark = df.sparkSession
+    path = work_dir(spark, job)
+    try:
+        df.write.parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        remove_own_folder(spark, path)

@@ -95,3 +95,29 @@ def test_scoring_works_after_the_session_used_observations(spark, scratch_dir):
     train, test = feat.train_test_split(labelled)
     model = mdl.train_pipeline(train)
     assert mdl.score(model, test).count() > 0
+
+
+def test_training_takes_other_column_names_and_text_features(spark, scratch_dir):
+    logs = cleaned_logs(spark, lake("sf0.001")).select(
+        F.col("log_id").alias("event"), F.col("bytes_sent").alias("volume"), F.col("duration").alias("seconds"),
+        "protocol", F.col("label").alias("class"))
+    run = lm.run_training(spark, logs, f"{scratch_dir}/model", f"{scratch_dir}/classified", verbose=False,
+                          key="event", categorical=("protocol",))
+    assert run.metrics.first()["n_test"] > 0
+    model = mdl.load_model(run.model_path)
+    assert mdl.numeric_inputs(model, logs) == ["volume", "seconds"]
+    scored = lm.score_logs(spark, run.model_path, logs.drop("class"), f"{scratch_dir}/scores", keep=("event",))
+    assert scored.count() == logs.where(feat.valid_features(["volume", "seconds"])).count()
+
+
+def test_metrics_report_leaves_no_scratch_data(spark):
+    import os
+
+    from lakewatch.operators import metrics
+    from lakewatch.session import checkpoint_root
+
+    rows = spark.createDataFrame([(0.9, 1.0, 1.0), (0.2, 0.0, 0.0), (0.6, 0.0, 1.0)], "s double, y double, prediction double")
+    report = metrics.metrics_report(rows, "s").first()
+    assert (report["accuracy"], report["auc"]) == (0.6667, 1.0)
+    scores = os.path.join(checkpoint_root(spark).removeprefix("file:"), "lakewatch", "scores")
+    assert not os.path.isdir(scores) or not os.listdir(scores)
