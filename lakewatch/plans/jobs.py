@@ -101,7 +101,7 @@ def profile_csv_inputs(spark: SparkSession, paths: Mapping[str, str],
                     profile.describe_all(df).show(truncate=False)
             rows.append((name, n, len(df.columns), ",".join(df.columns), None))
         except Exception as exc:
-            message = f"{type(exc).__name__}: {exc}".strip()[:1000]
+            message = f"{type(exc).__name__}: {exc}".strip()
             if verbose:
                 print(f"== {name}: unreadable: {message}")
             rows.append((name, None, None, None, message))

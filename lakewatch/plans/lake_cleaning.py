@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from lakewatch.operators import clean
 from lakewatch.plans.lake_sql import CLEANED_LOGS_CTE
-from lakewatch.schemas import CLEANED_LOGS, LANDED_TABLES, LOG_SCHEMA, NETWORK_LOGS, SOURCE_FILE
-from lakewatch.session import path_exists
+from lakewatch.schemas import LANDED_TABLES, LOG_SCHEMA, NETWORK_LOGS, SOURCE_FILE
 from lakewatch.sources.tables import parquet_scan as scan_path
 from lakewatch.sources.tables import read_table, table_path
 
@@ -19,15 +18,11 @@ def raw_logs(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def cleaned_logs(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """The cleaned table C of the lake.
+    """The cleaned table C of the lake, derived from all raw logs landed so far.
 
-    Reads ``network_logs_cleaned.parquet`` when the lake has one (the
-    cleaning job's output), so reports do not repeat the deduplication
-    shuffle; otherwise derives C from the raw logs.
+    The cleaning job's stored output may lack logs that landed later.  To
+    report on it, give that table to the operators themselves.
     """
-    path = table_path(lake_dir, CLEANED_LOGS)
-    if path_exists(spark, path):
-        return spark.read.parquet(path)
     return clean.clean_records(raw_logs(spark, lake_dir))
 
 

@@ -17,9 +17,7 @@ from lakewatch.sources.tables import read_table
 def clean_lake_logs(spark: SparkSession, lake_dir: str, output_path: str | None = None) -> DataFrame:
     """Run the cleaning job on the lake's raw table; the cleaned rows.
 
-    Pass ``output_path = <lake>/network_logs_cleaned.parquet`` to keep the
-    result in the lake, where the report entry points read it.  By default
-    it goes to the run's work folder.
+    The result goes to ``output_path``, by default in the run's work folder.
     """
     out = output_path or f"{work_dir(spark, 'cleaned')}/network_logs_cleaned.parquet"
     return jobs.clean_network_logs(spark, raw_logs(spark, lake_dir), out, verbose=False).cleaned

@@ -77,7 +77,5 @@ IP_COUNTRY = "ip_country"
 CLIENT_HOSTNAMES = "client_hostnames"
 TRAFFIC_SERIES = "traffic_series"
 LANDED_FILES = "landed_files"
-#: The cleaning job's output, when it is kept in the lake folder.
-CLEANED_LOGS = "network_logs_cleaned"
 LANDED_TABLES = (NETWORK_LOGS, IP_COUNTRY, CLIENT_HOSTNAMES, TRAFFIC_SERIES,
                  LANDED_FILES)

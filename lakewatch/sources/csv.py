@@ -79,6 +79,10 @@ class TypedCsv:
     rejects: DataFrame
     path: str
 
+    def write_rejects(self, path: str) -> int:
+        """Write every rejected row to a Parquet table; how many there are."""
+        return write_parquet_counted(self.rejects, path)
+
 
 def _typed_reader(spark: SparkSession, schema: T.StructType, glob: str, null_value: str):
     return (spark.read.schema(T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())]))

@@ -146,20 +146,35 @@ def test_jobs_match_reference_sql(spark, name, query, sql):
     assert_same_rows(query(spark, lake_dir), duckdb_over(lake_dir).execute(sql).fetchall())
 
 
-def test_reports_read_the_stored_cleaned_table(spark, scratch_dir):
+def test_reports_cover_logs_that_land_after_a_cleaning_run(spark, scratch_dir):
     from lakewatch.plans import lake_reports
     lake_dir = os.path.join(scratch_dir, "lake")
-    os.makedirs(lake_dir)
-    source = lake("sf0.001")
-    for name in ("network_logs", "ip_country"):
-        os.symlink(os.path.join(source, f"{name}.parquet"), os.path.join(lake_dir, f"{name}.parquet"))
-    def counts():
-        return sorted((str(r["label"]), r["count"]) for r in
-                      lake_reports.count_by_label(spark, lake_dir).collect())
-
-    derived = counts()
-    stored = os.path.join(lake_dir, "network_logs_cleaned.parquet")
-    lake_jobs.clean_lake_logs(spark, lake_dir, stored)
-    plan = cleaned_logs(spark, lake_dir)._jdf.queryExecution().optimizedPlan().toString()
-    assert "Aggregate" not in plan
-    assert counts() == derived
+    raw = spark.read.parquet(os.path.join(lake("sf0.001"), "network_logs.parquet"))
+    path = os.path.join(lake_dir, "network_logs.parquet")
+
+    def total():
+        return sum(r["count"] for r in lake_reports.count_by_label(spark, lake_dir).collect())
+
+    raw.where("log_id % 2 = 0").write.parquet(path)
+    lake_jobs.clean_lake_logs(spark, lake_dir, os.path.join(lake_dir, "network_logs_cleaned.parquet"))
+    before = total()
+    raw.where("log_id % 2 = 1").write.mode("append").parquet(path)
+    assert total() > before
+
+
+def test_unreadable_inputs_are_reported_with_their_whole_message(spark, scratch_dir):
+    from lakewatch.plans.jobs import profile_csv_inputs
+    missing = os.path.join(scratch_dir, "/".join(["no_such_folder"] * 100))
+    row = profile_csv_inputs(spark, {"missing": missing}, verbose=False).first()
+    assert row["row_count"] is None and missing in row["error"]
+
+
+def test_all_rejected_rows_are_written(spark, scratch_dir):
+    from pyspark.sql import types as T
+    folder = os.path.join(scratch_dir, "in")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "bad.csv"), "w", encoding="utf-8") as f:
+        f.write("n\n" + "x\n" * 30 + "1\n")
+    landed = land_csv_typed(spark, folder, T.StructType([T.StructField("n", T.IntegerType())]), f"{scratch_dir}/out")
+    assert landed.write_rejects(f"{scratch_dir}/rejects") == 30
+    assert spark.read.parquet(f"{scratch_dir}/rejects").count() == 30 and landed.rows.count() == 1
