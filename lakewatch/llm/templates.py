@@ -8,8 +8,8 @@ segments, and a line belongs to a recurring template when most of its segments
 recur in the leaf at the same place.  Segments that differ are variable fields.
 
 A copied document shares all its lines with its copies.  That is no
-boilerplate, so only documents that mostly hold text of their own count as
-carriers of a template, and near-duplicate detection deals with the copies.
+boilerplate, so a group of copies counts as one carrier of its templates, and
+near-duplicate detection deals with the copies.
 """
 
 from __future__ import annotations
@@ -17,8 +17,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakewatch.llm.components import connected_components
 from lakewatch.llm.tables import fixed
-from lakewatch.operators.sizing import broadcast_if_small
+from lakewatch.operators.sizing import DEFAULT_BROADCAST_BYTES, broadcast_if_small
 
 #: Leading tokens that choose the leaf, below the token count.
 DEPTH = 3
@@ -29,8 +30,14 @@ SEGMENTS, SAME_SEGMENTS = 4, 3
 MIN_DOCUMENTS, MIN_REPEATED_TOKENS = 2, 50
 #: Shorter lines are left alone.
 MIN_TOKENS = 5
-#: A document with a larger share of recurring text is taken for a copy.
+#: Only documents with a larger share of text in shared leaves are compared as copies.
 COPIED_SHARE = 0.5
+#: Copies share so much of their word shingles.  Near-duplicate detection links
+#: from 0.8 up; the rest is for the error of the estimate.
+COPY_SIMILARITY = 0.75
+SHINGLE_WORDS = 5
+#: The least shingle hashes that stand for a document, and those that find its copies.
+SKETCH, SKETCH_KEYS = 256, 16
 
 
 #: White space within a line, where it is more than single blanks.
@@ -70,9 +77,51 @@ def line_paths(docs: DataFrame) -> DataFrame:
     return lines.select("doc_id", "line", "tokens", leaf.alias("leaf"), parts.alias("parts"))
 
 
-def _recurring(rows: DataFrame, min_documents: int, *keys: str) -> DataFrame:
-    """The keys that enough documents share; lines of one leaf are equally long."""
-    counted = rows.groupBy(*keys).agg(F.countDistinct("doc_id").alias("documents"), F.max("tokens").alias("tokens"))
+def _sketch(text: Column) -> Column:
+    """The least distinct hashes of a text's word shingles; all of them for a short text."""
+    words = F.filter(F.split(F.lower(text), r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    hashes = F.transform(F.array(words), lambda w: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(w) - (SHINGLE_WORDS - 1), F.lit(1))),
+        lambda i: F.xxhash64(F.slice(w, i, SHINGLE_WORDS))))[0]
+    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, SKETCH)
+
+
+def _similarity(a: Column, b: Column) -> Column:
+    """Estimated share of common shingles, from two sketches; exact for short texts."""
+    return F.transform(F.array(F.slice(F.sort_array(F.array_union(a, b)), 1, SKETCH)), lambda least: F.size(
+        F.array_intersect(F.array_intersect(least, a), b)) / F.size(least))[0]
+
+
+def copy_groups(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``carrier``, equal for documents that are copies of each other.
+
+    Documents that share one of their least shingle hashes are compared with
+    two of those that have it, so the work grows with the documents and not with
+    the pairs of a group.
+    """
+    sketched = fixed(docs.select("doc_id", _sketch(F.col("text").cast("string")).alias("sketch"))
+                     .withColumn("carrier", F.xxhash64("sketch")))
+    texts = fixed(sketched.groupBy("carrier").agg(F.first("sketch").alias("sketch")))
+    keys = texts.select("carrier", F.explode(F.slice("sketch", 1, SKETCH_KEYS)).alias("key"))
+    leads = (keys.groupBy("key").agg(F.min("carrier").alias("low"), F.max("carrier").alias("high"))
+             .where("low != high"))
+    pairs = (keys.join(broadcast_if_small(leads), "key")
+             .select("carrier", F.explode(F.array("low", "high")).alias("lead")).where("carrier != lead").distinct())
+    # The size check takes an array for 16 bytes; a sketch has up to 8 * SKETCH.
+    heads = broadcast_if_small(
+        texts.join(leads.select(F.explode(F.array("low", "high")).alias("carrier")).distinct(), "carrier", "left_semi")
+        .select(F.col("carrier").alias("lead"), F.col("sketch").alias("lead_sketch")),
+        DEFAULT_BROADCAST_BYTES * 16 // (8 * SKETCH))
+    links = (pairs.join(texts, "carrier").join(heads, "lead")
+             .where(_similarity(F.col("sketch"), F.col("lead_sketch")) >= COPY_SIMILARITY).select("carrier", "lead"))
+    groups = connected_components(links).select(F.col("node").alias("carrier"), "component")
+    return (sketched.select("doc_id", "carrier").join(broadcast_if_small(groups), "carrier", "left")
+            .groupBy("doc_id").agg(F.min(F.coalesce("component", "carrier")).alias("carrier")))
+
+
+def _recurring(rows: DataFrame, min_documents: int, carrier: str, *keys: str) -> DataFrame:
+    """The keys that enough carriers share; lines of one leaf are equally long."""
+    counted = rows.groupBy(*keys).agg(F.countDistinct(carrier).alias("documents"), F.max("tokens").alias("tokens"))
     return counted.where((F.col("documents") >= min_documents)
                          & (F.col("documents") * F.col("tokens") >= MIN_REPEATED_TOKENS)).select(*keys)
 
@@ -80,17 +129,20 @@ def _recurring(rows: DataFrame, min_documents: int, *keys: str) -> DataFrame:
 def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """``(doc_id, line)`` of every line that follows a recurring template.
 
-    A template recurs when ``min_documents`` documents of mostly own text carry
-    it; every document with such a line is reported, copies included.
+    A template recurs when ``min_documents`` documents carry it, copies of one
+    document counted once; every document with such a line is reported.
     """
     lines = fixed(line_paths(docs))
-    shared = fixed(lines.join(broadcast_if_small(_recurring(lines, min_documents, "leaf")), "leaf", "left_semi"))
+    shared = fixed(lines.join(broadcast_if_small(_recurring(lines, min_documents, "doc_id", "leaf")), "leaf", "left_semi"))
     total = lines.groupBy("doc_id").agg(F.sum("tokens").alias("total"))
-    copies = (shared.groupBy("doc_id").agg(F.sum("tokens").alias("shared")).join(total, "doc_id")
-              .where(F.col("shared") > COPIED_SHARE * F.col("total")).select("doc_id"))
-    parts = shared.select("doc_id", "line", "leaf", "tokens", F.explode("parts").alias("part"))
-    own = parts.join(broadcast_if_small(copies), "doc_id", "left_anti")
-    return (parts.join(broadcast_if_small(_recurring(own, min_documents, "leaf", "part")), ["leaf", "part"], "left_semi")
+    alike = (shared.groupBy("doc_id").agg(F.sum("tokens").alias("shared")).join(total, "doc_id")
+             .where(F.col("shared") > COPIED_SHARE * F.col("total")).select("doc_id"))
+    groups = copy_groups(docs.where("text is not null").join(broadcast_if_small(alike), "doc_id", "left_semi"))
+    parts = (shared.join(broadcast_if_small(groups), "doc_id", "left")
+             .select("doc_id", "line", "leaf", "tokens", F.coalesce("carrier", F.xxhash64("doc_id")).alias("carrier"),
+                     F.explode("parts").alias("part")))
+    recurring = broadcast_if_small(_recurring(parts, min_documents, "carrier", "leaf", "part"))
+    return (parts.join(recurring, ["leaf", "part"], "left_semi")
             .groupBy("doc_id", "line").agg(F.countDistinct("part").alias("same"))
             .where(F.col("same") >= SAME_SEGMENTS).select("doc_id", "line"))
 

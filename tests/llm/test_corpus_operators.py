@@ -204,6 +204,20 @@ def test_recurring_lines_go_and_own_text_stays(spark):
         assert found[i]["text"] == text and found[i]["n_dropped"] == 0
 
 
+def test_a_passage_that_fills_most_of_its_carriers_goes(spark):
+    rng = random.Random(17)
+    passage = prose(rng, 70)
+    texts = [(i, prose(rng, 30) + "\n" + passage) for i in range(3)]
+    # Two edited copies of one document.
+    words = [prose(rng, 90).split() for _ in range(3)]
+    copies = ["\n".join(" ".join(w) for w in words)]
+    words[1][50] = "edited"
+    copies.append("\n".join(" ".join(w) for w in words))
+    texts += [(10, copies[0]), (11, copies[1]), (12, copies[0])]
+    found = {r["doc_id"]: r["text"] for r in templates.without_recurring_lines(documents(spark, texts)).collect()}
+    assert found == {i: t.split("\n")[0] if i < 3 else t for i, t in texts}
+
+
 def plain_spans(text):
     """The base patterns as plain expressions."""
     def luhn(digits):
