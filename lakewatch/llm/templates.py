@@ -6,6 +6,10 @@ tokens, with tokens that hold digits taken as variable fields.  Inside such a
 leaf a template is what stays the same: the rest of the line is cut into
 segments, and a line belongs to a recurring template when most of its segments
 recur in the leaf at the same place.  Segments that differ are variable fields.
+Short lines recur whole but for tokens with digits.
+
+Neighbouring lines that recur are weighed together, so a passage is found
+however it is broken into lines, and a short line by itself needs many carriers.
 
 A copied document shares all its lines with its copies.  That is no
 boilerplate, so a group of copies counts as one carrier of its templates, and
@@ -14,7 +18,7 @@ near-duplicate detection deals with the copies.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakewatch.llm.components import connected_components
@@ -26,16 +30,15 @@ DEPTH = 3
 #: Segments that the rest of a line is cut into, and how many must recur.
 SEGMENTS, SAME_SEGMENTS = 4, 3
 #: Documents that make a template a recurring one, and the tokens they must
-#: repeat between them: a short line recurs by chance, a long one hardly does.
+#: repeat between them in neighbouring lines: a short line recurs by chance, a
+#: long one hardly does.
 MIN_DOCUMENTS, MIN_REPEATED_TOKENS = 2, 50
-#: Shorter lines are left alone.
-MIN_TOKENS = 5
-#: Only documents with a larger share of text in shared leaves are compared as copies.
-COPIED_SHARE = 0.5
-#: Copies share so much of their word shingles.  Near-duplicate detection links
-#: from 0.8 up; the rest is for the error of the estimate.
-COPY_SIMILARITY = 0.75
-SHINGLE_WORDS = 5
+#: Lines of so many tokens have too few to be cut into segments and form a leaf each.
+SHORT_LINE = 4
+#: Copies share so much of their word shingles.  Short shingles tell a copy that was
+#: edited throughout (every tenth word) from a text of its own beside a long passage.
+COPY_SIMILARITY = 0.65
+SHINGLE_WORDS = 2
 #: The least shingle hashes that stand for a document, and those that find its copies.
 SKETCH, SKETCH_KEYS = 256, 16
 
@@ -53,10 +56,11 @@ def _token_range(line: Column, start: Column, stop: Column) -> Column:
 
 
 def line_paths(docs: DataFrame) -> DataFrame:
-    """One row per line of ``MIN_TOKENS`` tokens or more.
+    """One row per line that is not blank.
 
-    ``doc_id``, ``line`` (from 0), ``tokens``, ``leaf`` and ``parts``, the hashed
-    segments of what follows the leading tokens.
+    ``doc_id``, ``line`` (from 0), ``place`` (the same without blank lines),
+    ``tokens``, ``leaf`` and ``parts``, the hashed segments of what follows the leading
+    tokens.  Short lines of nothing but variable fields are data and have no leaf.
     """
     text = F.col("text").cast("string")
     uneven = text.contains("  ")
@@ -65,16 +69,19 @@ def line_paths(docs: DataFrame) -> DataFrame:
     even = F.when(uneven, F.regexp_replace(text, _BLANK, " ")).otherwise(text)
     # Each expression stands once on its branch, so no text is searched twice.
     masked = F.when(text.rlike("[0-9]"), F.regexp_replace(even, _VARIABLE, "<*>")).otherwise(even)
+    filled = F.filter(F.transform(F.split(masked, "\n"), lambda x, i: F.struct(
+        i.alias("line"), F.trim(x).alias("content"))), lambda x: x["content"] != "")
     lines = (docs.where("doc_id is not null and text is not null")
-             .select("doc_id", F.posexplode(F.split(masked, "\n")).alias("line", "content"))
-             .select("doc_id", "line", F.trim("content").alias("content")).where("content != ''")
-             .withColumn("tokens", F.octet_length("content") + 1 - F.octet_length(F.replace("content", F.lit(" "), F.lit(""))))
-             .where(F.col("tokens") >= MIN_TOKENS))
-    content, rest = F.col("content"), F.col("tokens") - DEPTH
+             .select("doc_id", F.posexplode(filled).alias("place", "at")).select("doc_id", "place", "at.*")
+             .withColumn("tokens", F.octet_length("content") + 1 - F.octet_length(F.replace("content", F.lit(" "), F.lit("")))))
+    content, rest = F.col("content"), F.greatest(F.col("tokens") - DEPTH, F.lit(0))
+    short = F.col("tokens") <= SHORT_LINE
+    fixed_words = F.trim(F.replace(content, F.lit("<*>"), F.lit(""))) != ""
     border = lambda i: (F.floor(rest * i / SEGMENTS) + DEPTH).cast("int")
-    leaf = F.xxhash64("tokens", F.substring_index(content, " ", DEPTH))
+    leaf = F.when(~short, F.xxhash64("tokens", F.substring_index(content, " ", DEPTH))).when(
+        fixed_words, F.xxhash64("tokens", content))
     parts = F.array(*(F.xxhash64(F.lit(i), _token_range(content, border(i), border(i + 1))) for i in range(SEGMENTS)))
-    return lines.select("doc_id", "line", "tokens", leaf.alias("leaf"), parts.alias("parts"))
+    return lines.select("doc_id", "line", "place", "tokens", leaf.alias("leaf"), parts.alias("parts"))
 
 
 def _sketch(text: Column) -> Column:
@@ -99,11 +106,12 @@ def copy_groups(docs: DataFrame) -> DataFrame:
     two of those that have it, so the work grows with the documents and not with
     the pairs of a group.
     """
-    sketched = fixed(docs.select("doc_id", _sketch(F.col("text").cast("string")).alias("sketch"))
+    sketched = fixed(docs.where("doc_id is not null and text is not null")
+                     .select("doc_id", _sketch(F.col("text").cast("string")).alias("sketch"))
                      .withColumn("carrier", F.xxhash64("sketch")))
-    texts = fixed(sketched.groupBy("carrier").agg(F.first("sketch").alias("sketch")))
-    keys = texts.select("carrier", F.explode(F.slice("sketch", 1, SKETCH_KEYS)).alias("key"))
-    leads = (keys.groupBy("key").agg(F.min("carrier").alias("low"), F.max("carrier").alias("high"))
+    texts = sketched.groupBy("carrier").agg(F.first("sketch").alias("sketch"))
+    keys = sketched.select("carrier", F.explode(F.slice("sketch", 1, SKETCH_KEYS)).alias("key")).distinct()
+    leads = fixed(keys.groupBy("key").agg(F.min("carrier").alias("low"), F.max("carrier").alias("high"))
              .where("low != high"))
     pairs = (keys.join(broadcast_if_small(leads), "key")
              .select("carrier", F.explode(F.array("low", "high")).alias("lead")).where("carrier != lead").distinct())
@@ -120,10 +128,9 @@ def copy_groups(docs: DataFrame) -> DataFrame:
 
 
 def _recurring(rows: DataFrame, min_documents: int, carrier: str, *keys: str) -> DataFrame:
-    """The keys that enough carriers share; lines of one leaf are equally long."""
-    counted = rows.groupBy(*keys).agg(F.countDistinct(carrier).alias("documents"), F.max("tokens").alias("tokens"))
-    return counted.where((F.col("documents") >= min_documents)
-                         & (F.col("documents") * F.col("tokens") >= MIN_REPEATED_TOKENS)).select(*keys)
+    """The keys that enough carriers share, and how many ``documents`` these are."""
+    return (rows.groupBy(*keys).agg(F.countDistinct(carrier).alias("documents"))
+            .where(F.col("documents") >= min_documents))
 
 
 def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
@@ -133,18 +140,22 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Data
     document counted once; every document with such a line is reported.
     """
     lines = fixed(line_paths(docs))
-    shared = fixed(lines.join(broadcast_if_small(_recurring(lines, min_documents, "doc_id", "leaf")), "leaf", "left_semi"))
-    total = lines.groupBy("doc_id").agg(F.sum("tokens").alias("total"))
-    alike = (shared.groupBy("doc_id").agg(F.sum("tokens").alias("shared")).join(total, "doc_id")
-             .where(F.col("shared") > COPIED_SHARE * F.col("total")).select("doc_id"))
-    groups = copy_groups(docs.where("text is not null").join(broadcast_if_small(alike), "doc_id", "left_semi"))
-    parts = (shared.join(broadcast_if_small(groups), "doc_id", "left")
-             .select("doc_id", "line", "leaf", "tokens", F.coalesce("carrier", F.xxhash64("doc_id")).alias("carrier"),
-                     F.explode("parts").alias("part")))
+    shared = fixed(lines.join(broadcast_if_small(_recurring(
+        lines.where("leaf is not null"), min_documents, "doc_id", "leaf")), "leaf", "left_semi"))
+    parts = (shared.join(broadcast_if_small(copy_groups(docs)), "doc_id")
+             .select("doc_id", "line", "place", "leaf", "tokens", "carrier", F.explode("parts").alias("part")))
     recurring = broadcast_if_small(_recurring(parts, min_documents, "carrier", "leaf", "part"))
-    return (parts.join(recurring, ["leaf", "part"], "left_semi")
-            .groupBy("doc_id", "line").agg(F.countDistinct("part").alias("same"))
-            .where(F.col("same") >= SAME_SEGMENTS).select("doc_id", "line"))
+    # A line is carried by as many documents as share the required segments.
+    found = (parts.join(recurring.select("leaf", "part", "documents"), ["leaf", "part"])
+             .groupBy("doc_id", "line", "place")
+             .agg(F.max("tokens").alias("tokens"), F.collect_set(F.struct("documents", "part")).alias("same"))
+             .where(F.size("same") >= SAME_SEGMENTS)
+             .withColumn("documents", F.sort_array("same", asc=False)[SAME_SEGMENTS - 1]["documents"]))
+    # Places without a gap stay in step with their rank.
+    passage = F.col("place") - F.dense_rank().over(Window.partitionBy("doc_id").orderBy("place"))
+    repeated = F.sum(F.col("documents") * F.col("tokens")).over(Window.partitionBy("doc_id", "passage"))
+    return (found.withColumn("passage", passage).withColumn("repeated", repeated)
+            .where(F.col("repeated") >= MIN_REPEATED_TOKENS).select("doc_id", "line").distinct())
 
 
 def without_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:

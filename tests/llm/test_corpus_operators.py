@@ -218,6 +218,23 @@ def test_a_passage_that_fills_most_of_its_carriers_goes(spark):
     assert found == {i: t.split("\n")[0] if i < 3 else t for i, t in texts}
 
 
+def test_short_lines_and_broken_passages_go(spark):
+    rng = random.Random(18)
+    passage = [prose(rng, 12) for _ in range(5)]
+    lone = prose(rng, 12)
+    texts = []
+    for i in range(20):
+        lines = [prose(rng, 30), "All rights reserved.", prose(rng, 30), str(i % 2), prose(rng, 30)]
+        if i < 2:
+            lines += [*passage[:2], "", *passage[2:], prose(rng, 30), lone]
+        if i < 3:
+            lines += [prose(rng, 30), "See below."]
+        texts.append((i, "\n".join(lines)))
+    found = {r["doc_id"]: r["text"] for r in templates.without_recurring_lines(documents(spark, texts)).collect()}
+    gone = {"All rights reserved.", *passage}
+    assert found == {i: "\n".join(x for x in t.split("\n") if x not in gone) for i, t in texts}
+
+
 def plain_spans(text):
     """The base patterns as plain expressions."""
     def luhn(digits):
