@@ -29,10 +29,10 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 #: A word, an equals sign or colon, and what follows it: a lexical pattern and
 #: its instance.
 ASSIGNED = (r"(?<![^\x20\x09-\x0D=:'\x22])([^\x20\x09-\x0D=:'\x22]{1,32}\x20?[=:]\x20?['\x22]?)"
-            r"([^\x20\x09-\x0D'\x22,;]{1,64})")
+            r"([^\x20\x09-\x0D'\x22,;]++)")
 #: Seeds beyond the base patterns: long keys that mix letters and digits.
 SECRET = (r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])(?=[0-9]*+[A-Za-z])"
-          r"(?:[0-9a-f]{16,128}+|[0-9A-Z]{20,128}+)(?![A-Za-z0-9])")
+          r"(?:[0-9a-f]{16,}+|[0-9A-Z]{20,}+)(?![A-Za-z0-9])")
 BASE_KINDS = ("email", "ip", "card", "phone")
 #: Rounds of scoring; the score and the distinct identifiers a pattern needs.
 ROUNDS, MIN_SCORE, MIN_IDENTIFIERS = 3, 0.6, 3
@@ -130,7 +130,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
                     (use["start"] + F.length(pattern)).alias("start"), use["stop"].alias("stop")))
     # Words without a digit may follow a good pattern by chance.
     learned = (uses.where("seed is null and length(value) >= 6 and value rlike '[0-9]'")
-               .join(_pattern_kinds(uses), "pattern").groupBy("row")
+               .join(_pattern_kinds(uses.withColumn("value", F.xxhash64("value"))), "pattern").groupBy("row")
                .agg(F.collect_list(F.struct("kind", "start", "stop", "value")).alias("by_context")))
     keys = F.transform("secret", lambda s: F.struct(
         F.lit("secret").alias("kind"), s["start"].alias("start"), s["stop"].alias("stop"), s["value"].alias("value")))

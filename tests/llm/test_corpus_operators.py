@@ -268,6 +268,15 @@ def test_contexts_of_known_keys_find_unknown_ones(spark):
     assert found[51] == []
 
 
+def test_long_secrets_are_found_to_their_end(spark):
+    # Invented credentials.
+    signed = "Ab1-" * 50
+    texts = [(i, f"token={i:02d}ab34cd56ef7890aa{i:02d}") for i in range(9)]
+    texts += [(50, f"token={signed} end"), (51, "0a" * 100)]
+    found = {r["doc_id"]: r["learned"] for r in identifiers.personal_data(documents(spark, texts)).collect()}
+    assert [s["value"] for s in found[50]] == [signed] and [s["value"] for s in found[51]] == ["0a" * 100]
+
+
 def test_quality_measures_match_plain_counts(spark):
     rng = random.Random(9)
     texts = [(i, "".join(rng.choice(["a", "b", "é", " ", " ", "\n", "#", "$ "]) for _ in range(rng.choice([0, 20, 300]))))
