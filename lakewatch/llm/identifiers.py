@@ -30,6 +30,12 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 #: its instance.
 ASSIGNED = (r"(?<![^\x20\x09-\x0D=:'\x22])([^\x20\x09-\x0D=:'\x22]{1,32}\x20?[=:]\x20?['\x22]?)"
             r"([^\x20\x09-\x0D'\x22,;]++)")
+#: One to three words and the number, address or mixed token that follows them in prose.
+INTRODUCED = (r"(?<![^\x20\x09-\x0D])((?:[^\x20\x09-\x0D0-9@]{1,32}+[\x20\x09-\x0D]++){1,3}+(?<![=:][\x20\x09-\x0D])[(\x22']?)"
+              r"([0-9](?:[\x20-]?[0-9]){15,18}+(?![\x20-]?[0-9])|\+[0-9][\x20().0-9-]+[0-9]"
+              r"|(?=[^\x20\x09-\x0D0-9@]*+[0-9@])(?![^\x20\x09-\x0D=:]*+[=:][^\x20\x09-\x0D])"
+              r"[^\x20\x09-\x0D]*[^\x20\x09-\x0D.,;:!?)'\x22])")
+CONTEXT_WORDS = 3
 #: Seeds beyond the base patterns: long keys that mix letters and digits.
 SECRET = (r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])(?=[0-9]*+[A-Za-z])"
           r"(?:[0-9a-f]{16,}+|[0-9A-Z]{20,}+)(?![A-Za-z0-9])")
@@ -101,6 +107,18 @@ def _pattern_kinds(uses: DataFrame) -> DataFrame:
         .select("pattern", "kind"))
 
 
+def _uses(found: DataFrame, column: str, expression: str) -> DataFrame:
+    """One row per match in ``column``: its lexical pattern, and the value with its place and seed kind."""
+    use = F.col("use")
+    pattern = F.regexp_extract(use["value"], expression, 1)
+    value = F.regexp_extract(use["value"], expression, 2)
+    seed = F.coalesce(*(F.when(value.rlike(known), F.lit(kind)) for kind, known in (
+        ("email", EMAIL), ("ip", IP), ("card", CARD), ("phone", r"^\+[0-9]"), ("secret", SECRET))))
+    return (found.where(F.size(column) > 0).select("row", F.explode(column).alias("use"))
+            .select("row", F.lower(pattern).alias("pattern"), value.alias("value"), seed.alias("seed"),
+                    (use["start"] + F.length(pattern)).alias("start"), use["stop"].alias("stop")))
+
+
 def personal_data(docs: DataFrame) -> DataFrame:
     """Spans of personal data in every whole text.
 
@@ -117,20 +135,22 @@ def personal_data(docs: DataFrame) -> DataFrame:
         F.monotonically_increasing_id().alias("row"), "doc_id",
         *(column.alias(kind) for kind, column in _base_spans(text).items()),
         F.when(text.rlike("[0-9]"), spans(text, SECRET)).otherwise(none).alias("secret"),
-        F.when(text.rlike("[=:]"), spans(text, ASSIGNED)).otherwise(none).alias("assigned"))
+        F.when(text.rlike("[=:]"), spans(text, ASSIGNED)).otherwise(none).alias("assigned"),
+        F.when(text.rlike("[0-9@]"), spans(text, INTRODUCED)).otherwise(none).alias("introduced"))
     found = fixed(base)
 
-    use = F.col("use")
-    pattern = F.regexp_extract(use["value"], ASSIGNED, 1)
-    value = F.regexp_extract(use["value"], ASSIGNED, 2)
-    seed = F.coalesce(*(F.when(value.rlike(expression), F.lit(kind)) for kind, expression in (
-        ("email", EMAIL), ("ip", IP), ("card", CARD), ("phone", r"^\+[0-9]"), ("secret", SECRET))))
-    uses = (found.where(F.size("assigned") > 0).select("row", F.explode("assigned").alias("use"))
-            .select("row", F.lower(pattern).alias("pattern"), value.alias("value"), seed.alias("seed"),
-                    (use["start"] + F.length(pattern)).alias("start"), use["stop"].alias("stop")))
+    assigned = _uses(found, "assigned", ASSIGNED).withColumn("words", F.lit(0))
+    introduced = _uses(found, "introduced", INTRODUCED)
+    words = F.split(F.trim(F.regexp_replace("pattern", r"[\x20\x09-\x0D(\x22']+", " ")), " ")
+    contexts = F.transform(F.sequence(F.lit(1), F.least(F.size(words), F.lit(CONTEXT_WORDS))), lambda n: F.struct(
+        F.array_join(F.slice(words, -n, n), " ").alias("pattern"), n.alias("words")))
+    uses = fixed(assigned.unionByName(
+        introduced.withColumn("context", F.explode(contexts)).drop("pattern").select("*", "context.*").drop("context")))
     # Words without a digit may follow a good pattern by chance.
     learned = (uses.where("seed is null and length(value) >= 6 and value rlike '[0-9]'")
-               .join(_pattern_kinds(uses.withColumn("value", F.xxhash64("value"))), "pattern").groupBy("row")
+               .join(_pattern_kinds(uses.withColumn("value", F.xxhash64("value"))), "pattern")
+               .groupBy("row", "start", "stop", "value").agg(F.max(F.struct("words", "kind"))["kind"].alias("kind"))
+               .groupBy("row")
                .agg(F.collect_list(F.struct("kind", "start", "stop", "value")).alias("by_context")))
     keys = F.transform("secret", lambda s: F.struct(
         F.lit("secret").alias("kind"), s["start"].alias("start"), s["stop"].alias("stop"), s["value"].alias("value")))

@@ -268,6 +268,15 @@ def test_contexts_of_known_keys_find_unknown_ones(spark):
     assert found[51] == []
 
 
+def test_words_before_known_keys_find_unknown_ones_in_prose(spark):
+    # Invented credentials.
+    texts = [(i, f"uno access code {i:02d}ab34cd56ef7890aa{i:02d}, dos room 1234567") for i in range(9)]
+    texts += [(50, "tres access code Hidden-77. cuatro"), (51, "tres room Hidden-77 cuatro")]
+    found = {r["doc_id"]: r["learned"] for r in identifiers.personal_data(documents(spark, texts)).collect()}
+    assert [(s["kind"], s["start"], s["value"]) for s in found[50]] == [("secret", 17, "Hidden-77")]
+    assert found[51] == []
+
+
 def test_long_secrets_are_found_to_their_end(spark):
     # Invented credentials.
     signed = "Ab1-" * 50
