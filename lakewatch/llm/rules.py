@@ -109,11 +109,12 @@ def chosen_levels(good: DataFrame, stratum: str, false_rejection: float = FALSE_
                   error: float = ERROR) -> DataFrame:
     """``stratum`` and ``limits``: for each rule the highest level that is kept.
 
-    ``good`` has the stratum and ``levels`` of labelled good documents.
+    ``good`` has the stratum and ``levels`` of labelled good documents.  A stratum
+    with too few of them for any guarantee has no row, so its rules reject nothing.
     """
     tried = sum(len(cutoffs) for _, cutoffs in RULES.values())
     sizes = good.groupBy(stratum).agg(F.count(F.lit(1)).alias("n")).withColumn(
-        "most", most_rejections(F.col("n"), false_rejection / len(RULES), error / tried))
+        "most", most_rejections(F.col("n"), false_rejection / len(RULES), error / tried)).where("most >= 0")
     counts = (good.select(stratum, F.posexplode("levels").alias("rule", "level"))
               .groupBy(stratum, "rule", "level").agg(F.count(F.lit(1)).alias("n")))
     # A few rows per stratum: one for each rule and level.

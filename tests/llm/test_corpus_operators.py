@@ -300,6 +300,15 @@ def test_quality_measures_match_plain_counts(spark):
             len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(covered))
 
 
+@pytest.mark.parametrize("n_good", [1, 10])
+def test_few_good_labels_reject_nothing(spark, n_good):
+    rng = random.Random(15)
+    texts = [(i, prose(rng, 60)) for i in range(n_good)] + [(100 + i, prose(rng, 60).replace(" ", "#" * i + " ")) for i in range(10)]
+    labels = spark.createDataFrame([(i, 1) for i in range(n_good)], "doc_id long, quality int")
+    judged = rules.judge_quality(documents(spark, texts), labels).collect()
+    assert all(r["kept"] and r["broken_rules"] == [] for r in judged)
+
+
 def test_binomial_bound_is_exact(spark):
     from math import comb
     for n, rate, error in ((50, 0.1, 0.05), (400, 0.05, 0.01), (10, 0.1, 0.05)):
