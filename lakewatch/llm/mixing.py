@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from lakewatch.llm.tables import fixed
 
-#: A margin's value with a smaller share of the tokens is raked with the other
-#: small ones, so a margin has at most 1 / SMALL_SHARE + 1 values.
+#: Without given targets, a margin's value with a smaller share of the tokens is raked
+#: with the other small ones, so such a margin has at most 1 / SMALL_SHARE + 1 values.
 SMALL_SHARE = 0.001
 #: Targets are shares to this power: below 1, large values give way to small ones.
 TEMPERING = 0.7
@@ -128,14 +128,14 @@ def _rated(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None, s
     """``_units`` with ``rate`` and ``sampled``."""
     units = _units(docs)
     counted = fixed(units.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")))
-    shares = {m: _shares(counted, m) for m in MARGINS}
-    named = {m: [v for v in shares[m] if v != REST] for m in MARGINS}
+    wanted_shares = {m: dict((targets or {}).get(m) or tempered(_shares(counted, m))) for m in MARGINS}
+    named = {m: [v for v in wanted_shares[m] if v != REST] for m in MARGINS}
     cells = (counted.groupBy(*(_cell_value(m, named[m]).alias(m) for m in MARGINS))
              .agg(F.sum("tokens").alias("tokens")).where("tokens > 0").collect())
     codes, goals = [], []
     for m in MARGINS:
         present = sorted({row[m] for row in cells})
-        goal = dict((targets or {}).get(m) or tempered(shares[m]))
+        goal = wanted_shares[m]
         goal.setdefault(REST, max(0.0, 1 - sum(goal.values())))
         wanted = np.array([goal.get(v, 0.0) for v in present])
         goals.append(wanted / max(wanted.sum(), 1e-300))
@@ -146,7 +146,7 @@ def _rated(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None, s
         [(row["source"], row["lang"], row["topic"], float(rate)) for row, rate in zip(cells, rates, strict=True)],
         "cell_source string, cell_lang string, cell_topic string, rate double")
     same = [_cell_value(m, named[m]) == F.col(f"cell_{m}") for m in MARGINS]
-    # The cells' number is bounded by SMALL_SHARE, whatever the corpus holds.
+    # The cells' number is bounded by SMALL_SHARE and the targets, whatever the corpus holds.
     rated = units.join(F.broadcast(table), same, "left").fillna(1.0, ["rate"])
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
     return rated.withColumn("sampled", draw < F.col("rate"))
@@ -157,7 +157,9 @@ def mixing_plan(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | No
     """Sampling rate and draw of every document.
 
     ``targets`` gives wanted token shares by margin (``source``, ``lang``,
-    ``topic``); a margin without them gets its tempered observed shares.  One
+    ``topic``); a margin without them gets its tempered observed shares.  Every
+    value with a target is raked by itself, however small; values without one
+    share what the margin's targets leave of 1.  One
     row per input row: ``doc_id``, ``source``, ``lang``, ``topic``, ``tokens``
     (estimated), ``rate``, ``sampled``.
 

@@ -183,6 +183,16 @@ def test_mixing_meets_its_targets(spark):
     assert mixing.mixed(docs.limit(0)).count() == 0
 
 
+def test_small_sources_get_their_own_target(spark):
+    rng = random.Random(14)
+    rows = [(i, prose(rng, 30), "en", "tiny" if i < 2 else "b" if i % 4 == 0 else "a", 0) for i in range(4000)]
+    plan = mixing.mixing_plan(spark.createDataFrame(rows, DOCS), {"source": {"tiny": 0.01, "a": 0.5}, "topic": {}})
+    drawn = {r["source"]: r["n"] for r in plan.groupBy("source").agg(F.sum(F.col("tokens") * F.col("rate")).alias("n")).collect()}
+    total = sum(drawn.values())
+    for source, share in (("tiny", 0.01), ("a", 0.5), ("b", 0.49)):
+        assert abs(drawn[source] / total - share) < 0.003
+
+
 def test_recurring_lines_go_and_own_text_stays(spark):
     rng = random.Random(7)
     notice = "Printed on 2024-01-{:02d} by the office of lost and found things in room nine"
