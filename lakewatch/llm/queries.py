@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewatch.llm import attribution, bpe, identifiers, mixing, neardup, reputation, rules, topk, toxicity
+from lakewatch.llm import (attribution, bpe, identifiers, infill, mixing, neardup, reputation, rules, topk,
+                           toxicity)
 from lakewatch.llm import templates as line_templates
 from lakewatch.sources.tables import read_table
 
@@ -98,3 +99,12 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 best matches of every twentieth vector id."""
     return topk.top_k(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def infilling_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Cuts of every document for fill-in-the-middle training, with digests of the
+    output and of the text restored from it."""
+    cut = infill.fill_in_middle(read_table(spark, folder, "documents"))
+    return cut.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infill.restored_text(F.col("form"), F.col("output")), 256).alias("restored_sha256"))
