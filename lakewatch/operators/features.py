@@ -14,6 +14,7 @@ from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakewatch.functions.split import is_training_row
 from lakewatch.schemas import FEATURE_COLUMNS, POSITIVE_LABEL
@@ -22,11 +23,25 @@ TARGET = "target"
 SPLIT = "split"
 
 
-def binary_target(label: Column | str = "label", positive: str = POSITIVE_LABEL) -> Column:
+def binary_target(label: Column | str = "label", positive: object = POSITIVE_LABEL) -> Column:
     """1.0 for the positive label, 0.0 for any other label, NULL when unlabelled."""
     label = F.col(label) if isinstance(label, str) else label
     return F.when(label.isNull(), F.lit(None).cast("double")) \
-        .when(label == positive, F.lit(1.0)).otherwise(F.lit(0.0))
+        .when(label == F.lit(positive), F.lit(1.0)).otherwise(F.lit(0.0))
+
+
+def positive_value(df: DataFrame, label: str) -> object:
+    """What marks an intrusion in a label column: ``attack``, or 1 or true, by its type."""
+    kind = df.schema[label].dataType
+    return POSITIVE_LABEL if isinstance(kind, T.StringType) else True if isinstance(kind, T.BooleanType) else 1
+
+
+def target_name(columns: Sequence[str]) -> str:
+    """A name for the 0/1 target that no column has, in any case of letters."""
+    name, taken = TARGET, {c.lower() for c in columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
 
 
 def with_split(df: DataFrame, key: str = "log_id", seed: int = 42,

@@ -19,7 +19,7 @@ down-sampled to about that many points.
 from __future__ import annotations
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakewatch.session import written
@@ -110,3 +110,30 @@ def metrics_report(scored: DataFrame, score: str, truth: str = "y",
     names = (*METRIC_COLUMNS, "auc")
     return (scored.sparkSession.createDataFrame([values], ", ".join(f"{c} double" for c in names))
             .select(*[F.round(c, digits).alias(c) for c in names]))
+
+
+def attack_quality(scored: DataFrame, score: str, truth: str = "y",
+                   prediction: str = "prediction") -> tuple[float | None, float | None, float | None]:
+    """Exact ROC area, and precision and recall of the attacks; None without cases."""
+    with written(_scores(scored, score, truth, F.col(prediction).alias("p")), "scores") as rows:
+        counts = class_counts(rows, "y", "p").first()
+        ratio = lambda n: counts["tp1"] / counts[n] if counts[n] else None
+        return _area(rows, 0), ratio("p1"), ratio("n1")
+
+
+def threshold_tradeoff(scored: DataFrame, probability: str, truth: str = "y", steps: int = 20) -> DataFrame:
+    """Alerts, attacks caught and false alarms at ``steps - 1`` evenly spaced thresholds.
+
+    A row is an alert when its probability lies above the threshold.  The rows are counted
+    once, by the greatest threshold that they exceed; the rest is running totals.
+    """
+    passed = F.least(F.ceil(F.col(probability) * steps) - 1, F.lit(steps - 1)).alias("step")
+    counted = scored.groupBy(passed).agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col(truth) == 1).alias("attacks"))
+    above = Window.orderBy(F.desc("step"))
+    every = scored.sparkSession.range(-1, steps).toDF("step").join(counted, "step", "left").fillna(0)
+    totals = every.select("step", F.sum("rows").over(above).alias("alerts"), F.sum("attacks").over(above).alias("caught"),
+                          F.sum("attacks").over(Window.partitionBy(F.lit(1))).alias("attacks"))
+    return totals.where((F.col("step") > 0) & (F.col("step") < steps)).select(
+        (F.col("step") / steps).alias("threshold"), "alerts", "caught", (F.col("alerts") - F.col("caught")).alias("false_alarms"),
+        F.when(F.col("alerts") > 0, F.col("caught") / F.col("alerts")).alias("precision"),
+        F.when(F.col("attacks") > 0, F.col("caught") / F.col("attacks")).alias("recall"))

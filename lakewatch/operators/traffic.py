@@ -9,7 +9,7 @@ table; the streaming upsert relies on that.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 REPORT_KEY = ("sensor_id", "window_start")
@@ -66,3 +66,17 @@ def missing_windows(reports: DataFrame, step_seconds: int = 300) -> DataFrame:
     return per_sensor.select("sensor_id", "first_window", "last_window",
                              expected.alias("expected"), "present",
                              (expected - F.col("present")).alias("missing"))
+
+
+def traffic_anomalies(reports: DataFrame, times: float = 5.0) -> DataFrame:
+    """Windows with more than ``times`` the flows that their sensor usually has at that hour.
+
+    Usual is the exact median of the sensor's latest reports with the same hour of day,
+    on any date.  Reports without flows are left out.  A sensor has twelve windows an
+    hour, so each median is over a few values a day, however many sensors there are.
+    """
+    latest = latest_reports(reports).where(F.col("flows").isNotNull())
+    same_hour = Window.partitionBy("sensor_id", F.hour("window_start"))
+    return (latest.select("sensor_id", "window_start", "flows",
+                          F.percentile("flows", F.lit(0.5)).over(same_hour).alias("usual_flows"))
+            .where(F.col("flows") > times * F.col("usual_flows")))

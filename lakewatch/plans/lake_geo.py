@@ -39,7 +39,7 @@ USABLE_RANGES_CTE = f"""usable AS (
 IP_RANGES_VALIDATED_SQL = f"WITH {USABLE_RANGES_CTE} SELECT * FROM usable"
 
 #: Country of every address number seen in the cleaned logs (DuckDB).
-_ADDRESS_COUNTRY_CTE = f"""addresses AS (
+ADDRESS_COUNTRY_CTE = f"""addresses AS (
     SELECT {ipv4_number_sql('source_ip')} AS n FROM cleaned
     UNION SELECT {ipv4_number_sql('destination_ip')} FROM cleaned),
 matched AS (
@@ -63,7 +63,7 @@ def map_ips_to_countries(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 MAP_IPS_TO_COUNTRIES_SQL = f"""
-WITH {CLEANED_LOGS_CTE}, {USABLE_RANGES_CTE}, {_ADDRESS_COUNTRY_CTE}
+WITH {CLEANED_LOGS_CTE}, {USABLE_RANGES_CTE}, {ADDRESS_COUNTRY_CTE}
 SELECT c.log_id, s.country_code AS source_country, d.country_code AS destination_country
 FROM cleaned c
 LEFT JOIN address_country s ON s.n = {ipv4_number_sql('c.source_ip')}
@@ -77,7 +77,7 @@ def country_traffic_summary(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 COUNTRY_TRAFFIC_SUMMARY_SQL = f"""
-WITH {CLEANED_LOGS_CTE}, {USABLE_RANGES_CTE}, {_ADDRESS_COUNTRY_CTE}
+WITH {CLEANED_LOGS_CTE}, {USABLE_RANGES_CTE}, {ADDRESS_COUNTRY_CTE}
 SELECT d.country_code, count(*) AS rows, CAST(sum(c.bytes_sent) AS BIGINT) AS bytes_sent,
        CAST(count(*) FILTER (WHERE c.label = 'attack') AS BIGINT) AS attack_rows
 FROM cleaned c
@@ -92,7 +92,7 @@ def attack_sources_by_country(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 ATTACK_SOURCES_BY_COUNTRY_SQL = f"""
-WITH {CLEANED_LOGS_CTE}, {USABLE_RANGES_CTE}, {_ADDRESS_COUNTRY_CTE}
+WITH {CLEANED_LOGS_CTE}, {USABLE_RANGES_CTE}, {ADDRESS_COUNTRY_CTE}
 SELECT s.country_code, count(*) AS attack_rows, count(DISTINCT c.source_ip) AS attackers
 FROM cleaned c
 LEFT JOIN address_country s ON s.n = {ipv4_number_sql('c.source_ip')}
@@ -112,7 +112,7 @@ def replace_ips_with_countries(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 REPLACE_IPS_WITH_COUNTRIES_SQL = f"""
-WITH {CLEANED_LOGS_CTE}, {USABLE_RANGES_CTE}, {_ADDRESS_COUNTRY_CTE}
+WITH {CLEANED_LOGS_CTE}, {USABLE_RANGES_CTE}, {ADDRESS_COUNTRY_CTE}
 SELECT c.log_id, c."timestamp", s.country_code AS source_ip, d.country_code AS destination_ip,
        c.source_port, c.destination_port, c.protocol, c.bytes_sent, c.bytes_received, c.duration,
        c.user_agent, c.label, c.attack_type

@@ -21,7 +21,7 @@ from lakewatch.operators import model as mdl
 from lakewatch.operators.profile import columns_of_kind, resolve_label
 from lakewatch.plans.lake_cleaning import cleaned_logs
 from lakewatch.plans.lake_sql import CLEANED_LOGS_CTE
-from lakewatch.schemas import FEATURE_COLUMNS, POSITIVE_LABEL
+from lakewatch.schemas import FEATURE_COLUMNS
 from lakewatch.session import work_dir, written
 
 #: DuckDB form of the training-row test.
@@ -115,17 +115,19 @@ def fit_logistic(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 @dataclass
 class TrainingRun:
-    """Where a training run wrote its outputs, and its test metrics."""
+    """Where a training run wrote its outputs, its test metrics and what it learned from."""
 
     model_path: str
     predictions_path: str
     metrics: DataFrame
+    label: str
+    features: tuple[str, ...]
 
 
 def run_training(spark: SparkSession, cleaned: DataFrame, model_path: str,
                  predictions_path: str, verbose: bool = True, *, label: str | None = None,
                  features: Sequence[str] | None = None, categorical: Sequence[str] = (),
-                 key: str = "log_id", positive: str = POSITIVE_LABEL) -> TrainingRun:
+                 key: str = "log_id", positive: object = None) -> TrainingRun:
     """Train, save the model, write the classified test rows, evaluate.
 
     The whole test split is scored once and written (all input and model
@@ -133,25 +135,30 @@ def run_training(spark: SparkSession, cleaned: DataFrame, model_path: str,
     are read from the labelled rows of that Parquet table.
 
     ``cleaned`` may have any schema.  ``label`` defaults to the first known name of a
-    label column, where ``positive`` marks an intrusion, and ``features`` to all
-    numeric columns but the label and ``key``, the record id that decides the
-    split.  Text columns take part when named in ``categorical``.
+    label column, where ``positive`` marks an intrusion (by default ``attack`` in a text
+    column, 1 in a numeric one), and ``features`` to all numeric columns but the label and
+    ``key``, the record id that decides the split.  Text columns take part when named in
+    ``categorical``.  A table without a label or without features is an error.
     """
     label = resolve_label(cleaned.columns, label)
     if features is None:
         features = columns_of_kind(cleaned, "numeric", exclude=(label, key))
-    targeted = cleaned.withColumn(feat.TARGET, feat.binary_target(label, positive))
+    if not features and not categorical:
+        raise ValueError("the table has no feature columns")
+    target = feat.target_name(cleaned.columns)
+    positive = feat.positive_value(cleaned, label) if positive is None else positive
+    targeted = cleaned.withColumn(target, feat.binary_target(label, positive))
     train, test = feat.train_test_split(targeted, key)
-    known = train.where(F.col(label).isNotNull()).select(*features, *categorical, feat.TARGET)
+    known = train.where(F.col(label).isNotNull()).select(*features, *categorical, target)
     with written(known, "training_logs") as stored:
-        model = mdl.train_pipeline(stored, features, categorical=categorical)
+        model = mdl.train_pipeline(stored, features, target, categorical=categorical)
         n_train = stored.where(feat.valid_features(features)).count()
     mdl.save_model(model, model_path)
     mdl.score(model, test).write.mode("overwrite").parquet(predictions_path)
     classified = spark.read.parquet(predictions_path)
-    scores = classified.where(F.col(feat.TARGET).isNotNull()).select(mdl.attack_margin().alias("margin"), feat.TARGET, "prediction")
-    auc = met.roc_auc(scores, "margin", feat.TARGET)
-    counts = met.class_counts(scores, feat.TARGET, "prediction")
+    scores = classified.where(F.col(target).isNotNull()).select(mdl.attack_margin().alias("margin"), target, "prediction")
+    auc = met.roc_auc(scores, "margin", target)
+    counts = met.class_counts(scores, target, "prediction")
     metrics = (met.weighted_metrics(counts, keep=("N",))
                .select(F.lit(n_train).cast("bigint").alias("n_train"),
                        F.col("N").alias("n_test"),
@@ -163,30 +170,40 @@ def run_training(spark: SparkSession, cleaned: DataFrame, model_path: str,
             print(f"{name}: {value:.4f}" if value is not None else f"{name}: n/a")
         (classified.orderBy(key).select(label, "prediction", "probability")
          .show(10, truncate=False))
-    return TrainingRun(model_path, predictions_path, metrics)
+    return TrainingRun(model_path, predictions_path, metrics, label, tuple(features))
 
 
-def _train_in_work_dir(spark: SparkSession, lake_dir: str) -> TrainingRun:
+def train_in_work_dir(spark: SparkSession, logs: DataFrame, **options) -> TrainingRun:
+    """:func:`run_training` with its outputs in a new folder under the checkpoint root."""
     out = work_dir(spark, "training")
-    return run_training(spark, cleaned_logs(spark, lake_dir),
-                        f"{out}/models/intrusion_detection_model",
-                        f"{out}/processed/classified_logs.parquet")
+    return run_training(spark, logs, f"{out}/models/intrusion_detection_model",
+                        f"{out}/processed/classified_logs.parquet", **options)
+
+
+def inspected_training(spark: SparkSession, logs: DataFrame, key: str) -> DataFrame:
+    """Train on a table of which only the record id is known; one row.
+
+    ``label_column`` and ``features`` say what was found in the table.
+    """
+    run = train_in_work_dir(spark, logs, key=key)
+    return run.metrics.select(F.lit(run.label).alias("label_column"), F.array(*map(F.lit, run.features)).alias("features"),
+                              "n_train", "n_test", "accuracy", "auc")
 
 
 def train_intrusion_model(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Train and evaluate the classifier; one row of test metrics."""
-    return _train_in_work_dir(spark, lake_dir).metrics
+    return train_in_work_dir(spark, cleaned_logs(spark, lake_dir)).metrics
 
 
 def save_model(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Train, overwrite the stored model, and list the stages read back."""
-    run = _train_in_work_dir(spark, lake_dir)
+    run = train_in_work_dir(spark, cleaned_logs(spark, lake_dir))
     return mdl.model_stages(spark, mdl.load_model(run.model_path))
 
 
 def predictions_sink(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The classified test rows as written, vectors included."""
-    run = _train_in_work_dir(spark, lake_dir)
+    run = train_in_work_dir(spark, cleaned_logs(spark, lake_dir))
     return spark.read.parquet(run.predictions_path)
 
 
@@ -208,7 +225,7 @@ def score_logs(spark: SparkSession, model_path: str, logs: DataFrame, output_pat
 
 def score_new_logs(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Probability and prediction for every unlabelled cleaned row."""
-    run = _train_in_work_dir(spark, lake_dir)
+    run = train_in_work_dir(spark, cleaned_logs(spark, lake_dir))
     unlabelled = cleaned_logs(spark, lake_dir).where(F.col("label").isNull())
     return score_logs(spark, run.model_path, unlabelled,
                       f"{work_dir(spark, 'scoring')}/predictions.parquet")
