@@ -121,3 +121,33 @@ def test_metrics_report_leaves_no_scratch_data(spark):
     assert (report["accuracy"], report["auc"]) == (0.6667, 1.0)
     scores = os.path.join(checkpoint_root(spark).removeprefix("file:"), "lakewatch", "scores")
     assert not os.path.isdir(scores) or not os.listdir(scores)
+
+
+@pytest.mark.parametrize("label", ["int", "boolean", "string"])
+def test_training_takes_any_label_type_and_a_feature_named_target(spark, scratch_dir, label):
+    # Made-up records: a high value marks an attack.
+    rows = [(i, float(i % 10), i * 7 % 13, i % 10 > 6) for i in range(600)]
+    logs = spark.createDataFrame(rows, "id long, target double, other int, class boolean")
+    logs = logs.withColumn("class", F.when(F.col("class"), "attack").otherwise("normal") if label == "string"
+                           else F.col("class").cast(label))
+    run = lm.run_training(spark, logs, f"{scratch_dir}/model", f"{scratch_dir}/scored", verbose=False, key="id")
+    assert (run.label, run.features) == ("class", ("target", "other"))
+    assert run.metrics.first()["auc"] > 0.99
+    assert spark.read.parquet(f"{scratch_dir}/scored").where("target <> id % 10").count() == 0
+
+
+def test_a_table_without_features_is_an_error(spark, scratch_dir):
+    logs = spark.createDataFrame([(1, "attack")], "id long, label string")
+    with pytest.raises(ValueError):
+        lm.run_training(spark, logs, f"{scratch_dir}/model", f"{scratch_dir}/scored", key="id")
+
+
+def test_a_stored_model_is_replaced(spark, scratch_dir):
+    rows = [(i, float(i % 10), float(i % 10 > 6)) for i in range(200)]
+    df = spark.createDataFrame(rows, "id long, x double, target double")
+    for train in (df, df.withColumn("target", 1 - F.col("target"))):
+        model = mdl.train_pipeline(train, ("x",))
+        mdl.save_model(model, f"{scratch_dir}/model")
+        stored = mdl.load_model(f"{scratch_dir}/model").stages[-1]
+        assert stored.coefficients == model.stages[-1].coefficients
+    assert stored.coefficients[0] < 0
