@@ -84,7 +84,7 @@ class TypedCsv:
         return write_parquet_counted(self.rejects, path)
 
 
-def _typed_reader(spark: SparkSession, schema: T.StructType, glob: str, null_value: str):
+def typed_reader(spark: SparkSession, schema: T.StructType, glob: str, null_value: str):
     return (spark.read.schema(T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())]))
             .option("header", True).option("enforceSchema", False)
             .option("nullValue", null_value)
@@ -105,7 +105,7 @@ def land_csv_typed(spark: SparkSession, folder: str, schema: T.StructType, out_p
     the rejects (file_name, line, record).  A header that does not match the
     declared names raises.
     """
-    parsed = (_typed_reader(spark, schema, glob, null_value).csv(folder)
+    parsed = (typed_reader(spark, schema, glob, null_value).csv(folder)
               .select("*",
                       source_file_name().alias("_file_name"),
                       F.col("_metadata.file_block_start").alias("_split"),
