@@ -16,13 +16,15 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job relies on: adaptive execution with skew-join splitting
-#: and partition coalescing, and a fixed session time zone so event times
-#: without a zone are read the same way everywhere.
+#: and partition coalescing, a fixed session time zone so event times
+#: without a zone are read the same way everywhere, and removal of checkpoint
+#: files that nothing refers to any more.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
