@@ -35,12 +35,15 @@ SEGMENTS, SAME_SEGMENTS = 4, 3
 MIN_DOCUMENTS, MIN_REPEATED_TOKENS = 2, 50
 #: Lines of so many tokens have too few to be cut into segments and form a leaf each.
 SHORT_LINE = 4
-#: Copies share so much of their word shingles.  Short shingles tell a copy that was
-#: edited throughout (every tenth word) from a text of its own beside a long passage.
-COPY_SIMILARITY = 0.65
+#: Copies share so much of all their word shingles, and of those of the shorter one: a
+#: copy may have been added to, but a text of its own beside a long passage is none.
+#: Short shingles recognise a copy that was edited throughout.
+COPY_SIMILARITY, COPY_CONTAINED = 0.5, 0.75
 SHINGLE_WORDS = 2
-#: The least shingle hashes that stand for a document, and those that find its copies.
-SKETCH, SKETCH_KEYS = 256, 16
+#: Share of its tokens that a copy has in lines that recur, at least; edits spoil lines.
+LEAST_COMMON = 0.05
+#: The least shingle hashes that stand for a document, and the segments that find its copies.
+SKETCH, RARE_SEGMENTS, ANY_SEGMENTS = 256, 4, 8
 
 
 #: White space within a line, where it is more than single blanks.
@@ -58,7 +61,7 @@ def _token_range(line: Column, start: Column, stop: Column) -> Column:
 def line_paths(docs: DataFrame) -> DataFrame:
     """One row per line that is not blank.
 
-    ``doc_id``, ``line`` (from 0), ``place`` (the same without blank lines),
+    ``doc_id``, ``original`` (a hash of the text), ``line`` (from 0), ``place`` (the same without blank lines),
     ``tokens``, ``leaf`` and ``parts``, the hashed segments of what follows the leading
     tokens.  Short lines of nothing but variable fields are data and have no leaf.
     """
@@ -72,7 +75,8 @@ def line_paths(docs: DataFrame) -> DataFrame:
     filled = F.filter(F.transform(F.split(masked, "\n"), lambda x, i: F.struct(
         i.alias("line"), F.trim(x).alias("content"))), lambda x: x["content"] != "")
     lines = (docs.where("doc_id is not null and text is not null")
-             .select("doc_id", F.posexplode(filled).alias("place", "at")).select("doc_id", "place", "at.*")
+             .select("doc_id", F.xxhash64(text).alias("original"), F.posexplode(filled).alias("place", "at"))
+             .select("doc_id", "original", "place", "at.*")
              .withColumn("tokens", F.octet_length("content") + 1 - F.octet_length(F.replace("content", F.lit(" "), F.lit("")))))
     content, rest = F.col("content"), F.greatest(F.col("tokens") - DEPTH, F.lit(0))
     short = F.col("tokens") <= SHORT_LINE
@@ -81,50 +85,64 @@ def line_paths(docs: DataFrame) -> DataFrame:
     leaf = F.when(~short, F.xxhash64("tokens", F.substring_index(content, " ", DEPTH))).when(
         fixed_words, F.xxhash64("tokens", content))
     parts = F.array(*(F.xxhash64(F.lit(i), _token_range(content, border(i), border(i + 1))) for i in range(SEGMENTS)))
-    return lines.select("doc_id", "line", "place", "tokens", leaf.alias("leaf"), parts.alias("parts"))
+    return lines.select("doc_id", "original", "line", "place", "tokens", leaf.alias("leaf"), parts.alias("parts"))
 
 
 def _sketch(text: Column) -> Column:
-    """The least distinct hashes of a text's word shingles; all of them for a short text."""
+    """How many distinct word shingles a text has, and the least of their hashes."""
     words = F.filter(F.split(F.lower(text), r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    hashes = F.transform(F.array(words), lambda w: F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(w) - (SHINGLE_WORDS - 1), F.lit(1))),
-        lambda i: F.xxhash64(F.slice(w, i, SHINGLE_WORDS))))[0]
-    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, SKETCH)
-
-
-def _similarity(a: Column, b: Column) -> Column:
-    """Estimated share of common shingles, from two sketches; exact for short texts."""
-    return F.transform(F.array(F.slice(F.sort_array(F.array_union(a, b)), 1, SKETCH)), lambda least: F.size(
-        F.array_intersect(F.array_intersect(least, a), b)) / F.size(least))[0]
-
-
-def copy_groups(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``carrier``, equal for documents that are copies of each other.
-
-    Documents that share one of their least shingle hashes are compared with
-    two of those that have it, so the work grows with the documents and not with
-    the pairs of a group.
+    hashes = F.transform(F.array(words), lambda w: F.array_distinct(F.transform(
+        w, lambda word, i: F.hash(word, *(F.get(w, i + n) for n in range(1, SHINGLE_WORDS))))))
+    return F.transform(hashes, lambda h: F.struct(
+        F.size(h).alias("size"), F.slice(F.array_sort(h), 1, SKETCH).alias("least")))[0]
+
+
+def _are_copies(a: Column, b: Column) -> Column:
+    """Whether two sketches are those of copies; exact for short texts."""
+    union = F.slice(F.array_sort(F.array_union(a["least"], b["least"])), 1, SKETCH)
+    similarity = F.transform(F.array(union), lambda least: F.size(
+        F.array_intersect(F.array_intersect(least, a["least"]), b["least"])) / F.size(least))
+    return F.transform(similarity, lambda s: (s >= COPY_SIMILARITY) & (
+        s / (1 + s) * (a["size"] + b["size"]) >= COPY_CONTAINED * F.least(a["size"], b["size"])))[0]
+
+
+def copy_groups(docs: DataFrame, lines: DataFrame, segments: DataFrame) -> DataFrame:
+    """``original`` and ``carrier``, equal for texts that are copies of each other.
+
+    Texts without copies are left out.  ``segments`` holds the shared segments of
+    ``lines`` and how many ``documents`` have each.  Only documents that share segments can
+    cost each other lines, and copies share a good part of all their lines.  Such a text is
+    looked up through its rarest shared segments and a few by the order of their
+    hashes.  Of the texts with the same such segment each is compared with the one that
+    shares most segments, as the original of edited copies does, and with one more, so
+    the work grows with the documents and not with the pairs of a group.
     """
-    sketched = fixed(docs.where("doc_id is not null and text is not null")
-                     .select("doc_id", _sketch(F.col("text").cast("string")).alias("sketch"))
-                     .withColumn("carrier", F.xxhash64("sketch")))
-    texts = sketched.groupBy("carrier").agg(F.first("sketch").alias("sketch"))
-    keys = sketched.select("carrier", F.explode(F.slice("sketch", 1, SKETCH_KEYS)).alias("key")).distinct()
-    leads = fixed(keys.groupBy("key").agg(F.min("carrier").alias("low"), F.max("carrier").alias("high"))
-             .where("low != high"))
+    least = lambda keys, n: F.slice(F.array_sort(keys), 1, n)
+    whole = lines.groupBy("doc_id", "original").agg(F.sum("tokens").alias("whole"))
+    keyed = fixed(segments.groupBy("doc_id", "original").agg(
+        F.collect_set(F.struct("documents", F.xxhash64("leaf", "part").alias("key"))).alias("all"),
+        (F.sum("tokens") / SEGMENTS).alias("common"))
+        .join(whole, ["doc_id", "original"]).where(F.col("common") >= LEAST_COMMON * F.col("whole"))
+        .select("doc_id", "original", F.size("all").alias("shared"), F.array_union(
+            F.transform(least(F.col("all"), RARE_SEGMENTS), lambda s: s["key"]),
+            least(F.col("all.key"), ANY_SEGMENTS)).alias("keys"))
+        .dropDuplicates(["original"]))
+    texts = fixed(docs.where("text is not null").join(broadcast_if_small(keyed.select("doc_id", "original")), "doc_id")
+                  .select("original", _sketch(F.col("text").cast("string")).alias("sketch")).dropDuplicates(["original"]))
+    keys = keyed.select("original", "shared", F.explode("keys").alias("key"))
+    leads = fixed(keys.groupBy("key").agg(F.min("original").alias("one"), F.max("original").alias("other"),
+                                          F.max(F.struct("shared", "original"))["original"].alias("central"))
+                  .where("one != other").select("key", F.array("one", "central").alias("leads")))
     pairs = (keys.join(broadcast_if_small(leads), "key")
-             .select("carrier", F.explode(F.array("low", "high")).alias("lead")).where("carrier != lead").distinct())
-    # The size check takes an array for 16 bytes; a sketch has up to 8 * SKETCH.
+             .select("original", F.explode("leads").alias("lead")).where("original != lead").distinct())
+    # The size check takes a struct for 16 bytes; a sketch has up to 4 * SKETCH.
     heads = broadcast_if_small(
-        texts.join(leads.select(F.explode(F.array("low", "high")).alias("carrier")).distinct(), "carrier", "left_semi")
-        .select(F.col("carrier").alias("lead"), F.col("sketch").alias("lead_sketch")),
-        DEFAULT_BROADCAST_BYTES * 16 // (8 * SKETCH))
-    links = (pairs.join(texts, "carrier").join(heads, "lead")
-             .where(_similarity(F.col("sketch"), F.col("lead_sketch")) >= COPY_SIMILARITY).select("carrier", "lead"))
-    groups = connected_components(links).select(F.col("node").alias("carrier"), "component")
-    return (sketched.select("doc_id", "carrier").join(broadcast_if_small(groups), "carrier", "left")
-            .groupBy("doc_id").agg(F.min(F.coalesce("component", "carrier")).alias("carrier")))
+        texts.join(leads.select(F.explode("leads").alias("original")).distinct(), "original", "left_semi")
+        .select(F.col("original").alias("lead"), F.col("sketch").alias("lead_sketch")),
+        DEFAULT_BROADCAST_BYTES * 16 // (4 * SKETCH))
+    links = (pairs.join(texts, "original").join(heads, "lead")
+             .where(_are_copies(F.col("sketch"), F.col("lead_sketch"))).select("original", "lead"))
+    return connected_components(links).toDF("original", "carrier")
 
 
 def _recurring(rows: DataFrame, min_documents: int, carrier: str, *keys: str) -> DataFrame:
@@ -133,6 +151,19 @@ def _recurring(rows: DataFrame, min_documents: int, carrier: str, *keys: str) ->
             .where(F.col("documents") >= min_documents))
 
 
+def _template_lines(parts: DataFrame, min_documents: int, carrier: str) -> DataFrame:
+    """Lines of which enough segments recur, with these segments.
+
+    A line is carried by as many ``documents`` as share the required segments.
+    """
+    recurring = broadcast_if_small(_recurring(parts, min_documents, carrier, "leaf", "part"))
+    return (parts.join(recurring.select("leaf", "part", "documents"), ["leaf", "part"])
+            .groupBy("doc_id", "original", "line", "place", "leaf")
+            .agg(F.max("tokens").alias("tokens"), F.collect_set(F.struct("documents", "part")).alias("same"))
+            .where(F.size("same") >= SAME_SEGMENTS)
+            .withColumn("documents", F.sort_array("same", asc=False)[SAME_SEGMENTS - 1]["documents"]))
+
+
 def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """``(doc_id, line)`` of every line that follows a recurring template.
 
@@ -140,17 +171,16 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Data
     document counted once; every document with such a line is reported.
     """
     lines = fixed(line_paths(docs))
-    shared = fixed(lines.join(broadcast_if_small(_recurring(
-        lines.where("leaf is not null"), min_documents, "doc_id", "leaf")), "leaf", "left_semi"))
-    parts = (shared.join(broadcast_if_small(copy_groups(docs)), "doc_id")
-             .select("doc_id", "line", "place", "leaf", "tokens", "carrier", F.explode("parts").alias("part")))
-    recurring = broadcast_if_small(_recurring(parts, min_documents, "carrier", "leaf", "part"))
-    # A line is carried by as many documents as share the required segments.
-    found = (parts.join(recurring.select("leaf", "part", "documents"), ["leaf", "part"])
-             .groupBy("doc_id", "line", "place")
-             .agg(F.max("tokens").alias("tokens"), F.collect_set(F.struct("documents", "part")).alias("same"))
-             .where(F.size("same") >= SAME_SEGMENTS)
-             .withColumn("documents", F.sort_array("same", asc=False)[SAME_SEGMENTS - 1]["documents"]))
+    parts = (lines.join(broadcast_if_small(_recurring(lines.where("leaf is not null"), min_documents, "original", "leaf")),
+                        "leaf", "left_semi")
+             .select("doc_id", "original", "line", "place", "leaf", "tokens", F.explode("parts").alias("part")))
+    # Counted by different texts first: edited copies can only take lines away from these.
+    shared = fixed(_template_lines(parts, min_documents, "original")
+                   .select("doc_id", "original", "line", "place", "leaf", "tokens", F.explode("same").alias("segment"))
+                   .select("*", "segment.*").drop("segment"))
+    carried = (shared.drop("documents").join(broadcast_if_small(copy_groups(docs, lines, shared)), "original", "left")
+               .withColumn("carrier", F.coalesce("carrier", "original")))
+    found = _template_lines(carried, min_documents, "carrier")
     # Places without a gap stay in step with their rank.
     passage = F.col("place") - F.dense_rank().over(Window.partitionBy("doc_id").orderBy("place"))
     repeated = F.sum(F.col("documents") * F.col("tokens")).over(Window.partitionBy("doc_id", "passage"))
@@ -158,10 +188,10 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Data
             .where(F.col("repeated") >= MIN_REPEATED_TOKENS).select("doc_id", "line").distinct())
 
 
-def without_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """``docs`` with recurring lines taken out of ``text``, and ``n_dropped``.
+def without_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, count: str = "n_dropped") -> DataFrame:
+    """``docs`` with recurring lines taken out of ``text``, and how many these were.
 
-    All rows and columns stay; ``n_dropped`` is the last column, the number of
+    All rows and columns stay; ``count`` names the last column, the number of
     lines taken out.  Lines end at line feeds; kept lines are unchanged and
     in order.  NULL and empty texts and rows with a NULL id stay as they
     are.  Rows that repeat a ``doc_id`` count as one document and lose the
@@ -178,4 +208,4 @@ def without_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS)
         lambda i: F.get(lines, i)), "\n"))[0]
     columns = [F.when(F.col("dropped_id").isNull(), text).otherwise(kept).alias(c) if c == "text"
                else F.col("row").getField(c).alias(c) for c in docs.columns]
-    return joined.select(*columns, F.coalesce(F.size("dropped_lines"), F.lit(0)).alias("n_dropped"))
+    return joined.select(*columns, F.coalesce(F.size("dropped_lines"), F.lit(0)).alias(count))
