@@ -30,11 +30,14 @@ def drop_recurring_lines(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     ``n_chars`` follows the new text.  A document of nothing but such lines goes.
     """
-    cleaned = templates.without_recurring_lines(docs)
-    changed = F.col("n_dropped") > 0
+    count = "n_dropped"
+    while count in map(str.lower, docs.columns):
+        count = f"_{count}"
+    cleaned = templates.without_recurring_lines(docs, count=count)
+    changed = F.col(count) > 0
     return (cleaned.where(~changed | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
             .withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars")))
-            .drop("n_dropped"))
+            .drop(count))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
