@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from lakewatch.llm.components import connected_components
 from lakewatch.llm.tables import fixed
-from lakewatch.operators.sizing import DEFAULT_BROADCAST_BYTES, broadcast_if_small
+from lakewatch.operators.sizing import broadcast_if_small
 
 #: Leading tokens that choose the leaf, below the token count.
 DEPTH = 3
@@ -135,11 +135,8 @@ def copy_groups(docs: DataFrame, lines: DataFrame, segments: DataFrame) -> DataF
                   .where("one != other").select("key", F.array("one", "central").alias("leads")))
     pairs = (keys.join(broadcast_if_small(leads), "key")
              .select("original", F.explode("leads").alias("lead")).where("original != lead").distinct())
-    # The size check takes a struct for 16 bytes; a sketch has up to 4 * SKETCH.
-    heads = broadcast_if_small(
-        texts.join(leads.select(F.explode("leads").alias("original")).distinct(), "original", "left_semi")
-        .select(F.col("original").alias("lead"), F.col("sketch").alias("lead_sketch")),
-        DEFAULT_BROADCAST_BYTES * 16 // (4 * SKETCH))
+    heads = (texts.join(leads.select(F.explode("leads").alias("original")).distinct(), "original", "left_semi")
+             .select(F.col("original").alias("lead"), F.col("sketch").alias("lead_sketch")))
     links = (pairs.join(texts, "original").join(heads, "lead")
              .where(_are_copies(F.col("sketch"), F.col("lead_sketch"))).select("original", "lead"))
     return connected_components(links).toDF("original", "carrier")
