@@ -26,7 +26,7 @@ _PHRASE = re.compile(r"[^.,;:!?]{1,64}[.,;:!?]*\s*|[.,;:!?]+\s*")
 #: One paragraph in so many ends a section, as its own hash decides; so does a blank line.
 SECTION_PARAGRAPHS = 8
 #: Hexadecimal digits of the root, and of a phrase in the fingerprint.
-ROOT_DIGITS, PHRASE_DIGITS = 32, 8
+ROOT_DIGITS, PHRASE_DIGITS = 32, 6
 
 Tree = list[list[list[str]]]
 
