@@ -22,7 +22,7 @@ from lakewatch.operators.profile import columns_of_kind, resolve_label
 from lakewatch.plans.lake_cleaning import cleaned_logs
 from lakewatch.plans.lake_sql import CLEANED_LOGS_CTE
 from lakewatch.schemas import FEATURE_COLUMNS
-from lakewatch.session import work_dir, written
+from lakewatch.session import checkpoint_root, work_dir, written
 
 #: DuckDB form of the training-row test.
 _IS_TRAIN_SQL = "substr(md5('42:' || CAST(log_id AS VARCHAR)), 1, 8) < 'cccccccd'"
@@ -42,9 +42,15 @@ SELECT log_id, CASE WHEN {_IS_TRAIN_SQL} THEN 'train' ELSE 'test' END AS split F
 """
 
 
+def _feature_rows(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Id and features of the cleaned rows, deduplicated once for all later passes."""
+    checkpoint_root(spark)
+    return cleaned_logs(spark, lake_dir).select("log_id", *FEATURE_COLUMNS).checkpoint()
+
+
 def assemble_features(spark: SparkSession, lake_dir: str) -> DataFrame:
     """``(log_id, features_raw)`` for every cleaned row with five valid features."""
-    cleaned = cleaned_logs(spark, lake_dir)
+    cleaned = _feature_rows(spark, lake_dir)
     print(f"assemble_features: {feat.skipped_feature_rows(cleaned)} rows skipped "
           "for a NULL or NaN feature")
     return feat.assemble_features(cleaned)
@@ -58,7 +64,7 @@ SELECT log_id, {_FEATURE_LIST_SQL} AS features_raw FROM cleaned WHERE {_VALID_FE
 
 def standardize_features(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Standardised features of every assembled row, with training statistics."""
-    return feat.standardize_features(cleaned_logs(spark, lake_dir), is_training_row("log_id"))
+    return feat.standardize_features(_feature_rows(spark, lake_dir), is_training_row("log_id"))
 
 
 STANDARDIZE_FEATURES_SQL = f"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import types as T
 
 from lakewatch.functions.files import source_file_name
 from lakewatch.schemas import ADDRESS_COLUMNS, LOG_SCHEMA, SOURCE_FILE
-from lakewatch.session import path_exists, remove_own_folder
+from lakewatch.session import path_exists, remove_own_folder, written
 from lakewatch.sources.csv import CORRUPT, TIMESTAMP_FORMAT
 from lakewatch.streaming.stored import merge_days, on_days, stored_rows
 
@@ -26,6 +27,8 @@ DEFAULT_FILES_PER_TRIGGER = 500
 MAX_FILE_AGE = "36500d"
 #: Files that the records of one event date are spread over in the index.
 INDEX_FILES_PER_DATE = 8
+#: How long after its first delivery the hourly counts know a record again.
+LATENESS = timedelta(days=4)
 
 
 def log_file_stream(spark: SparkSession, landing_dir: str, schema: T.StructType = LOG_SCHEMA,
@@ -145,8 +148,7 @@ def new_records(batch: DataFrame, batch_id: int, index_path: str) -> Iterator[Da
         batch.write.parquet(f"{staged}/landed")
         landed = spark.read.schema(batch.schema).parquet(f"{staged}/landed")
         if CORRUPT in batch.columns:
-            rejects = landed.where(F.col(CORRUPT).isNotNull()).select(SOURCE_FILE, F.col(CORRUPT).alias("record"))
-            _write_batch_partition(rejects, batch_id, f"{index_path.rstrip('/')}-rejects")
+            write_rejects(landed, batch_id, index_path)
             landed = landed.where(F.col(CORRUPT).isNull())
         fresh = keyed_records(landed).dropDuplicates(["record_digest"])
         if path_exists(spark, index_path):
@@ -175,6 +177,12 @@ def _write_batch_partition(df: DataFrame, batch_id: int, path: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
 
+def write_rejects(landed: DataFrame, batch_id: int, path: str) -> None:
+    """Keep the text of a batch's rows that do not parse, in the table ``<path>-rejects``."""
+    rejects = landed.where(F.col(CORRUPT).isNotNull()).select(SOURCE_FILE, F.col(CORRUPT).alias("record"))
+    _write_batch_partition(rejects, batch_id, f"{path.rstrip('/')}-rejects")
+
+
 def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
@@ -253,31 +261,52 @@ def model_scorer(model_path: str) -> Callable[[DataFrame], DataFrame]:
     return score
 
 
+def _first_deliveries(rows: DataFrame, lateness: timedelta) -> DataFrame:
+    """Complete records and rejected rows of a log stream, without those delivered before.
+
+    Spark's own state holds one digest a record.  Time is that of loading, which
+    never goes back, so no row is ever too late; a digest leaves the state when it
+    is twice the watermark's delay old, hence the half.
+    """
+    fields = [f for f in rows.schema.fields if f.name != SOURCE_FILE]
+    complete = F.lit(True)
+    for k in ADDRESS_COLUMNS:
+        complete = complete & F.col(k).isNotNull()
+    return (rows.where(F.col(CORRUPT).isNotNull() | complete)
+            .select(SOURCE_FILE, *[_normalized(F.col(f.name), f.dataType).alias(f.name) for f in fields])
+            .select(SOURCE_FILE, CORRUPT, "timestamp", "protocol", "bytes_sent",
+                    record_digest([f.name for f in fields]).alias("record_digest"), F.current_timestamp().alias("loaded_at"))
+            .withWatermark("loaded_at", f"{lateness // timedelta(milliseconds=2)} milliseconds")
+            .dropDuplicatesWithinWatermark(["record_digest"]))
+
+
 def stream_hourly_protocol_counts(spark: SparkSession, landing_dir: str, table_path: str,
                                   checkpoint: str,
                                   null_value: str = "",
-                                  max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER
-                                  ) -> DataFrame:
+                                  max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
+                                  lateness: timedelta = LATENESS) -> DataFrame:
     """Keep event-time hourly connection counts per protocol up to date.
 
     Each micro-batch's new cleaned records are counted per (hour, protocol)
     and added to the stored counts of their days.  A batch replayed after a
     failure adds nothing twice, and late rows count in their own hour whenever
-    they arrive.
+    they arrive.  A record that later files repeat counts once if they are loaded
+    within ``lateness`` of its first delivery; nothing about it is kept for longer.
+    Rows with a field that does not parse go to the table ``<table>-rejects``.
     """
     rows = log_file_stream(spark, landing_dir, null_value=null_value,
                            max_files_per_trigger=max_files_per_trigger)
-    index = f"{checkpoint.rstrip('/')}-records"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with new_records(batch, batch_id, index) as fresh:
-            partial = (fresh.where(F.col("timestamp").isNotNull())
+        with written(batch, "hourly_counts") as fresh:
+            write_rejects(fresh, batch_id, table_path)
+            partial = (fresh.where(F.col(CORRUPT).isNull() & F.col("timestamp").isNotNull())
                        .groupBy(F.date_trunc("hour", "timestamp").alias("hour_start"), "protocol")
                        .agg(F.count(F.lit(1)).alias("connections"),
                             F.sum("bytes_sent").alias("bytes_sent")))
             merge_days(partial, batch_id, table_path, F.to_date("hour_start"), _summed_counts)
 
-    _run(rows.writeStream.foreachBatch(write_batch), checkpoint)
+    _run(_first_deliveries(rows, lateness).writeStream.foreachBatch(write_batch), checkpoint)
     return hourly_protocol_counts(spark, table_path)
 
 

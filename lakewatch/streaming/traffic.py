@@ -3,18 +3,22 @@
 Report files arrive in a landing folder.  Each micro-batch is merged into the
 stored table by key: of the reports for one (sensor, window) the latest wins.
 Because "latest wins" is associative, commutative and idempotent, the result
-does not depend on batch boundaries, arrival order or replays.
+does not depend on batch boundaries, arrival order or replays.  A row with a
+field that does not parse replaces nothing; it goes to a table of rejects.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from lakewatch.functions.files import source_file_name
 from lakewatch.operators.traffic import latest_reports
-from lakewatch.schemas import TRAFFIC_SCHEMA
-from lakewatch.sources.csv import TIMESTAMP_FORMAT
-from lakewatch.streaming.logs import MAX_FILE_AGE
+from lakewatch.schemas import SOURCE_FILE, TRAFFIC_SCHEMA
+from lakewatch.session import written
+from lakewatch.sources.csv import CORRUPT, TIMESTAMP_FORMAT
+from lakewatch.streaming.logs import MAX_FILE_AGE, write_rejects
 from lakewatch.streaming.stored import merge_days, stored_rows
 
 REPORT_FILE_GLOB = "*.csv"
@@ -22,12 +26,17 @@ REPORT_FILE_GLOB = "*.csv"
 
 def report_file_stream(spark: SparkSession, landing_dir: str, null_value: str = "",
                        glob: str = REPORT_FILE_GLOB) -> DataFrame:
-    """New sensor report files as a stream of rows with the declared schema."""
-    return (spark.readStream.schema(TRAFFIC_SCHEMA).option("header", True)
-            .option("enforceSchema", False).option("pathGlobFilter", glob)
+    """New sensor report files as a stream of rows with the declared schema.
+
+    ``source_file`` names a row's file, and ``CORRUPT`` holds the text of a row with a
+    field that does not parse.
+    """
+    columns = T.StructType([*TRAFFIC_SCHEMA.fields, T.StructField(CORRUPT, T.StringType())])
+    return (spark.readStream.schema(columns).option("header", True)
+            .option("columnNameOfCorruptRecord", CORRUPT).option("enforceSchema", False).option("pathGlobFilter", glob)
             .option("nullValue", null_value).option("maxFileAge", MAX_FILE_AGE)
             .option("timestampNTZFormat", TIMESTAMP_FORMAT)
-            .csv(landing_dir))
+            .csv(landing_dir).withColumn(SOURCE_FILE, source_file_name()))
 
 
 def stored_reports(spark: SparkSession, table_path: str) -> DataFrame:
@@ -38,10 +47,16 @@ def stored_reports(spark: SparkSession, table_path: str) -> DataFrame:
 
 def merge_report_files(spark: SparkSession, landing_dir: str, table_path: str,
                        checkpoint: str, null_value: str = "") -> DataFrame:
-    """Merge newly arrived report files into the stored table; return it."""
+    """Merge newly arrived report files into the stored table; return it.
+
+    Rows with a field that does not parse go to the table ``<table>-rejects``.
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_days(latest_reports(batch), batch_id, table_path, F.to_date("window_start"), latest_reports)
+        with written(batch, "sensor_reports") as landed:
+            write_rejects(landed, batch_id, table_path)
+            reports = landed.where(F.col(CORRUPT).isNull()).select(*TRAFFIC_SCHEMA.names)
+            merge_days(latest_reports(reports), batch_id, table_path, F.to_date("window_start"), latest_reports)
 
     query = (report_file_stream(spark, landing_dir, null_value).writeStream
              .foreachBatch(write_batch).option("checkpointLocation", checkpoint)

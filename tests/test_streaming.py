@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import time
@@ -84,6 +85,18 @@ def test_hourly_counts_include_late_rows_once(spark, scratch_dir):
     assert len(rows) == 1 and rows[0][1:] == ("TCP", 3, 200)
 
 
+def test_hourly_counts_forget_records_after_the_lateness(spark, scratch_dir):
+    landing, table, ckpt = (os.path.join(scratch_dir, n) for n in ("landing", "hourly", "ckpt"))
+    counts = []
+    for day, log_id in enumerate((1, 2, 1), start=1):
+        name = f"Network_logs_c1_2026-01-0{day}.csv"
+        _write(landing, name, [_line(log_id, name, "2026-01-01 10:05:00")])
+        out = streams.stream_hourly_protocol_counts(spark, landing, table, ckpt, null_value="\\N",
+                                                    lateness=dt.timedelta(milliseconds=2))
+        counts.append(out.first()["connections"])
+    assert counts == [1, 2, 3]          # the copy in the last file comes too late to be known
+
+
 def test_stream_alerts_with_a_saved_model_match_batch_scores(spark, scratch_dir):
     from pyspark.sql import functions as F
 
@@ -120,7 +133,6 @@ def test_new_records_survive_hot_copies_and_recomputation(spark, scratch_dir):
     def batch(rows):
         return spark.createDataFrame(rows, SCHEMA).repartition(4)
 
-    import datetime as dt
     day1, day2 = "Network_logs_c1_2026-01-01.csv", "Network_logs_c1_2026-01-02.csv"
     ts = dt.datetime(2026, 1, 1, 10, 0)
 
@@ -174,7 +186,8 @@ def test_sensor_reports_are_merged_by_key(spark, scratch_dir):
     header = "sensor_id,window_start,window_seconds,flows,packets,bytes,dropped_packets,received_at"
     arrivals = [["s1,2026-01-01 00:00:00,300,5,1,1,,2026-01-01 00:05:00", "s2,2026-01-01 00:05:00,300,,1,1,,2026-01-01 00:10:00"],
                 ["s1,2026-01-01 00:00:00,300,9,1,1,,2026-01-01 03:00:00"],
-                ["s1,2026-01-01 00:00:00,300,7,1,1,,2026-01-01 02:00:00", "s1,2026-01-02 00:00:00,300,1,1,1,,2026-01-02 00:05:00"]]
+                ["s1,2026-01-01 00:00:00,300,7,1,1,,2026-01-01 02:00:00", "s1,2026-01-02 00:00:00,300,1,1,1,,2026-01-02 00:05:00"],
+                ["s1,2026-01-01 00:00:00,300,zz,1,1,,2026-01-01 09:00:00"]]     # does not parse
     for i, lines in enumerate(arrivals):
         with open(os.path.join(landing, f"reports_{i}.csv"), "w", encoding="utf-8") as f:
             f.write("\n".join([header, *lines]) + "\n")
@@ -183,11 +196,11 @@ def test_sensor_reports_are_merged_by_key(spark, scratch_dir):
     assert sorted((r["sensor_id"], r["flows"]) for r in merged.collect()) == expected
     assert spark.read.parquet(table).count() == 3
     assert len([n for n in os.listdir(table) if "=" in n]) == 2     # a partition per day
+    rejected = spark.read.parquet(f"{table}-rejects").collect()
+    assert [r["source_file"] for r in rejected] == ["reports_3.csv"] and ",zz," in rejected[0]["record"]
 
 
 def test_a_replayed_batch_is_not_added_twice(spark, scratch_dir):
-    import datetime as dt
-
     from pyspark.sql import functions as F
 
     from lakewatch.streaming.stored import merge_days, stored_rows
