@@ -3,7 +3,8 @@
 The categories are predicted one after another by linear models; each later
 model also sees the probabilities of the earlier categories.  In training those
 probabilities are out-of-fold predictions, so a later model learns how far an
-earlier one can be trusted on texts it was not fitted on.
+earlier one can be trusted on texts it was not fitted on.  The terms of a fold's
+model are chosen without that fold, too.
 
 Spark selects the terms and scores all documents.  The models themselves are
 small (a bounded number of labelled rows and terms) and are fitted with NumPy.
@@ -148,33 +149,45 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str],
     """Fit the chain on labelled documents; cutoffs come from out-of-fold scores.
 
     ``labels`` has ``doc_id`` and a 0/1 column per category.  Rows with a NULL
-    label or id are left out; of repeated ids the largest labels count.  Raises
-    ``ValueError`` when no labelled document is left.
+    label or id are left out; of repeated ids the largest labels count.  Without
+    labelled documents nothing is known: every probability is a half and no text
+    counts as of a category.
     """
     known = labels.select("doc_id", *(F.col(c).cast("int").alias(c) for c in categories)).dropna()
     chosen = (known.groupBy("doc_id").agg(*(F.max(c).alias(c) for c in categories))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows))
     sample = fixed(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-                   .dropDuplicates(["doc_id"]).repartition(24))
-    index = {term: i for i, term in enumerate(_telling_terms(sample, categories, terms_per_category))}
+                   .dropDuplicates(["doc_id"]).repartition(24)
+                   .withColumn("fold", F.pmod(F.hash(F.lit("fold"), "doc_id"), F.lit(FOLDS))))
+    chosen_terms = [_telling_terms(part, categories, terms_per_category)
+                    for part in (sample, *(sample.where(F.col("fold") != k) for k in range(FOLDS)))]
+    place = {term: i for i, term in enumerate(sorted(set().union(*chosen_terms)))}
     positions = F.arrow_udf(
-        lambda texts: pa.array([sorted(index[t] for t in terms(x.as_py()) & index.keys()) for x in texts],
+        lambda texts: pa.array([sorted(place[t] for t in terms(x.as_py()) & place.keys()) for x in texts],
                                pa.list_(pa.int32())), "array<int>")
-    rows = sample.select("doc_id", *categories, positions("text").alias("at")).orderBy("doc_id").collect()
+    rows = sample.select("doc_id", "fold", *categories, positions("text").alias("at")).orderBy("doc_id").collect()
     if not rows:
-        raise ValueError("no labelled documents to fit on")
-    x = np.zeros((len(rows), len(index)), np.float32)
+        return ToxicityChain(tuple(categories), {}, tuple(np.zeros(i + 1, np.float32) for i in range(len(categories))),
+                             (float("inf"),) * len(categories))
+    seen = np.zeros((len(rows), len(place)), np.float32)
     for i, row in enumerate(rows):
-        x[i, row["at"]] = 1
-    fold = np.arange(len(rows)) % FOLDS
+        seen[i, row["at"]] = 1
+    whole, *by_fold = [seen[:, [place[t] for t in names]] for names in chosen_terms]
+    fold = np.array([row["fold"] for row in rows])
+    earlier = np.zeros((len(rows), 0), np.float32)
     weights, cutoffs = [], []
     for c in categories:
         y = np.array([row[c] for row in rows], np.float32)
-        weights.append(fit_linear(x, y))
+        weights.append(fit_linear(np.hstack([whole, earlier]), y))
         unseen = np.zeros((len(rows), 1), np.float32)
-        for k in range(FOLDS):
-            part = fit_linear(x[fold != k], y[fold != k]) if (fold != k).any() else weights[-1]
-            unseen[fold == k, 0] = _sigmoid(x[fold == k] @ part[:-1] + part[-1])
+        for k, x in enumerate(by_fold):
+            x, held = np.hstack([x, earlier]), fold == k
+            if held.any() and not held.all():
+                part = fit_linear(x[~held], y[~held])
+                unseen[held, 0] = _sigmoid(x[held] @ part[:-1] + part[-1])
+            elif held.any():
+                unseen[:, 0] = y.mean()
         cutoffs.append(fewest_errors(unseen[:, 0], y))
-        x = np.hstack([x, unseen])
+        earlier = np.hstack([earlier, unseen])
+    index = {term: i for i, term in enumerate(chosen_terms[0])}
     return ToxicityChain(tuple(categories), index, tuple(weights), tuple(cutoffs))
