@@ -112,8 +112,13 @@ def _uses(found: DataFrame, column: str, expression: str) -> DataFrame:
     use = F.col("use")
     pattern = F.regexp_extract(use["value"], expression, 1)
     value = F.regexp_extract(use["value"], expression, 2)
-    seed = F.coalesce(*(F.when(value.rlike(known), F.lit(kind)) for kind, known in (
-        ("email", EMAIL), ("ip", IP), ("card", CARD), ("phone", r"^\+[0-9]"), ("secret", SECRET))))
+    real = _base_spans(value)
+    tested = lambda kind, known: value.rlike(known) & (F.size(real[kind]) > 0)
+    # An assigned value ends at a blank, where a phone number may go on.
+    phone = tested("phone", r"\+[0-9]") | value.rlike(r"^\+[0-9]{1,3}$")
+    seed = F.coalesce(*(F.when(found_, F.lit(kind)) for kind, found_ in (
+        ("email", tested("email", EMAIL)), ("ip", tested("ip", IP)), ("card", tested("card", CARD)),
+        ("phone", phone), ("secret", value.rlike(SECRET)))))
     return (found.where(F.size(column) > 0).select("row", F.explode(column).alias("use"))
             .select("row", F.lower(pattern).alias("pattern"), value.alias("value"), seed.alias("seed"),
                     (use["start"] + F.length(pattern)).alias("start"), use["stop"].alias("stop")))
@@ -125,7 +130,8 @@ def personal_data(docs: DataFrame) -> DataFrame:
     One row per input row: ``doc_id``, an array of ``start``, ``stop`` and
     ``value`` for each of ``email``, ``ip``, ``card`` and ``phone``, and ``learned``,
     an array of ``kind``, ``start``, ``stop`` and ``value`` that seeds and scored
-    contexts add where no base span lies.  Positions are code points, ``stop``
+    contexts add where no base span lies.  A key within a longer value that such a
+    context introduces is reported as the whole value.  Positions are code points, ``stop``
     exclusive.  NULL and empty texts have no spans; repeated rows and ids are
     judged each by its own text; other columns are ignored.
     """
@@ -147,17 +153,19 @@ def personal_data(docs: DataFrame) -> DataFrame:
     uses = fixed(assigned.unionByName(
         introduced.withColumn("context", F.explode(contexts)).drop("pattern").select("*", "context.*").drop("context")))
     # Words without a digit may follow a good pattern by chance.
-    learned = (uses.where("seed is null and length(value) >= 6 and value rlike '[0-9]'")
+    learned = (uses.where("(seed is null or seed = 'secret') and length(value) >= 6 and value rlike '[0-9]'")
                .join(_pattern_kinds(uses.withColumn("value", F.xxhash64("value"))), "pattern")
-               .groupBy("row", "start", "stop", "value").agg(F.max(F.struct("words", "kind"))["kind"].alias("kind"))
+               .groupBy("row", "start", "stop", "value").agg(F.coalesce(F.max("seed"), F.max(F.struct("words", "kind"))["kind"]).alias("kind"))
                .groupBy("row")
                .agg(F.collect_list(F.struct("kind", "start", "stop", "value")).alias("by_context")))
+    by_context = F.coalesce("by_context", F.expr("cast(array() as array<struct<kind:string,start:int,stop:int,value:string>>)"))
     keys = F.transform("secret", lambda s: F.struct(
         F.lit("secret").alias("kind"), s["start"].alias("start"), s["stop"].alias("stop"), s["value"].alias("value")))
     taken = F.concat(*BASE_KINDS)
     free = lambda s: ~F.exists(taken, lambda t: (t["start"] < s["stop"]) & (s["start"] < t["stop"]))
-    more = F.filter(F.concat(keys, F.coalesce("by_context", F.expr(
-        "cast(array() as array<struct<kind:string,start:int,stop:int,value:string>>)"))), free)
+    whole = F.filter(by_context, free)
+    part = lambda s: F.exists(whole, lambda w: (w["start"] <= s["start"]) & (s["stop"] <= w["stop"]))
+    more = F.concat(whole, F.filter(keys, lambda s: free(s) & ~part(s)))
     return found.join(learned, "row", "left").select(
         "doc_id", *BASE_KINDS, F.array_sort(F.array_distinct(more)).alias("learned"))
 

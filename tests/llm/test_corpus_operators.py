@@ -165,8 +165,19 @@ def test_toxicity_chain_on_held_out_documents(spark):
     assert len(kept & set(range(250, 400)) ^ truth) <= 2
     assert {900, 901} <= kept
     assert chain.score(docs).count() == 402
-    with pytest.raises(ValueError):
-        toxicity.fit_chain(docs, frame.limit(0), ("rude", "toxic"))
+    unfitted = toxicity.fit_chain(docs, frame.limit(0), ("rude", "toxic"))
+    assert unfitted.without(docs, "toxic").count() == 402
+    assert {(r["p_rude"], r["p_toxic"]) for r in unfitted.score(docs).collect()} == {(0.5, 0.5)}
+
+
+def test_cutoffs_do_not_trust_chance_terms(spark):
+    # Labels without any relation to the texts: no cutoff beats rejecting nothing.
+    rng = random.Random(21)
+    texts = [(i, " ".join(f"{rng.choice(WORDS)}{rng.randrange(40)}" for _ in range(30))) for i in range(300)]
+    labels = spark.createDataFrame([(i, int(rng.random() < 0.3)) for i in range(300)], "doc_id long, toxic int")
+    chain = toxicity.fit_chain(documents(spark, texts), labels, ("toxic",))
+    other = [" ".join(f"{rng.choice(WORDS)}{rng.randrange(40)}" for _ in range(30)) for _ in range(300)]
+    assert sum(chain.probabilities(t)[0] >= chain.cutoffs[0] for t in other) <= 15
 
 
 def test_mixing_meets_its_targets(spark):
@@ -296,6 +307,23 @@ def test_long_secrets_are_found_to_their_end(spark):
     assert [s["value"] for s in found[50]] == [signed] and [s["value"] for s in found[51]] == ["0a" * 100]
 
 
+def test_numbers_that_fail_their_check_teach_nothing(spark):
+    # Invented numbers; none passes the card check.
+    texts = [(i, f"uno order number 41111111111111{i:02d} dos") for i in range(20, 60)]
+    base = {r["doc_id"] for r in identifiers.personal_data(documents(spark, texts)).where(F.size("card") > 0).collect()}
+    texts = [t for t in texts if t[0] not in base] + [(90, "tres order number 1234567 cuatro")]
+    found = {r["doc_id"]: r["learned"] for r in identifiers.personal_data(documents(spark, texts)).collect()}
+    assert len(found) > 20 and found[90] == []
+
+
+def test_a_value_around_a_key_is_reported_whole(spark):
+    # Invented credentials.
+    texts = [(i, f"uno token=key-{i:02d}ab34cd56ef7890aa{i:02d} dos") for i in range(9)]
+    found = {r["doc_id"]: r["learned"] for r in identifiers.personal_data(documents(spark, texts)).collect()}
+    assert {i: [(s["kind"], s["value"]) for s in spans] for i, spans in found.items()} == {
+        i: [("secret", text.split("=")[1][:-4])] for i, text in texts}
+
+
 def test_quality_measures_match_plain_counts(spark):
     rng = random.Random(9)
     texts = [(i, "".join(rng.choice(["a", "b", "é", " ", " ", "\n", "#", "$ "]) for _ in range(rng.choice([0, 20, 300]))))
