@@ -82,9 +82,10 @@ def replace_rewritten_logs(spark: SparkSession, arrived: DataFrame, table_path:
     not newer than the stored ones are not read.
     """
     report, columns = [], f"{SOURCE_FILE} string, {VERSION} timestamp_ntz, path string"
+    # The table is listed once: no batch replaces files that a later one looks up.
+    marks = _stored(spark, table_path).where(_MARK).select(SOURCE_FILE, VERSION)
     for batch in _batches(arrived, files_per_batch):
-        marks = _stored(spark, table_path).where(F.col(_MARK) & F.col(SOURCE_FILE).isin([name for name, *_ in batch]))
-        stored = dict(marks.select(SOURCE_FILE, VERSION).collect())
+        stored = dict(marks.where(F.col(SOURCE_FILE).isin([name for name, *_ in batch])).collect())
         due = [row for row in batch if row[0] not in stored or row[1] > stored[row[0]]]
         if not due:
             continue

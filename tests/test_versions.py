@@ -48,3 +48,17 @@ def test_newer_versions_replace_and_older_ones_do_not(spark, scratch_dir):
     put(f"{scratch_dir}/late", a, [1], 1500)
     put(f"{scratch_dir}/late", b, [6], 1500)
     assert load(spark, f"{scratch_dir}/late", table) == [] and stored(spark, table) == [(a, 3), (c, 7)]
+
+
+def test_the_stored_table_is_listed_once_for_all_batches(spark, scratch_dir, monkeypatch):
+    landing, table, listed = f"{scratch_dir}/landing", f"{scratch_dir}/table", []
+    names = [f"Network_logs_{i}.csv" for i in range(3)]
+    for at in (1000, 2000):
+        for name in names:
+            put(landing, name, [at], at)
+        if at == 2000:
+            monkeypatch.setattr(versions, "_stored", lambda *args, read=versions._stored: listed.append(args) or read(*args))
+        report = versions.replace_rewritten_logs(spark, versions.landed_versions(spark, landing), table, files_per_batch=1)
+        assert [r["replaced"] is not None for r in report.collect()] == [at == 2000] * 3
+    assert len(listed) == 1
+    assert stored(spark, table) == [(name, 2000) for name in names]
