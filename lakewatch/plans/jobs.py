@@ -1,9 +1,9 @@
 """Batch jobs: profile landed inputs, clean the logs, diagnose the cleaned table.
 
 The cleaning job reads the raw rows once and shuffles once.  It groups the
-records by every column with a copy count and writes that grouping to the
-run's work folder; the NULL profile and the audit are a single aggregation
-over it, and the cleaned table is its rows that have both addresses.  A
+records by every column with a copy count; the NULL profile and the audit are
+observed on that grouping while its rows that have both addresses are written
+as the cleaned table.  A
 naive version recomputes the deduplication for every count it prints.
 """
 
@@ -12,13 +12,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakewatch.operators import profile
 from lakewatch.operators.clean import record_columns
 from lakewatch.schemas import ADDRESS_COLUMNS
-from lakewatch.session import remove_own_folder, work_dir
 from lakewatch.sources.csv import read_csv_inferred
 from lakewatch.sources.sinks import parquet_sink_verified
 
@@ -47,26 +46,25 @@ def clean_network_logs(spark: SparkSession, raw: DataFrame, output_path: str,
     """
     records = raw.select(*record_columns(raw))
     columns = records.columns
-    scratch = work_dir(spark, "cleaning")
-    grouped_path = f"{scratch}/grouped"
-    (records.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-     .write.mode("overwrite").parquet(grouped_path))
-    grouped = spark.read.parquet(grouped_path)
+    grouped = records.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
     has_keys = F.lit(True)
     for k in keys:
         has_keys = has_keys & F.col(k).isNotNull()
-    totals = grouped.agg(
+    seen = Observation("cleaning")
+    grouped = grouped.observe(
+        seen,
         *[F.coalesce(F.sum(F.when(F.col(c).isNull(), F.col("_copies"))), F.lit(0))
           .cast("bigint").alias(c) for c in columns],
         F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("_input_rows"),
         F.count(F.lit(1)).alias("_distinct"),
-        F.count_if(has_keys).alias("_rows_left")).first()
+        F.count_if(has_keys).alias("_rows_left"))
+    check = parquet_sink_verified(spark, grouped.where(has_keys).select(*columns), output_path).first()
+    totals = seen.get
     null_profile = spark.createDataFrame(
         [tuple(totals[c] for c in columns)], ", ".join(f"`{c}` bigint" for c in columns))
     audit = spark.createDataFrame(
         [(totals["_input_rows"], totals["_input_rows"] - totals["_distinct"], totals["_rows_left"])],
         "input_rows bigint, duplicates_removed bigint, rows_left bigint")
-    check = parquet_sink_verified(spark, grouped.where(has_keys).select(*columns), output_path).first()
     if check["rows_written"] != totals["_rows_left"]:
         raise RuntimeError(f"cleaned rows {check['rows_written']} != audit {totals['_rows_left']}")
     cleaned = spark.read.parquet(output_path)
@@ -75,7 +73,6 @@ def clean_network_logs(spark: SparkSession, raw: DataFrame, output_path: str,
         null_profile.show(truncate=False)
         audit.show()
         summary.show(truncate=False)
-    remove_own_folder(spark, scratch)
     return CleaningRun(cleaned, null_profile, audit, summary, output_path)
 
 

@@ -178,3 +178,19 @@ def test_all_rejected_rows_are_written(spark, scratch_dir):
     landed = land_csv_typed(spark, folder, T.StructType([T.StructField("n", T.IntegerType())]), f"{scratch_dir}/out")
     assert landed.write_rejects(f"{scratch_dir}/rejects") == 30
     assert spark.read.parquet(f"{scratch_dir}/rejects").count() == 30 and landed.rows.count() == 1
+
+
+def test_cleaning_writes_the_records_once(spark, scratch_dir, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    from lakewatch.plans.jobs import clean_network_logs
+
+    written = []
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, *args, write=DataFrameWriter.parquet, **options:
+                        written.append(path) or write(self, path, *args, **options))
+    raw = spark.createDataFrame([(1, "f", "a", "b"), (1, "g", "a", "b"), (2, "f", None, "b")],
+                                "log_id long, source_file string, source_ip string, destination_ip string")
+    run = clean_network_logs(spark, raw, f"{scratch_dir}/cleaned", verbose=False)
+    assert [tuple(r) for r in run.cleaned.collect()] == [(1, "a", "b")]
+    assert tuple(run.audit.first()) == (3, 1, 1) and tuple(run.null_profile.first()) == (0, 1, 0)
+    assert written == [f"{scratch_dir}/cleaned"]
