@@ -27,6 +27,8 @@ DEFAULT_FILES_PER_TRIGGER = 500
 MAX_FILE_AGE = "36500d"
 #: Files that the records of one event date are spread over in the index.
 INDEX_FILES_PER_DATE = 8
+#: Bytes of a record's digest that tell it from all others.
+DIGEST_BYTES = 16
 #: How long after its first delivery the hourly counts know a record again.
 LATENESS = timedelta(days=4)
 
@@ -121,7 +123,11 @@ def keyed_records(rows: DataFrame, keys: Sequence[str] = ADDRESS_COLUMNS) -> Dat
     shaped = rows.where(present).select(
         *[_normalized(F.col(f.name), f.dataType).alias(f.name) for f in records],
         F.to_date("timestamp").alias("event_date"))
-    return shaped.withColumn("record_digest", record_digest([f.name for f in records]))
+    return shaped.withColumn("record_digest", _short(record_digest([f.name for f in records])))
+
+
+def _short(digest: Column) -> Column:
+    return F.substring(digest, 1, DIGEST_BYTES)
 
 
 @contextmanager
@@ -134,7 +140,7 @@ def new_records(batch: DataFrame, batch_id: int, index_path: str) -> Iterator[Da
     record index of earlier batches.  Copies of a record share their event
     date, so only the dates of the batch are read, however late a copy comes;
     records without an event time have a part of their own.  Nothing is ever
-    removed from the index: it takes about 32 bytes a record.
+    removed from the index: it takes about 16 bytes a record.
 
     The batch's files are parsed once, into a folder beside the index.  Rows with
     a field that does not parse go to the table ``<index>-rejects``.  The new
@@ -156,7 +162,9 @@ def new_records(batch: DataFrame, batch_id: int, index_path: str) -> Iterator[Da
             # The listing of the index changes between batches.
             spark.catalog.refreshByPath(index_path)
             seen = (spark.read.schema(INDEX_SCHEMA).parquet(index_path)
-                    .where((F.col("batch_id") < batch_id) & on_days("event_date", dates)).select("record_digest"))
+                    .where((F.col("batch_id") < batch_id) & on_days("event_date", dates))
+                    # An older index may hold longer digests.
+                    .select(_short(F.col("record_digest")).alias("record_digest")))
             fresh = fresh.join(seen, "record_digest", "left_anti")
         fresh.write.parquet(f"{staged}/new")
         records = spark.read.schema(fresh.schema).parquet(f"{staged}/new")

@@ -237,3 +237,17 @@ def test_streamed_rows_that_do_not_parse_are_rejected_and_kept(spark, scratch_di
     assert [r["log_id"] for r in rows.collect()] == [1]
     kept = spark.read.parquet(f"{scratch_dir}/c2-records-rejects").collect()
     assert len(kept) == 1 and ",zz," in kept[0]["record"]
+
+
+def test_an_index_of_longer_digests_is_still_known(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    row = (1, "f", dt.datetime(2026, 1, 1), "10.0.0.1", "10.0.0.2", 1, 2, "TCP", 3, 4, 0.5, None, "normal", None)
+    batch, index = spark.createDataFrame([row], LOG_SCHEMA), f"{scratch_dir}/index"
+    records = streams.keyed_records(batch)
+    assert len(records.first()["record_digest"]) == 16
+    whole = streams.record_digest([c for c in records.columns if c not in ("event_date", "record_digest")])
+    (records.select(whole.alias("record_digest"), "event_date", F.lit(0).cast("long").alias("batch_id"))
+     .write.partitionBy("event_date", "batch_id").parquet(index))
+    with streams.new_records(batch, 1, index) as fresh:
+        assert fresh.count() == 0
