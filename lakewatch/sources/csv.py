@@ -52,14 +52,15 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str, null_value: str = "",
-              partition_by: tuple[str, ...] = ()) -> None:
+              partition_by: tuple[str, ...] = (), **options: str) -> None:
     """Write CSV with a header and six-digit timestamps, replacing ``path``.
 
     With the default ``null_value`` both NULL and empty text become empty
     fields (and read back as NULL); with e.g. ``\\N`` NULL is written as that
     marker and empty text as a quoted empty field, so both survive a round
     trip.  Leading and trailing spaces of values are kept.  With
-    ``partition_by`` each value combination gets its own sub-folder.
+    ``partition_by`` each value combination gets its own sub-folder.  Further
+    ``options`` go to Spark's writer.
     """
     empty = "" if null_value == "" else '""'
     (df.write.mode("overwrite").option("header", True)
@@ -67,7 +68,7 @@ def write_csv(df: DataFrame, path: str, null_value: str = "",
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampFormat", TIMESTAMP_WRITE_FORMAT)
      .option("timestampNTZFormat", TIMESTAMP_WRITE_FORMAT)
-     .partitionBy(*partition_by)
+     .options(**options).partitionBy(*partition_by)
      .csv(path))
 
 

@@ -157,10 +157,11 @@ def land_files(spark: SparkSession, landing_dir: str, lake_dir: str) -> DataFram
     manifest.
     """
     checkpoint_root(spark)
-    # Spark's readers leave out empty files, so the folder is listed directly.
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(landing_dir)
-    entries = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
-    listed = spark.createDataFrame([(str(e.getPath().toString()),) for e in entries if e.isFile()], "source string")
+    # Spark's readers leave out empty files, so the folder is listed directly, in one call.
+    landing = _qualified(spark, landing_dir)
+    file_system, folder = _file_system(landing)
+    listed = spark.createDataFrame([(f"{landing}/{entry.base_name}",) for entry in file_system.get_file_info(fs.FileSelector(folder))
+                                    if entry.type == fs.FileType.File], "source string")
     name = F.substring_index("source", "/", -1)
     zone = zone_of(name)
     lake = _qualified(spark, lake_dir)
@@ -168,8 +169,10 @@ def land_files(spark: SparkSession, landing_dir: str, lake_dir: str) -> DataFram
             .select("source", name.alias("file_name"), zone.alias("zone"),
                     F.concat(zone, F.lit("/"), name).alias("target_path"))
             .withColumn("target", F.concat(F.lit(f"{lake}/"), "target_path")))
+    # The names are few bytes, so without a number of tasks Spark would copy all files in one.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # The manifest is written down, so reading it again copies nothing again.
-    return (plan.repartition("file_name")
+    return (plan.repartition(tasks, "file_name")
             .mapInArrow(_copies, "file_name string, zone string, target_path string, size_bytes bigint")
             .checkpoint(eager=True))
 

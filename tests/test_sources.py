@@ -180,6 +180,17 @@ def test_all_rejected_rows_are_written(spark, scratch_dir):
     assert spark.read.parquet(f"{scratch_dir}/rejects").count() == 30 and landed.rows.count() == 1
 
 
+def test_landing_deals_small_files_to_several_tasks(spark, scratch_dir):
+    land = os.path.join(scratch_dir, "many")
+    os.makedirs(land)
+    for i in range(40):
+        with open(os.path.join(land, f"Network_logs_{i}.csv"), "w") as file:
+            file.write(f"{i}")
+    landed = landing.land_files(spark, land, os.path.join(scratch_dir, "lake"))
+    assert landed.count() == 40
+    assert landed.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_cleaning_writes_the_records_once(spark, scratch_dir, monkeypatch):
     from pyspark.sql.readwriter import DataFrameWriter
 
