@@ -251,3 +251,19 @@ def test_an_index_of_longer_digests_is_still_known(spark, scratch_dir):
      .write.partitionBy("event_date", "batch_id").parquet(index))
     with streams.new_records(batch, 1, index) as fresh:
         assert fresh.count() == 0
+
+
+def test_alerts_remember_only_what_raised_one(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    landing, table, ckpt = (os.path.join(scratch_dir, n) for n in ("landing", "alerts", "ckpt"))
+    for day in (1, 2):                                  # the second file repeats the first and adds a record
+        name = f"Network_logs_c1_2026-01-0{day}.csv"
+        _write(landing, name, [_line(1, name, "2026-01-01 10:00:00", bytes_sent="900"), _line(1, name, "2026-01-01 10:00:00", bytes_sent="900"),
+                               *[_line(i, name, "2026-01-01 10:00:00") for i in range(2, 50)],
+                               _line(50 + day, name, "\\N", bytes_sent="900"), _line(60, name, "2026-01-01 10:00:00", bytes_sent="zz")])
+        out = streams.stream_alerts(spark, landing, table, ckpt, lambda df: df.withColumn("probability", F.col("bytes_sent") / 1000),
+                                    null_value="\\N")
+    assert sorted(r["log_id"] for r in out.collect()) == [1, 51, 52]
+    assert spark.read.parquet(f"{ckpt}-records").count() == 3
+    assert spark.read.parquet(f"{ckpt}-records-rejects").count() == 2
