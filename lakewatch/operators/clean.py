@@ -7,13 +7,15 @@ trimmed or case-folded.
 
 Whole-row equality follows Spark's grouping semantics: NULL equals NULL, NaN
 equals NaN and 0.0 equals -0.0 (doubles are normalised before hashing), while
-text compares exactly.  Deduplication is one hash aggregation: each task
-combines the repeats it holds before the shuffle, and the shuffle key is the
-whole record, so a hot address or port does not concentrate rows on one task.
+text compares exactly.  Deduplication is one hash aggregation, and the shuffle
+key is the whole record, so a hot address or port does not concentrate rows on one
+task.  The number of tasks follows the number of rows, so that the records a task
+holds in memory do not grow with the table.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +23,24 @@ from pyspark.sql import functions as F
 
 from lakewatch.schemas import ADDRESS_COLUMNS, SOURCE_FILE
 
+#: Rows that one task deduplicates.
+ROWS_PER_TASK = 250_000
+RECORD_HASH = "_record_hash"
+
+
+def by_record(df: DataFrame) -> DataFrame:
+    """``df`` with equal rows in one task, and tasks of about ``ROWS_PER_TASK`` rows.
+
+    The added column ``RECORD_HASH`` is the same for equal rows.  Grouping by it and all
+    other columns needs no further shuffle.  The rows are counted first, which Parquet
+    answers from its metadata.
+    """
+    hashed = df.withColumn(RECORD_HASH, F.xxhash64(*df.columns))
+    tasks = math.ceil(df.count() / ROWS_PER_TASK)
+    if tasks <= 1:
+        return hashed
+    return hashed.repartition(max(tasks, df.sparkSession.sparkContext.defaultParallelism), RECORD_HASH)
+
 
 def _all_present(columns: Sequence[str]) -> Column:
     condition = F.lit(True)
@@ -40,7 +60,7 @@ def null_profile(df: DataFrame) -> DataFrame:
 
 def dedup_rows(df: DataFrame) -> DataFrame:
     """Each distinct row once (all columns compared)."""
-    return df.dropDuplicates()
+    return by_record(df).dropDuplicates().drop(RECORD_HASH)
 
 
 def drop_missing_addresses(df: DataFrame,
@@ -66,7 +86,7 @@ def clean_records(raw: DataFrame, keys: Sequence[str] = ADDRESS_COLUMNS,
     same (the filter reads only record columns) and fewer rows are shuffled.
     """
     records = raw.select(*record_columns(raw, metadata))
-    return drop_missing_addresses(records, keys).dropDuplicates()
+    return drop_missing_addresses(by_record(records), keys).dropDuplicates().drop(RECORD_HASH)
 
 
 def cleaning_audit(df: DataFrame, keys: Sequence[str] = ADDRESS_COLUMNS) -> DataFrame:

@@ -58,3 +58,17 @@ def test_integer_moments_are_exact_up_to_the_largest_values(spark):
     mean = Fraction(sum(values), len(values))
     assert row["mean"] == float(mean)
     assert row["stddev"] == math.sqrt(float(sum((x - mean) ** 2 for x in values) / (len(values) - 1)))
+
+
+def equal_and_other_rows(spark):
+    """200 made-up rows, 160 distinct ones; zeros of both signs are equal."""
+    rows = [(i % 160, None if i % 2 else "a", None, 0.0 if i < 160 else -0.0) for i in range(200)]
+    return spark.createDataFrame(rows, "log_id long, source_ip string, destination_ip string, duration double")
+
+
+def test_a_task_deduplicates_a_bounded_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(clean, "ROWS_PER_TASK", 5)
+    once = clean.dedup_rows(equal_and_other_rows(spark))
+    assert once.columns == ["log_id", "source_ip", "destination_ip", "duration"]
+    assert once.rdd.getNumPartitions() == 40 and once.count() == once.distinct().count() == 160
+    assert clean.clean_records(equal_and_other_rows(spark), ["source_ip"]).count() == 80
