@@ -96,7 +96,7 @@ def cleaning_audit(df: DataFrame, keys: Sequence[str] = ADDRESS_COLUMNS) -> Data
     address count as duplicates.  One grouping by the whole row gives all
     three numbers.
     """
-    grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    grouped = by_record(df).groupBy(RECORD_HASH, *df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     return grouped.agg(
         F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("input_rows"),
         (F.coalesce(F.sum("_copies"), F.lit(0)) - F.count(F.lit(1)))

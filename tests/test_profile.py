@@ -72,3 +72,12 @@ def test_a_task_deduplicates_a_bounded_number_of_rows(spark, monkeypatch):
     assert once.columns == ["log_id", "source_ip", "destination_ip", "duration"]
     assert once.rdd.getNumPartitions() == 40 and once.count() == once.distinct().count() == 160
     assert clean.clean_records(equal_and_other_rows(spark), ["source_ip"]).count() == 80
+
+
+def test_a_task_of_the_audit_counts_a_bounded_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(clean, "ROWS_PER_TASK", 5)
+    sizes = []
+    grouped = clean.by_record
+    monkeypatch.setattr(clean, "by_record", lambda df: sizes.append(grouped(df)) or sizes[-1])
+    assert tuple(clean.cleaning_audit(equal_and_other_rows(spark), ["source_ip"]).first()) == (200, 40, 80)
+    assert [df.rdd.getNumPartitions() for df in sizes] == [40]
