@@ -17,6 +17,7 @@ from collections import Counter
 from collections.abc import Iterable
 
 import pyarrow as pa
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -116,3 +117,17 @@ def fingerprint_edits(old: pa.Array, new: pa.Array) -> pa.Array:
     """:func:`edited_paragraphs` of two fingerprint columns; NULL when either is."""
     return pa.array([None if a is None or b is None else edited_paragraphs(a, b)
                      for a, b in zip(old.to_pylist(), new.to_pylist(), strict=True)], pa.list_(pa.int32()))
+
+
+def packed(column: Column | str) -> Column:
+    """A fingerprint column in three quarters of its bytes, to be moved between tasks.
+
+    With its marks replaced by letters a fingerprint is Base64 text; ``W`` fills it up.
+    """
+    digits = F.translate(column, ":,;", "XYZ")
+    return F.unbase64(F.concat(digits, F.repeat(F.lit("W"), F.pmod(-F.length(digits), F.lit(4)))))
+
+
+def unpacked(column: Column | str) -> Column:
+    """The fingerprints that :func:`packed` took."""
+    return F.translate(F.base64(column), "XYZW\r\n", ":,;")

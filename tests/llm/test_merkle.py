@@ -57,3 +57,12 @@ def test_edits_are_located(spark):
     assert [r["likeness"] for r in found] == [merkle.likeness(a, b), 1.0, 0.0]
     missing = spark.createDataFrame([rows[2]], "a string, b string")
     assert missing.select(merkle.fingerprint_edits("a", "b"), merkle.fingerprint_likeness("a", "b")).first() == (None, None)
+
+
+def test_packed_fingerprints_are_smaller_and_come_back_whole(spark):
+    rng = random.Random(3)
+    texts = ["", "a", "a\n\nb", None, *(story(rng, n) for n in range(40))]
+    df = spark.createDataFrame([(t,) for t in texts], "text string").select(merkle.fingerprint("text").alias("print"))
+    for row in df.select("print", merkle.packed("print").alias("moved"), merkle.unpacked(merkle.packed("print")).alias("back")).collect():
+        assert row["back"] == row["print"] and len(row["moved"]) <= 0.75 * len(row["print"]) + 3
+    assert spark.createDataFrame([(None,)], "p string").select(merkle.unpacked(merkle.packed("p"))).first()[0] is None
