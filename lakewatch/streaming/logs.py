@@ -12,14 +12,15 @@ from pyspark.sql import types as T
 
 from lakewatch.functions.files import source_file_name
 from lakewatch.schemas import ADDRESS_COLUMNS, LOG_SCHEMA, SOURCE_FILE
-from lakewatch.session import path_exists, written
+from lakewatch.session import default_settings, path_exists, written
 from lakewatch.sources.csv import CORRUPT, TIMESTAMP_FORMAT
 from lakewatch.streaming.stored import merge_days, on_days, stored_rows
 
 #: Files the log stream takes: ``Network_logs*.csv``.
 LOG_FILE_GLOB = "Network_logs*.csv"
-#: Files per micro-batch: a large backlog is taken in bounded batches.
-DEFAULT_FILES_PER_TRIGGER = 500
+#: Bytes of files per micro-batch: a large backlog is taken in bounded batches.  The
+#: bound is on bytes because a batch has a price of its own, however small its files.
+BATCH_BYTES = 8 * 1024**3
 #: Spark's file source leaves out files this much older than the newest one it
 #: has seen.  No log file is too old to load, so the limit is a century; Spark
 #: then remembers the name of every loaded file.
@@ -28,20 +29,30 @@ MAX_FILE_AGE = "36500d"
 INDEX_FILES_PER_DATE = 8
 #: Bytes of a record's digest that tell it from all others.
 DIGEST_BYTES = 16
+#: Keeps a stream's state on the executors' disks, so that it may outgrow their memory.
+#: A new stream starts with these settings unless the session has its own.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    # Counting keys costs a second lookup for each.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 #: How long after its first delivery the hourly counts know a record again.
 LATENESS = timedelta(days=4)
 
 
 def log_file_stream(spark: SparkSession, landing_dir: str, schema: T.StructType = LOG_SCHEMA,
                     glob: str = LOG_FILE_GLOB, null_value: str = "",
-                    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
+                    max_files_per_trigger: int | None = None) -> DataFrame:
     """New log files of ``landing_dir`` as a stream of rows.
 
     Headers are checked against the declared schema; ``source_file`` is set
     to the name of the file the row came from.  A file rewritten in place
     under a name already taken is not read again, and a new file is read
     however old its modification time is.  A row with a field that does not
-    parse carries its text in the column ``CORRUPT``.
+    parse carries its text in the column ``CORRUPT``.  A micro-batch takes
+    ``max_files_per_trigger`` files or, without that, files of ``BATCH_BYTES``.
     """
     columns = T.StructType([*schema.fields, T.StructField(CORRUPT, T.StringType())])
     reader = (spark.readStream.schema(columns).option("header", True)
@@ -52,6 +63,8 @@ def log_file_stream(spark: SparkSession, landing_dir: str, schema: T.StructType
               .option("timestampNTZFormat", TIMESTAMP_FORMAT))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     rows = reader.csv(landing_dir)
     if SOURCE_FILE in schema.names:
         rows = rows.withColumn(SOURCE_FILE, source_file_name())
@@ -208,7 +221,7 @@ def _record_schema(rows: DataFrame) -> str:
 
 def stream_clean_logs(spark: SparkSession, landing_dir: str, table_path: str, checkpoint: str,
                       null_value: str = "",
-                      max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Clean arriving log files into an append-only Parquet table.
 
     The checkpoint records the files taken; the record index next to it
@@ -235,7 +248,7 @@ ALERT_COLUMNS = ("log_id", "timestamp", "source_ip", "destination_ip", "probabil
 def stream_alerts(spark: SparkSession, landing_dir: str, table_path: str, checkpoint: str,
                   scorer: Callable[[DataFrame], DataFrame], threshold: float = 0.5,
                       null_value: str = "",
-                  max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
+                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Append an alert for each new cleaned record scored above ``threshold``.
 
     ``scorer`` adds a scalar ``probability`` column to a DataFrame of
@@ -278,7 +291,8 @@ def model_scorer(model_path: str) -> Callable[[DataFrame], DataFrame]:
 def _first_deliveries(rows: DataFrame, lateness: timedelta) -> DataFrame:
     """Complete records and rejected rows of a log stream, without those delivered before.
 
-    Spark's own state holds one digest a record.  Time is that of loading, which
+    Spark's own state holds one digest a record, and every batch goes through all of
+    it to find what is old enough to drop.  Time is that of loading, which
     never goes back, so no row is ever too late; a digest leaves the state when it
     is twice the watermark's delay old, hence the half.
     """
@@ -297,7 +311,7 @@ def _first_deliveries(rows: DataFrame, lateness: timedelta) -> DataFrame:
 def stream_hourly_protocol_counts(spark: SparkSession, landing_dir: str, table_path: str,
                                   checkpoint: str,
                                   null_value: str = "",
-                                  max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
+                                  max_files_per_trigger: int | None = None,
                                   lateness: timedelta = LATENESS) -> DataFrame:
     """Keep event-time hourly connection counts per protocol up to date.
 
@@ -320,7 +334,8 @@ def stream_hourly_protocol_counts(spark: SparkSession, landing_dir: str, table_p
                             F.sum("bytes_sent").alias("bytes_sent")))
             merge_days(partial, batch_id, table_path, F.to_date("hour_start"), _summed_counts)
 
-    _run(_first_deliveries(rows, lateness).writeStream.foreachBatch(write_batch), checkpoint)
+    with default_settings(spark, STATE_ON_DISK):
+        _run(_first_deliveries(rows, lateness).writeStream.foreachBatch(write_batch), checkpoint)
     return hourly_protocol_counts(spark, table_path)
 
 

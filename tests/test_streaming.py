@@ -97,6 +97,22 @@ def test_hourly_counts_forget_records_after_the_lateness(spark, scratch_dir):
     assert counts == [1, 2, 3]          # the copy in the last file comes too late to be known
 
 
+def test_hourly_counts_take_many_small_files_at_once_and_keep_state_on_disk(spark, scratch_dir):
+    landing, table, ckpt = (os.path.join(scratch_dir, n) for n in ("landing", "hourly", "ckpt"))
+    for i in range(510):
+        name = f"Network_logs_c{i}_2026-01-01.csv"
+        _write(landing, name, [_line(i, name, "2026-01-01 10:05:00")])
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    out = streams.stream_hourly_protocol_counts(spark, landing, table, ckpt, null_value="\\N")
+    assert [r["connections"] for r in out.collect()] == [510]
+    batches = [n for n in os.listdir(os.path.join(ckpt, "sources", "0")) if n.isdigit()]
+    assert batches == ["0"]
+    with open(os.path.join(ckpt, "offsets", "0"), encoding="utf-8") as f:
+        assert "RocksDBStateStoreProvider" in f.read()
+    assert spark.conf.get(provider) == before
+
+
 def test_stream_alerts_with_a_saved_model_match_batch_scores(spark, scratch_dir):
     from pyspark.sql import functions as F
 
